@@ -11,9 +11,24 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-
-from shopmart.operators import calendar, customers, funnel, orders, products, reports, staging
+from pyspark.sql import functions as F
+
+from shopmart.functions.keys import NULL_KEY_TEXT
+from shopmart.operators import (
+    approx,
+    calendar,
+    customers,
+    funnel,
+    orders,
+    products,
+    quality,
+    reports,
+    staging,
+    transforms,
+)
+from shopmart.plans import marts
 from shopmart.plans.models import DEFAULT_AS_OF, DEFAULT_RUN_TS, Models, models_from_dir
+from shopmart.session import new_work_dir
 from shopmart.sources.tables import read_source
 
 # Day range of the daily sales calendar.
@@ -142,3 +157,246 @@ PAYMENT_RECONCILIATION_SQL = reports.PAYMENT_RECONCILIATION_SQL_TEMPLATE.format(
 )
 CONVERSION_FUNNEL_SQL = funnel.CONVERSION_FUNNEL_SQL
 EVENT_SESSIONS_SQL = funnel.EVENT_SESSIONS_SQL
+
+
+# Data-quality checks -------------------------------------------------------
+
+# Parameters of the shop's standalone checks.
+ORDER_STATUSES = ("completed", "cancelled", "pending", "returned")
+ORDER_COUNT_BOUNDS = (1, 1_000_000)
+NET_TOTAL_BOUNDS = (0, 10_000)
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_unique(read_source(spark, data_dir, "raw_order_items"), "order_item_id")
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_not_null(read_source(spark, data_dir, "raw_customers"), "email")
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_accepted_values(read_source(spark, data_dir, "raw_orders"), "status", ORDER_STATUSES)
+
+
+def check_positive_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_positive_value(read_source(spark, data_dir, "raw_order_items"), "quantity")
+
+
+def check_no_negative_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_no_negative_order_totals(_models(spark, data_dir).fct_orders)
+
+
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_relationships(
+        read_source(spark, data_dir, "raw_orders"),
+        "customer_id",
+        read_source(spark, data_dir, "raw_customers"),
+        "customer_id",
+    )
+
+
+def check_row_count_between(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_row_count_between(read_source(spark, data_dir, "raw_orders"), *ORDER_COUNT_BOUNDS)
+
+
+def check_values_between(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_values_between(
+        _models(spark, data_dir).fct_orders, "net_total", *NET_TOTAL_BOUNDS, keep=["order_id"]
+    )
+
+
+def check_column_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_column_type(read_source(spark, data_dir, "raw_orders", schema=None), "order_date", "date")
+
+
+CHECK_UNIQUE_SQL = """
+select order_item_id, count(*) as n_records from raw_order_items
+where order_item_id is not null group by order_item_id having count(*) > 1
+"""
+CHECK_NOT_NULL_SQL = "select * from raw_customers where email is null"
+CHECK_ACCEPTED_VALUES_SQL = f"""
+select status, count(*) as n_records from raw_orders
+where status is not null and status not in ({", ".join(f"'{v}'" for v in ORDER_STATUSES)})
+group by status
+"""
+CHECK_POSITIVE_VALUE_SQL = "select quantity from raw_order_items where quantity < 0"
+CHECK_NO_NEGATIVE_ORDER_TOTALS_SQL = f"select * from ({FCT_ORDERS_SQL}) f where net_total < 0"
+CHECK_RELATIONSHIPS_SQL = """
+select o.customer_id from raw_orders o
+where o.customer_id is not null
+  and not exists (select 1 from raw_customers c where c.customer_id = o.customer_id)
+"""
+CHECK_ROW_COUNT_BETWEEN_SQL = f"""
+select count(*) as row_count from raw_orders
+having count(*) not between {ORDER_COUNT_BOUNDS[0]} and {ORDER_COUNT_BOUNDS[1]}
+"""
+CHECK_VALUES_BETWEEN_SQL = f"""
+select order_id, net_total from ({FCT_ORDERS_SQL}) f
+where net_total < {NET_TOTAL_BOUNDS[0]} or net_total > {NET_TOTAL_BOUNDS[1]}
+"""
+CHECK_COLUMN_TYPE_SQL = """
+select column_name::varchar as column_name, data_type::varchar as actual_type
+from information_schema.columns
+where table_name = 'raw_orders' and column_name = 'order_date' and data_type <> 'DATE'
+"""
+
+
+# Helpers over raw tables --------------------------------------------------
+
+# Development filter settings: the target and the look-back in days.
+DEV_TARGET = "dev"
+DEV_DAYS = 3
+
+
+def recent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transforms.recent_rows(
+        read_source(spark, data_dir, "raw_orders"), "order_date", DEFAULT_AS_OF, DEV_DAYS, DEV_TARGET
+    )
+
+
+def column_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transforms.column_values(read_source(spark, data_dir, "raw_products"), "category")
+
+
+def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    orders_df = read_source(spark, data_dir, "raw_orders").select("order_id", "customer_id")
+    return transforms.with_surrogate_key(orders_df, ["order_id", "customer_id"], "order_key")
+
+
+def payments_in_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transforms.payments_in_dollars(read_source(spark, data_dir, "order_payments"))
+
+
+def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    bounds = read_source(spark, data_dir, "raw_orders").agg(
+        F.min("order_date").alias("start"), F.max("order_date").alias("end")
+    )
+    return calendar.date_range_between(bounds)
+
+
+RECENT_ROWS_SQL = f"""
+select * from raw_orders
+where order_date >= date '{(DEFAULT_AS_OF - dt.timedelta(days=DEV_DAYS)).isoformat()}'
+"""
+COLUMN_VALUES_SQL = """
+select category, count(*) as n_records,
+       cast(row_number() over (order by count(*) desc, category asc nulls last) as integer) as position
+from raw_products group by category
+"""
+SURROGATE_KEY_SQL = f"""
+select order_id, customer_id,
+       md5(coalesce(cast(order_id as varchar), '{NULL_KEY_TEXT}') || '-' ||
+           coalesce(cast(customer_id as varchar), '{NULL_KEY_TEXT}')) as order_key
+from raw_orders
+"""
+PAYMENTS_IN_DOLLARS_SQL = """
+select payment_id, order_id,
+       cast(round(cast(amount_cents as decimal(18,4)) * 0.01, 2) as decimal(18,2)) as amount_dollars,
+       cast(round(cast(amount_cents as decimal(18,4)) * 0.01, 0) as decimal(18,0)) as amount_whole_dollars
+from order_payments
+"""
+DATE_RANGE_SQL = """
+with b as (select min(order_date) as s, max(order_date) as e from raw_orders)
+select cast(unnest(generate_series(cast(s as timestamp), cast(e as timestamp), interval 1 day)) as date)
+         as date_day
+from b
+"""
+
+
+# Approximate aggregates ----------------------------------------------------
+
+def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_product_reach(read_source(spark, data_dir, "raw_order_items"))
+
+
+def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_monthly_buyers(read_source(spark, data_dir, "raw_orders"))
+
+
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(_models(spark, data_dir).int_orders_enriched)
+
+
+# Stored builds ---------------------------------------------------------------
+
+def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the five marts into a fresh folder under the shared work root."""
+    return marts.build_marts(_models(spark, data_dir), new_work_dir(spark, "marts"))
+
+
+def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.run_data_tests(_models(spark, data_dir))
+
+
+def order_lines_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "order_lines")
+    return marts.validate_order_lines(
+        read_source(spark, data_dir, "raw_order_items"),
+        read_source(spark, data_dir, "raw_orders"),
+        read_source(spark, data_dir, "raw_products"),
+        f"{out}/valid_lines",
+        f"{out}/quarantined_lines",
+    )
+
+
+ORDER_LINES_VALIDATE_SQL = """
+with o as (select distinct order_id from raw_orders),
+p as (select distinct product_id from raw_products),
+r as (
+  select case
+    when not exists (select 1 from o where o.order_id = i.order_id) then 'unknown_order'
+    when i.product_id is null or not exists (select 1 from p where p.product_id = i.product_id)
+      then 'unknown_product'
+    when i.quantity is null or i.quantity < 0 then 'bad_quantity'
+    when i.unit_price is null or i.unit_price < 0 then 'bad_price'
+    when i.discount_percent is null or i.discount_percent < 0 or i.discount_percent > 100
+      then 'bad_discount'
+    else 'valid' end as reason
+  from raw_order_items i
+)
+select reason, count(*) as row_count from r group by reason
+"""
+
+
+def _data_test_sql(test: quality.DataTest, relation_sql: str) -> str:
+    col = test.column_name
+    if test.test_name == "unique":
+        failures = (
+            f"select count(*) from (select {col} from ({relation_sql}) r where {col} is not null "
+            f"group by {col} having count(*) > 1) d"
+        )
+    elif test.test_name == "not_null":
+        failures = f"select count(*) from ({relation_sql}) r where {col} is null"
+    elif test.test_name == "accepted_values":
+        allowed = ", ".join(f"'{v}'" for v in test.values)
+        failures = (
+            f"select count(distinct {col}) from ({relation_sql}) r "
+            f"where {col} is not null and {col} not in ({allowed})"
+        )
+    elif test.test_name == "positive_value":
+        failures = f"select count(*) from ({relation_sql}) r where {col} < 0"
+    else:
+        failures = f"select count(*) from ({relation_sql}) r where net_total < 0"
+    column = "null" if col is None else f"'{col}'"
+    return (
+        f"select '{test.relation}' as relation, '{test.test_name}' as test_name, "
+        f"cast({column} as varchar) as column_name, cast(({failures}) as bigint) as failures"
+    )
+
+
+_TESTED_RELATION_SQL = {
+    "raw_customers": "select * from raw_customers",
+    "int_orders_enriched": INT_ORDERS_ENRICHED_SQL,
+    "int_customer_orders": INT_CUSTOMER_ORDERS_SQL,
+    "dim_customers": DIM_CUSTOMERS_SQL,
+    "dim_products": DIM_PRODUCTS_SQL,
+    "fct_orders": FCT_ORDERS_SQL,
+}
+RUN_DATA_TESTS_SQL = (
+    "select *, case when failures = 0 then 'pass' else 'fail' end as status from ("
+    + "\nunion all\n".join(
+        _data_test_sql(t, _TESTED_RELATION_SQL[t.relation]) for t in quality.DECLARED_TESTS
+    )
+    + ") t"
+)
