@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from shopmart.functions import money
 
 
-def stg_customers(raw_customers: DataFrame) -> DataFrame:
-    """Full name joined by one space (NULL if a part is NULL), email lower-cased."""
+def stg_customers(raw_customers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Full name joined by one space (NULL if a part is NULL), email lower-cased.
+
+    ``keep`` names extra input columns carried through unchanged at the end.
+    """
     c = F.col
     return raw_customers.select(
         c("customer_id"),
@@ -25,6 +28,7 @@ def stg_customers(raw_customers: DataFrame) -> DataFrame:
         c("created_at").cast("date").alias("customer_created_at"),
         F.concat(c("first_name"), F.lit(" "), c("last_name")).alias("full_name"),
         F.lower(c("email")).alias("email"),
+        *[c(name) for name in keep],
     )
 
 
@@ -43,8 +47,11 @@ def stg_products(raw_products: DataFrame) -> DataFrame:
     )
 
 
-def stg_orders(raw_orders: DataFrame) -> DataFrame:
-    """Status renamed; ``is_completed`` is an exact match on 'completed', never NULL."""
+def stg_orders(raw_orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Status renamed; ``is_completed`` is an exact match on 'completed', never NULL.
+
+    ``keep`` names extra input columns carried through unchanged at the end.
+    """
     c = F.col
     return raw_orders.select(
         c("order_id"),
@@ -53,6 +60,7 @@ def stg_orders(raw_orders: DataFrame) -> DataFrame:
         c("status").alias("order_status"),
         c("shipping_method"),
         c("status").eqNullSafe(F.lit("completed")).alias("is_completed"),
+        *[c(name) for name in keep],
     )
 
 

@@ -19,6 +19,7 @@ from shopmart.operators import (
     calendar,
     customers,
     funnel,
+    history,
     orders,
     products,
     quality,
@@ -26,7 +27,7 @@ from shopmart.operators import (
     staging,
     transforms,
 )
-from shopmart.plans import marts
+from shopmart.plans import loads, marts
 from shopmart.plans.models import DEFAULT_AS_OF, DEFAULT_RUN_TS, Models, models_from_dir
 from shopmart.session import new_work_dir
 from shopmart.sources.tables import read_source
@@ -400,3 +401,116 @@ RUN_DATA_TESTS_SQL = (
     )
     + ") t"
 )
+
+
+# History and incremental loads ---------------------------------------------
+
+# The moment the point-in-time customer view looks at.
+HISTORY_AT = dt.datetime(2024, 11, 15, 0, 0, 0)
+
+
+def customers_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every extract through the type-2 history, writing it after each run."""
+    extracts = read_source(spark, data_dir, "customer_extracts")
+    return loads.snapshot_extract_runs(spark, extracts, new_work_dir(spark, "customers_snapshot"))
+
+
+def customer_history_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    hist = loads.history_from_extracts(read_source(spark, data_dir, "customer_extracts"))
+    return history.history_as_of(hist, HISTORY_AT).select(
+        "customer_id", "full_name", "email", "country", "valid_from", "valid_to"
+    )
+
+
+def orders_country_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    hist = loads.history_from_extracts(read_source(spark, data_dir, "customer_extracts"))
+    orders_df = read_source(spark, data_dir, "raw_orders").select("order_id", "customer_id", "order_date")
+    return history.attribute_at_event(
+        orders_df, hist, "customer_id", F.col("order_date"), "country", "country_at_order"
+    )
+
+
+def incremental_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the whole change feed into a fresh incremental target and return it."""
+    feed = read_source(spark, data_dir, "order_feed")
+    return loads.load_orders_incrementally(spark, feed, new_work_dir(spark, "incremental_orders"))
+
+
+def incremental_skipped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.skipped_feed_rows(read_source(spark, data_dir, "order_feed"))
+
+
+_HISTORY_SQL = """
+with s as (
+  select customer_id, first_name, last_name, country, created_at as customer_created_at,
+         first_name || ' ' || last_name as full_name, lower(email) as email, extracted_at
+  from customer_extracts
+),
+p as (
+  select *, lag(email) over w as prev_email, lag(country) over w as prev_country,
+         row_number() over w as n
+  from s window w as (partition by customer_id order by extracted_at)
+),
+v as (
+  select * from p
+  where n = 1 or email is distinct from prev_email or country is distinct from prev_country
+)
+select customer_id, first_name, last_name, country, customer_created_at, full_name, email,
+       md5(cast(customer_id as varchar) || '|' || strftime(extracted_at, '%Y-%m-%d %H:%M:%S')) as scd_id,
+       extracted_at as updated_at, extracted_at as valid_from,
+       lead(extracted_at) over (partition by customer_id order by extracted_at) as valid_to
+from v
+"""
+CUSTOMERS_SNAPSHOT_SQL = _HISTORY_SQL
+CUSTOMER_HISTORY_AS_OF_SQL = f"""
+select customer_id, full_name, email, country, valid_from, valid_to
+from ({_HISTORY_SQL}) h
+where valid_from <= timestamp '{HISTORY_AT.isoformat(sep=" ")}'
+  and (valid_to is null or timestamp '{HISTORY_AT.isoformat(sep=" ")}' < valid_to)
+"""
+ORDERS_COUNTRY_AT_ORDER_TIME_SQL = f"""
+select o.order_id, o.customer_id, o.order_date, h.country as country_at_order
+from raw_orders o left join ({_HISTORY_SQL}) h
+  on o.customer_id = h.customer_id
+ and h.valid_from <= cast(o.order_date as timestamp)
+ and (h.valid_to is null or cast(o.order_date as timestamp) < h.valid_to)
+"""
+_PLANNED_FEED_SQL = """
+with f as (
+  select order_id, customer_id, order_date, status as order_status, shipping_method,
+         coalesce(status = 'completed', false) as is_completed, loaded_at,
+         cast(loaded_at as date) as run_day
+  from order_feed
+),
+o as (
+  select * exclude (rn) from (
+    select *, row_number() over (partition by run_day, order_id order by loaded_at desc) as rn from f
+  ) where rn = 1
+),
+d as (select run_day, max(order_date) as day_max from o group by run_day),
+r as (
+  select run_day,
+         max(day_max) over (order by run_day rows between unbounded preceding and 1 preceding)
+           as target_max_date,
+         row_number() over (order by run_day) = 1 as is_first
+  from d
+),
+pl as (
+  select o.*, r.target_max_date, r.is_first,
+         coalesce(r.is_first or (o.order_date is not null and o.order_date > r.target_max_date), false)
+           as applied
+  from o join r on o.run_day = r.run_day
+)
+"""
+INCREMENTAL_ORDERS_SQL = _PLANNED_FEED_SQL + """
+select order_id, customer_id, order_date, order_status, shipping_method, is_completed, loaded_at
+from (
+  select *, row_number() over (partition by order_id order by loaded_at desc) as rn2
+  from pl where applied
+) where rn2 = 1
+"""
+INCREMENTAL_SKIPPED_ROWS_SQL = _PLANNED_FEED_SQL + """
+select order_id, order_date, order_status as status, loaded_at, target_max_date,
+       case when order_date is null then 'null_date' else 'not_after_max' end as reason
+from pl where not applied and not is_first
+"""
