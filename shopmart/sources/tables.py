@@ -37,12 +37,24 @@ def read_source(
 
 
 def load_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a CSV file with a header row.
+    """Read CSV files with a header row.
 
     With a schema every field must parse as its declared type or the job
-    fails; an empty field is NULL.  Without one the types are inferred.
+    fails, and the header must name the declared columns; an empty field is
+    NULL and a quoted empty field an empty string.  Without a schema the
+    types are inferred.  Quoted fields may span lines, which makes each file
+    one read task, so large inputs should arrive as many files.
     """
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    reader = (
+        spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        # An unquoted empty field takes the null marker; a NUL character never
+        # occurs in text, so a quoted empty field stays an empty string.
+        .option("nullValue", "\u0000")
+    )
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return (
@@ -66,6 +78,8 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("header", True)
         .option("escape", '"')
         .option("quoteAll", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", '""')
         .option("nullValue", None)
         .option("dateFormat", "yyyy-MM-dd")
