@@ -20,6 +20,7 @@ from shopmart.operators import (
     customers,
     funnel,
     history,
+    learning,
     orders,
     products,
     quality,
@@ -29,7 +30,7 @@ from shopmart.operators import (
 )
 from shopmart.plans import loads, marts
 from shopmart.plans.models import DEFAULT_AS_OF, DEFAULT_RUN_TS, Models, models_from_dir
-from shopmart.session import new_work_dir
+from shopmart.session import new_work_dir, reliable_checkpoint
 from shopmart.sources.tables import read_source
 
 # Day range of the daily sales calendar.
@@ -514,3 +515,31 @@ select order_id, order_date, order_status as status, loaded_at, target_max_date,
        case when order_date is null then 'null_date' else 'not_after_max' end as reason
 from pl where not applied and not is_first
 """
+
+
+# Learned views -----------------------------------------------------------------
+
+# Cutoff of the churn model and its look-ahead in days.
+CHURN_CUTOFF = dt.date(2024, 7, 1)
+CHURN_HORIZON_DAYS = 180
+FORECAST_WEEKS = 12
+
+
+def customer_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return learning.customer_churn_model(
+        m.stg_customers, m.int_orders_enriched, CHURN_CUTOFF, CHURN_HORIZON_DAYS
+    )
+
+
+def customer_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.customer_value_clusters(_models(spark, data_dir).int_orders_enriched, DEFAULT_AS_OF)
+
+
+def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    weekly = reliable_checkpoint(
+        learning.weekly_category_units(m.stg_order_items, m.stg_orders, m.stg_products)
+    )
+    end = learning.series_end_week(weekly)
+    return learning.category_demand_forecast(weekly, end, FORECAST_WEEKS)
