@@ -543,3 +543,8 @@ def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     end = learning.series_end_week(weekly)
     return learning.category_demand_forecast(weekly, end, FORECAST_WEEKS)
+
+
+def category_counts_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products per category for each supplier, one count column per category."""
+    return transforms.pivot_counts(read_source(spark, data_dir, "raw_products"), ["supplier_id"], "category")

@@ -76,3 +76,22 @@ def test_quarantine_counts_cover_every_line(spark, data_root):
     total = sum(r.row_count for r in jobs.order_lines_validate(spark, data_dir).collect())
     _, n = duck_rows("select count(*) from raw_order_items", data_dir)
     assert total == n[0][0]
+
+
+def test_pivot_counts_match_brute_force(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    df = jobs.category_counts_by_supplier(spark, data_dir)
+    _, rows = duck_rows("select supplier_id, category, count(*) from raw_products group by 1, 2", data_dir)
+    expected = {(s, c): n for s, c, n in rows if c is not None}
+    categories = sorted({c for _, c in expected}, key=lambda c: -sum(n for (_, k), n in expected.items() if k == c))
+    assert set(df.columns) == {"supplier_id", *categories}
+    _, totals = duck_rows(
+        "select category from raw_products where category is not null group by 1 order by count(*) desc, 1",
+        data_dir,
+    )
+    assert df.columns[1:] == [t[0] for t in totals]
+    got = df.collect()
+    assert len(got) == len({s for s, _, _ in rows})
+    for r in got:
+        for c in categories:
+            assert r[c] == expected.get((r.supplier_id, c), 0)
