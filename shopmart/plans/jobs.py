@@ -42,6 +42,11 @@ def _models(spark: SparkSession, data_dir: str) -> Models:
     return models_from_dir(spark, data_dir, DEFAULT_AS_OF, DEFAULT_RUN_TS)
 
 
+def _fact_models(spark: SparkSession, data_dir: str) -> Models:
+    """Models for jobs over the order fact, which reads the enriched orders twice."""
+    return models_from_dir(spark, data_dir, DEFAULT_AS_OF, DEFAULT_RUN_TS, share_enriched=True)
+
+
 # Staging -------------------------------------------------------------------
 
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +90,7 @@ def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _models(spark, data_dir).fct_orders
+    return _fact_models(spark, data_dir).fct_orders
 
 
 def dim_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,11 +128,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_revenue_by_country(_models(spark, data_dir).fct_orders)
+    return reports.monthly_revenue_by_country(_fact_models(spark, data_dir).fct_orders)
 
 
 def daily_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _models(spark, data_dir)
+    m = _fact_models(spark, data_dir)
     return reports.daily_sales_calendar(spark, m.fct_orders, CALENDAR_START, CALENDAR_END)
 
 
@@ -186,7 +191,7 @@ def check_positive_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_no_negative_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_no_negative_order_totals(_models(spark, data_dir).fct_orders)
+    return quality.check_no_negative_order_totals(_fact_models(spark, data_dir).fct_orders)
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +209,7 @@ def check_row_count_between(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_values_between(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_values_between(
-        _models(spark, data_dir).fct_orders, "net_total", *NET_TOTAL_BOUNDS, keep=["order_id"]
+        _fact_models(spark, data_dir).fct_orders, "net_total", *NET_TOTAL_BOUNDS, keep=["order_id"]
     )
 
 

@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmart.operators import customers, orders, products, staging
+from shopmart.session import reliable_checkpoint
 from shopmart.sources.schemas import SEED_TABLES
 from shopmart.sources.tables import read_source
 
@@ -35,6 +36,10 @@ class Models:
     raw: dict[str, DataFrame]
     as_of: dt.date = DEFAULT_AS_OF
     run_ts: dt.datetime = DEFAULT_RUN_TS
+    # Store the enriched orders once (a reliable checkpoint) when both the
+    # order fact and the customer dimension read them, so the line table is
+    # scanned and aggregated once instead of once per branch.
+    share_enriched: bool = False
 
     @cached_property
     def stg_customers(self) -> DataFrame:
@@ -54,7 +59,8 @@ class Models:
 
     @cached_property
     def int_orders_enriched(self) -> DataFrame:
-        return orders.int_orders_enriched(self.stg_orders, self.stg_order_items)
+        enriched = orders.int_orders_enriched(self.stg_orders, self.stg_order_items)
+        return reliable_checkpoint(enriched) if self.share_enriched else enriched
 
     @cached_property
     def int_customer_orders(self) -> DataFrame:
@@ -78,5 +84,6 @@ def models_from_dir(
     data_dir: str,
     as_of: dt.date = DEFAULT_AS_OF,
     run_ts: dt.datetime = DEFAULT_RUN_TS,
+    share_enriched: bool = False,
 ) -> Models:
-    return Models(read_raw(spark, data_dir), as_of, run_ts)
+    return Models(read_raw(spark, data_dir), as_of, run_ts, share_enriched)
