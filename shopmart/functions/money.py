@@ -84,3 +84,15 @@ def cents_to_dollars(cents: Column, decimal_places: int = 2) -> Column:
     """
     exact = cents.cast("decimal(18,4)") * _one_hundredth()
     return F.round(exact, decimal_places).cast(f"decimal(18,{decimal_places})")
+
+
+def exact_sum(amount: Column, precision: int = 20) -> Column:
+    """Sum of a 2-place money column, exact, as decimal(precision, 2).
+
+    The sum runs over whole cents in a 64-bit integer, which aggregates
+    far faster than a wide-decimal buffer; with ANSI mode on, an overflow
+    (beyond about 92 quadrillion dollars) fails the job instead of wrapping.
+    NULLs are ignored and a sum over none is NULL, as with ``sum``.
+    """
+    cents = F.sum((amount * _hundred()).cast("long"))
+    return (cents.cast(f"decimal({precision},0)") * _one_hundredth()).cast(f"decimal({precision},2)")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shopmart.functions.calendar import days_between
 from shopmart.functions.labels import activity_status, customer_segment
+from shopmart.functions.money import exact_sum
 from shopmart.operators.orders import INT_ORDERS_ENRICHED_SQL
 from shopmart.operators.staging import STG_CUSTOMERS_SQL
 
@@ -48,7 +49,7 @@ def customer_order_stats(enriched: DataFrame) -> DataFrame:
             F.count_if(c("is_completed")).alias("completed_orders"),
             F.count_if(c("order_status") == "cancelled").alias("cancelled_orders"),
             F.count_if(c("order_status") == "returned").alias("returned_orders"),
-            F.sum(completed_net).alias("lifetime_value"),
+            exact_sum(completed_net, 30).alias("lifetime_value"),
             F.min("order_date").alias("first_order_date"),
             F.max("order_date").alias("last_order_date"),
         )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.functions.labels import order_value_tier
+from shopmart.functions.money import exact_sum
 from shopmart.operators.staging import (
     STG_ORDER_ITEMS_SQL,
     STG_ORDERS_SQL,
@@ -28,9 +29,9 @@ def order_totals(stg_order_items: DataFrame) -> DataFrame:
     return stg_order_items.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("total_line_items"),
         F.sum("quantity").alias("total_units"),
-        F.sum("gross_amount").alias("gross_total"),
-        F.sum("discount_amount").alias("total_discount"),
-        F.sum("net_amount").alias("net_total"),
+        exact_sum(F.col("gross_amount")).alias("gross_total"),
+        exact_sum(F.col("discount_amount")).alias("total_discount"),
+        exact_sum(F.col("net_amount")).alias("net_total"),
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.functions.labels import product_performance
+from shopmart.functions.money import exact_sum
 from shopmart.operators.staging import STG_ORDER_ITEMS_SQL, STG_PRODUCTS_SQL
 
 PRODUCT_COLUMNS = [
@@ -33,7 +34,7 @@ def product_sales(stg_order_items: DataFrame) -> DataFrame:
     return stg_order_items.groupBy("product_id").agg(
         F.count_distinct("order_id").alias("times_ordered"),
         F.sum("quantity").alias("total_units_sold"),
-        F.sum("net_amount").alias("total_revenue"),
+        exact_sum(F.col("net_amount")).alias("total_revenue"),
     )
 
 

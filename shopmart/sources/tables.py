@@ -8,7 +8,6 @@ pushed-down predicates.  Writes replace a table as a whole.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopmart.sources.schemas import RAW_SCHEMAS
@@ -23,17 +22,14 @@ def read_source(
 ) -> DataFrame:
     """Read raw table ``name`` from ``data_dir`` with its declared columns.
 
-    The stored columns are cast to the declared types, so a table written by
-    another tool with wider integers or other decimals still yields the
-    schema the jobs expect.
+    The declared schema is handed to the reader, so no job is spent
+    inferring it from file footers, and only the declared columns are read.
+    Tables without a declared schema are read as stored.
     """
     schema = schema or RAW_SCHEMAS.get(name)
-    df = spark.read.parquet(table_path(data_dir, name))
     if schema is None:
-        return df
-    return df.select(
-        *[F.col(field.name).cast(field.dataType).alias(field.name) for field in schema.fields]
-    )
+        return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
 def load_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
