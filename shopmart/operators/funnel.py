@@ -4,8 +4,9 @@ A session reaches step 1 at its earliest step-1 event and step k at its
 earliest step-k event strictly after it reached step k-1.  Each step is one
 aggregate (earliest time per session) and one join of that step's events to
 the sessions still in the funnel; nothing collects a session's events into
-one row, and a session with very many events is split across tasks by the
-adaptive skew join rather than handled by one task.
+one row, and a session with very many events is split across tasks by
+:func:`~shopmart.operators.joins.skew_split_join` rather than handled by one
+task.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopmart.operators.joins import skew_split_join
+
 # The shop's funnel steps, in order, as event types.
 FUNNEL_STEPS = ("browse", "add_to_cart", "purchase", "complete")
 
@@ -42,8 +45,7 @@ def funnel_reach(
     for k, step in enumerate(steps[1:], start=2):
         step_events = relevant.where(c("step_type") == step).select("entity", "ts")
         reached = (
-            step_events.join(previous, "entity")
-            .where(c("ts") > c("prev_ts"))
+            skew_split_join(step_events, previous, "entity", "inner", extra_condition=c("ts") > c("prev_ts"))
             .groupBy("entity")
             .agg(F.min("ts").alias(f"reached_{k}"))
         )

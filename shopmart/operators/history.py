@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from shopmart.operators.joins import skew_split_join
+
 VALIDITY_COLUMNS = ["scd_id", "updated_at", "valid_from", "valid_to"]
 
 
@@ -131,21 +133,20 @@ def attribute_at_event(
 ) -> DataFrame:
     """Each event with ``attribute`` of the key's version valid at ``event_time``.
 
-    A left join on the key with the validity interval as a join condition:
-    a key has only a handful of versions, so a key with very many events
-    matches few rows, and its partition is split by the adaptive skew join.
+    A left join on the key with the validity interval as a join condition; a
+    key has only a handful of versions, and a key with very many events is
+    split across tasks by :func:`~shopmart.operators.joins.skew_split_join`.
     NULL when no version covers the moment.
     """
     versions = history.select(
-        F.col(event_key).alias("__h_key"),
+        F.col(event_key),
         F.col("valid_from").alias("__from"),
         F.col("valid_to").alias("__to"),
         F.col(attribute).alias(alias),
     )
     with_time = events.withColumn("__t", event_time.cast("timestamp_ntz"))
-    cond = (
-        (F.col(event_key) == F.col("__h_key"))
-        & (F.col("__from") <= F.col("__t"))
-        & (F.col("__to").isNull() | (F.col("__t") < F.col("__to")))
+    in_interval = (F.col("__from") <= F.col("__t")) & (
+        F.col("__to").isNull() | (F.col("__t") < F.col("__to"))
     )
-    return with_time.join(versions, cond, "left").drop("__h_key", "__from", "__to", "__t")
+    joined = skew_split_join(with_time, versions, event_key, "left", extra_condition=in_interval)
+    return joined.drop("__from", "__to", "__t")

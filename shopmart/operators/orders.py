@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shopmart.functions.labels import order_value_tier
 from shopmart.functions.money import exact_sum
+from shopmart.operators.joins import skew_split_join
 from shopmart.operators.staging import (
     STG_ORDER_ITEMS_SQL,
     STG_ORDERS_SQL,
@@ -59,15 +60,14 @@ def fct_orders(enriched: DataFrame, dim_customers: DataFrame, run_ts: dt.datetim
     """Enriched orders with the customer's current segment and country.
 
     The customer side is one row per customer, so the left join keeps the
-    order grain.  A customer holding a large share of orders makes one join
-    partition large; adaptive execution splits it, replicating the single
-    customer row to each piece.
+    order grain.  A customer holding a large share of orders is split across
+    tasks by :func:`~shopmart.operators.joins.skew_split_join`.
     """
     customers = dim_customers.select(
         "customer_id", "customer_segment", F.col("country").alias("customer_country")
     )
     c = F.col
-    return enriched.join(customers, "customer_id", "left").select(
+    return skew_split_join(enriched, customers, "customer_id", "left").select(
         *[c(name) for name in ORDER_COLUMNS],
         c("order_value_tier"),
         *[c(name) for name in MEASURES],

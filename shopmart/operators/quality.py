@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopmart.operators.joins import skew_split_join
+
 
 def check_unique(df: DataFrame, column: str) -> DataFrame:
     """Each non-NULL value of ``column`` occurring more than once, with its count."""
@@ -58,14 +60,11 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, field:
     """One row per child row whose non-NULL ``column`` matches no parent ``field``.
 
     An anti join against the parent's distinct keys; a child key holding many
-    rows is split across tasks by the adaptive skew join.
+    rows is split across tasks by :func:`~shopmart.operators.joins.skew_split_join`.
     """
-    parent_keys = parent.select(F.col(field).alias("__parent_key")).where(F.col("__parent_key").isNotNull()).distinct()
-    return (
-        child.select(column)
-        .where(F.col(column).isNotNull())
-        .join(parent_keys, F.col(column) == F.col("__parent_key"), "left_anti")
-    )
+    parent_keys = parent.select(F.col(field).alias(column)).where(F.col(column).isNotNull()).distinct()
+    children = child.select(column).where(F.col(column).isNotNull())
+    return skew_split_join(children, parent_keys, column, "left_anti")
 
 
 def check_row_count_between(df: DataFrame, min_value: int, max_value: int) -> DataFrame:
@@ -213,15 +212,15 @@ def classify_order_lines(raw_order_items: DataFrame, raw_orders: DataFrame, raw_
     """Every raw line with ``reason``: its first failing rule, or 'valid'.
 
     Parent existence is a left join against each parent's distinct keys
-    flagged with a marker column; a product holding a tenth of all lines
-    makes one join partition large, which adaptive execution splits.
+    flagged with a marker column; a product (or order) holding a large share
+    of lines is split across tasks by
+    :func:`~shopmart.operators.joins.skew_split_join`.
     """
     c = F.col
-    orders = raw_orders.select(c("order_id").alias("__o")).distinct().withColumn("__order_found", F.lit(True))
-    products = raw_products.select(c("product_id").alias("__p")).distinct().withColumn("__product_found", F.lit(True))
-    lines = raw_order_items.join(orders, c("order_id") == c("__o"), "left").join(
-        products, c("product_id") == c("__p"), "left"
-    )
+    orders = raw_orders.select("order_id").distinct().withColumn("__order_found", F.lit(True))
+    products = raw_products.select("product_id").distinct().withColumn("__product_found", F.lit(True))
+    lines = skew_split_join(raw_order_items, orders, "order_id", "left")
+    lines = skew_split_join(lines, products, "product_id", "left")
     reason = (
         F.when(c("__order_found").isNull(), "unknown_order")
         .when(c("product_id").isNull() | c("__product_found").isNull(), "unknown_product")
