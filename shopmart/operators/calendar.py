@@ -79,9 +79,14 @@ def dim_dates(
     ``as_of`` stands in for today in the today, yesterday and days-ago
     columns.  First days of month, quarter and year are dates.
     """
+    return calendar_attributes(date_spine(spark, start, end), as_of)
+
+
+def calendar_attributes(days: DataFrame, as_of: dt.date) -> DataFrame:
+    """The date dimension's columns for each ``date_day`` of ``days``."""
     d = F.col("date_day")
     today = F.lit(as_of)
-    return date_spine(spark, start, end).select(
+    return days.select(
         cal.date_key(d).alias("date_key"),
         d,
         cal.day_of_week(d).alias("day_of_week"),
@@ -111,11 +116,14 @@ def dim_dates(
 
 def dim_dates_sql(as_of: dt.date, start: str = "2020-01-01", end: str = "2030-12-31") -> str:
     """Reference SQL (DuckDB) for :func:`dim_dates`."""
+    days = f"select cast(d as date) as date_day from range(date '{start}', date '{end}', interval 1 day) t(d)"
+    return calendar_attributes_sql(as_of, days)
+
+
+def calendar_attributes_sql(as_of: dt.date, days_sql: str) -> str:
+    """Reference SQL (DuckDB) for :func:`calendar_attributes` over the days of ``days_sql``."""
     return f"""
-with days as (
-  select cast(d as date) as date_day
-  from range(date '{start}', date '{end}', interval 1 day) t(d)
-)
+with days as ({days_sql})
 select cast(strftime(date_day, '%Y%m%d') as integer) as date_key, date_day,
        cast(dayofweek(date_day) as integer) as day_of_week,
        dayname(date_day) as day_name,

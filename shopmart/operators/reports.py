@@ -264,3 +264,13 @@ select order_id, order_status, paid_total, order_net,
        cast(paid_total - order_net as decimal(29,2)) as difference
 from scope where order_net is null or order_net <> paid_total
 """
+
+
+def label_summary(
+    df: DataFrame, label: str, count_name: str, amount: str | None = None, amount_name: str | None = None
+) -> DataFrame:
+    """Rows (as ``count_name``) and the summed ``amount`` per value of a label column."""
+    aggs = [F.count(F.lit(1)).alias(count_name)]
+    if amount is not None:
+        aggs.append(F.sum(amount).cast("decimal(38,2)").alias(amount_name or amount))
+    return df.groupBy(label).agg(*aggs)

@@ -93,8 +93,12 @@ def fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fact_models(spark, data_dir).fct_orders
 
 
-def dim_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calendar.dim_dates(spark, DEFAULT_AS_OF)
+def order_date_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date-dimension attributes for every day from the first to the last order date."""
+    bounds = read_source(spark, data_dir, "raw_orders").agg(
+        F.min("order_date").alias("start"), F.max("order_date").alias("end")
+    )
+    return calendar.calendar_attributes(calendar.date_range_between(bounds), DEFAULT_AS_OF)
 
 
 INT_ORDERS_ENRICHED_SQL = orders.INT_ORDERS_ENRICHED_SQL
@@ -109,7 +113,11 @@ select e.order_id, e.customer_id, e.order_date, e.order_status, e.shipping_metho
 from ({INT_ORDERS_ENRICHED_SQL}) e
 left join ({DIM_CUSTOMERS_SQL}) d on e.customer_id = d.customer_id
 """
-DIM_DATES_SQL = calendar.dim_dates_sql(DEFAULT_AS_OF)
+ORDER_DATE_CALENDAR_SQL = calendar.calendar_attributes_sql(
+    DEFAULT_AS_OF,
+    "select cast(unnest(generate_series(cast(min(order_date) as timestamp), "
+    "cast(max(order_date) as timestamp), interval 1 day)) as date) as date_day from raw_orders",
+)
 
 
 # Reports -------------------------------------------------------------------
@@ -553,3 +561,87 @@ def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_counts_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products per category for each supplier, one count column per category."""
     return transforms.pivot_counts(read_source(spark, data_dir, "raw_products"), ["supplier_id"], "category")
+
+
+# Building blocks shown on their own ---------------------------------------------
+
+def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line count, units and gross, discount and net sums per order id of the lines."""
+    return orders.order_totals(_models(spark, data_dir).stg_order_items)
+
+
+def customer_order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order counts, lifetime value, average order value and order dates per customer id."""
+    return customers.customer_order_stats(_models(spark, data_dir).int_orders_enriched)
+
+
+def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders, units and net revenue per product id of the lines."""
+    return products.product_sales(_models(spark, data_dir).stg_order_items)
+
+
+def order_value_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and net revenue per order value tier."""
+    return reports.label_summary(
+        _models(spark, data_dir).int_orders_enriched, "order_value_tier", "orders", "net_total", "net_revenue"
+    )
+
+
+def customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and lifetime value per value segment."""
+    return reports.label_summary(
+        _models(spark, data_dir).dim_customers, "customer_segment", "customers", "lifetime_value"
+    )
+
+
+def activity_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per activity status."""
+    return reports.label_summary(_models(spark, data_dir).dim_customers, "activity_status", "customers")
+
+
+def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products and revenue per performance label."""
+    return reports.label_summary(
+        _models(spark, data_dir).dim_products, "performance", "products", "total_revenue", "revenue"
+    )
+
+
+ORDER_TOTALS_SQL = f"""
+with i as ({STG_ORDER_ITEMS_SQL})
+select order_id, count(*) as total_line_items, sum(quantity) as total_units,
+       cast(sum(gross_amount) as decimal(20,2)) as gross_total,
+       cast(sum(discount_amount) as decimal(20,2)) as total_discount,
+       cast(sum(net_amount) as decimal(20,2)) as net_total
+from i group by order_id
+"""
+CUSTOMER_ORDER_STATS_SQL = f"""
+select customer_id, count(*) as total_orders,
+       count(*) filter (where is_completed) as completed_orders,
+       count(*) filter (where order_status = 'cancelled') as cancelled_orders,
+       count(*) filter (where order_status = 'returned') as returned_orders,
+       cast(sum(case when is_completed then net_total else 0 end) as decimal(30,2)) as lifetime_value,
+       min(order_date) as first_order_date, max(order_date) as last_order_date,
+       cast(sum(case when is_completed then net_total else 0 end) as double) / count(*) as avg_order_value
+from ({INT_ORDERS_ENRICHED_SQL}) e where customer_id is not null group by customer_id
+"""
+PRODUCT_SALES_SQL = f"""
+select product_id, count(distinct order_id) as times_ordered, sum(quantity) as total_units_sold,
+       cast(sum(net_amount) as decimal(20,2)) as total_revenue
+from ({STG_ORDER_ITEMS_SQL}) i group by product_id
+"""
+ORDER_VALUE_TIER_SQL = f"""
+select order_value_tier, count(*) as orders, cast(sum(net_total) as decimal(38,2)) as net_revenue
+from ({INT_ORDERS_ENRICHED_SQL}) e group by 1
+"""
+CUSTOMER_SEGMENT_SQL = f"""
+select customer_segment, count(*) as customers,
+       cast(sum(lifetime_value) as decimal(38,2)) as lifetime_value
+from ({DIM_CUSTOMERS_SQL}) d group by 1
+"""
+ACTIVITY_STATUS_SQL = f"""
+select activity_status, count(*) as customers from ({DIM_CUSTOMERS_SQL}) d group by 1
+"""
+PRODUCT_PERFORMANCE_SQL = f"""
+select performance, count(*) as products, cast(sum(total_revenue) as decimal(38,2)) as revenue
+from ({DIM_PRODUCTS_SQL}) p group by 1
+"""
