@@ -113,6 +113,7 @@ select e.order_id, e.customer_id, e.order_date, e.order_status, e.shipping_metho
 from ({INT_ORDERS_ENRICHED_SQL}) e
 left join ({DIM_CUSTOMERS_SQL}) d on e.customer_id = d.customer_id
 """
+DIM_DATES_SQL = calendar.dim_dates_sql(DEFAULT_AS_OF)
 ORDER_DATE_CALENDAR_SQL = calendar.calendar_attributes_sql(
     DEFAULT_AS_OF,
     "select cast(unnest(generate_series(cast(min(order_date) as timestamp), "
@@ -645,3 +646,14 @@ PRODUCT_PERFORMANCE_SQL = f"""
 select performance, count(*) as products, cast(sum(total_revenue) as decimal(38,2)) as revenue
 from ({DIM_PRODUCTS_SQL}) p group by 1
 """
+
+
+BUILD_MARTS_SQL = f"""
+select 'dim_customers' as table_name, count(*) as row_count from raw_customers
+union all select 'dim_products', count(*) from raw_products
+union all select 'fct_orders', count(*) from raw_orders
+union all select 'dim_dates', count(*) from ({DIM_DATES_SQL}) d
+union all select 'rpt_customer_segments', count(*) from (
+  select distinct customer_segment, activity_status, country from ({DIM_CUSTOMERS_SQL}) c
+) r
+"""
