@@ -86,6 +86,11 @@ def cents_to_dollars(cents: Column, decimal_places: int = 2) -> Column:
     return F.round(exact, decimal_places).cast(f"decimal(18,{decimal_places})")
 
 
+def summed_cents_to_dollars(cents_sum: Column, precision: int = 28) -> Column:
+    """A sum of integer cents (up to 19 digits) as exact dollars, decimal(precision, 2)."""
+    return (cents_sum.cast("decimal(20,0)") * _one_hundredth()).cast(f"decimal({precision},2)")
+
+
 def exact_sum(amount: Column, precision: int = 20) -> Column:
     """Sum of a 2-place money column, exact, as decimal(precision, 2).
 

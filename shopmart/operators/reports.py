@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.functions import calendar as cal
-from shopmart.functions.money import cents_to_dollars
+from shopmart.functions.money import summed_cents_to_dollars
 from shopmart.operators.calendar import date_range
 
 
@@ -143,8 +143,10 @@ def payment_reconciliation(order_payments: DataFrame, enriched: DataFrame) -> Da
     order, so the full outer join on ``order_id`` has no hot key.
     """
     c = F.col
+    # Whole cents sum exactly in a 64-bit integer; dividing the sum by 100
+    # equals summing each amount in dollars.
     paid = order_payments.groupBy("order_id").agg(
-        F.sum(cents_to_dollars(c("amount_cents"), 2)).alias("paid_sum"),
+        summed_cents_to_dollars(F.sum("amount_cents")).alias("paid_sum"),
         F.lit(True).alias("has_payment"),
     )
     orders = enriched.select(

@@ -95,3 +95,17 @@ def test_pivot_counts_match_brute_force(spark, data_root):
     for r in got:
         for c in categories:
             assert r[c] == expected.get((r.supplier_id, c), 0)
+
+
+def test_build_marts_replaces_tables_on_rerun(spark, data_root, scratch_dir):
+    from shopmart.plans import marts
+    from shopmart.plans.models import models_from_dir
+
+    out = f"{scratch_dir}/marts"
+    first = {r.table_name: r.row_count for r in marts.build_marts(models_from_dir(spark, f"{data_root}/sf0.001"), out).collect()}
+    snapshot = {t: sorted(map(str, spark.read.parquet(f"{out}/{t}").collect())) for t in first}
+    second = {r.table_name: r.row_count for r in marts.build_marts(models_from_dir(spark, f"{data_root}/sf0.001"), out).collect()}
+    assert first == second
+    for t in first:
+        assert sorted(map(str, spark.read.parquet(f"{out}/{t}").collect())) == snapshot[t]
+    assert first["dim_dates"] == 4017
