@@ -11,10 +11,13 @@ task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.operators.joins import skew_split_join
+from shopmart.session import reliable_checkpoint
 
 # The shop's funnel steps, in order, as event types.
 FUNNEL_STEPS = ("browse", "add_to_cart", "purchase", "complete")
@@ -26,25 +29,28 @@ def funnel_reach(
     ts: str = "event_ts",
     type_col: str = "event_type",
     steps: tuple[str, ...] = FUNNEL_STEPS,
+    materialize: Callable[[DataFrame], DataFrame] = reliable_checkpoint,
 ) -> DataFrame:
     """One row per entity reaching step 1, with ``reached_<k>`` times (NULL if not reached).
 
     Event types match exactly; repeated deliveries of an event change no
-    minimum, so they change nothing.
+    minimum, so they change nothing.  Each step's table (one row per entity
+    that reached it, much smaller than the events) is passed through
+    ``materialize`` (a reliable checkpoint by default), so the next step
+    reads it from storage instead of recomputing every earlier step.
     """
     c = F.col
     relevant = events.where(c(type_col).isin(*steps)).select(
         c(entity).alias("entity"), c(type_col).alias("step_type"), c(ts).alias("ts")
     )
-    reach = (
-        relevant.where(c("step_type") == steps[0])
-        .groupBy("entity")
-        .agg(F.min("ts").alias("reached_1"))
+    first = materialize(
+        relevant.where(c("step_type") == steps[0]).groupBy("entity").agg(F.min("ts").alias("reached_1"))
     )
-    previous = reach.select("entity", c("reached_1").alias("prev_ts"))
+    reach = first
+    previous = first.select("entity", c("reached_1").alias("prev_ts"))
     for k, step in enumerate(steps[1:], start=2):
         step_events = relevant.where(c("step_type") == step).select("entity", "ts")
-        reached = (
+        reached = materialize(
             skew_split_join(step_events, previous, "entity", "inner", extra_condition=c("ts") > c("prev_ts"))
             .groupBy("entity")
             .agg(F.min("ts").alias(f"reached_{k}"))

@@ -7,7 +7,8 @@ task.  :func:`skew_split_join` splits such keys explicitly:
 1. Count rows per key (a partial aggregate, so each task ships one row per
    key it saw).  Keys with more than ``rows_per_split`` rows are hot; there
    are at most ``total rows / rows_per_split`` of them, which bounds the list
-   that is broadcast.
+   that is collected once and broadcast.  With no hot key the join is a
+   plain shuffle join.
 2. Each row of a hot key gets a salt in ``[0, splits)``, with
    ``splits = ceil(rows / rows_per_split)``, from a hash of the whole row, so
    a retried task assigns the same salts.  Other rows get salt 0.
@@ -23,6 +24,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Rows of one key that one join task should handle at most; a key with more
 # rows is split.  About one shuffle partition of typical order-sized rows.
@@ -39,6 +41,19 @@ def hot_keys(df: DataFrame, key: str, rows_per_split: int = ROWS_PER_SPLIT) -> D
     )
 
 
+def _plain_join(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str, extra_condition: Column | None
+) -> DataFrame:
+    renamed = lookup.withColumnRenamed(key, "__lookup_key")
+    cond = F.col(key) == F.col("__lookup_key")
+    if extra_condition is not None:
+        cond = cond & extra_condition
+    joined = facts.join(renamed, cond, how)
+    if how in ("left_semi", "left_anti"):
+        return joined.select(*facts.columns)
+    return joined.select(*facts.columns, *[c for c in lookup.columns if c != key])
+
+
 def skew_split_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -51,12 +66,25 @@ def skew_split_join(
 
     Same rows as ``facts.join(lookup, key, how)`` (plus ``extra_condition``,
     which may refer to columns of both sides) for the inner, left outer,
-    left semi and left anti joins.  ``lookup`` columns other than ``key``
-    must not clash with ``facts`` columns.
+    left semi and left anti joins, with the columns of ``facts`` first.
+    ``lookup`` columns other than ``key`` must not clash with ``facts``
+    columns.  The hot-key list is computed once and brought to the driver
+    (its size is bounded as above); without hot keys this is a plain join.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot = F.broadcast(hot_keys(facts, key, rows_per_split))
+    hot_rows = hot_keys(facts, key, rows_per_split).collect()
+    if not hot_rows:
+        return _plain_join(facts, lookup, key, how, extra_condition)
+    key_type = facts.schema[key].dataType
+    hot = F.broadcast(
+        facts.sparkSession.createDataFrame(
+            [(r["__hot_key"], r["__splits"]) for r in hot_rows],
+            T.StructType(
+                [T.StructField("__hot_key", key_type), T.StructField("__splits", T.IntegerType())]
+            ),
+        )
+    )
     fact_cols = facts.columns
     tagged = facts.join(hot, F.col(key).eqNullSafe(F.col("__hot_key")), "left")
     salted_facts = tagged.select(
@@ -69,7 +97,6 @@ def skew_split_join(
         .cast("int")
         .alias("__salt"),
     )
-    lookup_cols = lookup.columns
     renamed = lookup.withColumnRenamed(key, "__lookup_key")
     spread = renamed.join(hot, F.col("__lookup_key") == F.col("__hot_key"), "left").select(
         *[F.col(c) for c in renamed.columns],
@@ -85,6 +112,4 @@ def skew_split_join(
     joined = salted_facts.join(spread, cond, how)
     if how in ("left_semi", "left_anti"):
         return joined.select(*fact_cols)
-    others = [c for c in lookup_cols if c != key]
-    return joined.select(*fact_cols, *others)
-
+    return joined.select(*fact_cols, *[c for c in lookup.columns if c != key])

@@ -29,15 +29,16 @@ def _bag(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+@pytest.mark.parametrize("rows_per_split", [7, 1000])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_split_join_equals_plain_join(skewed, how):
+def test_split_join_equals_plain_join(skewed, how, rows_per_split):
     facts, lookup = skewed
     plain = facts.join(lookup, "key", how)
     if how in ("inner", "left"):
         plain = plain.select("fact_id", "key", "level", "name", "threshold")
     else:
         plain = plain.select(*facts.columns)
-    split = skew_split_join(facts, lookup, "key", how, rows_per_split=7)
+    split = skew_split_join(facts, lookup, "key", how, rows_per_split=rows_per_split)
     assert split.columns == plain.columns
     assert _bag(split) == _bag(plain)
 
