@@ -28,7 +28,14 @@ from pyspark.sql import types as T
 
 # Rows of one key that one join task should handle at most; a key with more
 # rows is split.  About one shuffle partition of typical order-sized rows.
+# A session can set its own value in the ``shopmart.hotKeyRows`` setting.
 ROWS_PER_SPLIT = 1_000_000
+HOT_KEY_ROWS_CONF = "shopmart.hotKeyRows"
+
+
+def rows_per_split_of(spark) -> int:
+    """The session's hot-key threshold, or :data:`ROWS_PER_SPLIT`."""
+    return int(spark.conf.get(HOT_KEY_ROWS_CONF, str(ROWS_PER_SPLIT)))
 
 
 def hot_keys(df: DataFrame, key: str, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
@@ -60,7 +67,7 @@ def skew_split_join(
     key: str,
     how: str = "left",
     extra_condition: Column | None = None,
-    rows_per_split: int = ROWS_PER_SPLIT,
+    rows_per_split: int | None = None,
 ) -> DataFrame:
     """``facts`` joined to ``lookup`` on ``key`` with hot keys split across tasks.
 
@@ -73,6 +80,8 @@ def skew_split_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
+    if rows_per_split is None:
+        rows_per_split = rows_per_split_of(facts.sparkSession)
     hot_rows = hot_keys(facts, key, rows_per_split).collect()
     if not hot_rows:
         return _plain_join(facts, lookup, key, how, extra_condition)
