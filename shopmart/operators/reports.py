@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shopmart.functions import calendar as cal
 from shopmart.functions.money import summed_cents_to_dollars
@@ -276,3 +277,122 @@ def label_summary(
     if amount is not None:
         aggs.append(F.sum(amount).cast("decimal(38,2)").alias(amount_name or amount))
     return df.groupBy(label).agg(*aggs)
+
+
+def shipping_mix_by_month(stg_orders: DataFrame) -> DataFrame:
+    """Orders and their share of the month per shipping method as recorded.
+
+    Methods are compared exactly, so 'Express' and NULL are their own rows.
+    The share is a window over the already aggregated (month, method) rows.
+    """
+    c = F.col
+    counts = (
+        stg_orders.where(c("order_date").isNotNull())
+        .groupBy(cal.month_start(c("order_date")).alias("order_month"), "shipping_method")
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+    month = Window.partitionBy("order_month")
+    return counts.select(
+        "order_month",
+        "shipping_method",
+        c("orders").cast("bigint").alias("orders"),
+        (c("orders") / F.sum("orders").over(month)).cast("double").alias("share"),
+    )
+
+
+# Gap buckets of the repeat-purchase distribution: (order, label, lowest day, highest day).
+INTERVAL_BUCKETS = (
+    (1, "same day", 0, 0),
+    (2, "1-7 days", 1, 7),
+    (3, "8-30 days", 8, 30),
+    (4, "31-90 days", 31, 90),
+    (5, "91-180 days", 91, 180),
+    (6, "over 180 days", 181, None),
+)
+
+
+def _bucket_of(days):
+    expr = None
+    for order, label, low, high in INTERVAL_BUCKETS:
+        cond = days >= low if high is None else days.between(low, high)
+        expr = F.when(cond, F.struct(F.lit(order).alias("o"), F.lit(label).alias("l"))) if expr is None else expr.when(
+            cond, F.struct(F.lit(order).alias("o"), F.lit(label).alias("l"))
+        )
+    return expr
+
+
+def repeat_purchase_interval(stg_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Days between consecutive completed orders of a customer, bucketed per segment.
+
+    Orders are first counted per (customer, order day); k orders on one day
+    give k - 1 same-day gaps, and each day gives one gap to the customer's
+    previous order day.  The ordered window therefore holds at most one row
+    per calendar day of a customer, however many orders the customer places.
+    """
+    c = F.col
+    days = (
+        stg_orders.where(c("is_completed") & c("order_date").isNotNull() & c("customer_id").isNotNull())
+        .groupBy("customer_id", "order_date")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    prev = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    gaps = days.select("customer_id", "n", F.datediff(c("order_date"), prev).alias("gap"))
+    same_day = gaps.where(c("n") > 1).select("customer_id", F.lit(0).alias("gap"), (c("n") - 1).alias("w"))
+    between = gaps.where(c("gap").isNotNull()).select("customer_id", "gap", F.lit(1).cast("bigint").alias("w"))
+    weighted = same_day.unionByName(between).withColumn("b", _bucket_of(c("gap")))
+    segments = dim_customers.select("customer_id", "customer_segment")
+    per_segment = (
+        weighted.join(segments, "customer_id")
+        .groupBy("customer_segment", c("b.o").alias("bucket_order"), c("b.l").alias("interval_bucket"))
+        .agg(F.sum("w").cast("bigint").alias("intervals"))
+    )
+    seg = Window.partitionBy("customer_segment")
+    return per_segment.select(
+        "customer_segment",
+        c("bucket_order").cast("int").alias("bucket_order"),
+        "interval_bucket",
+        "intervals",
+        (c("intervals") / F.sum("intervals").over(seg)).cast("double").alias("share"),
+    )
+
+
+SHIPPING_MIX_BY_MONTH_SQL_TEMPLATE = """
+with c as (
+  select cast(date_trunc('month', order_date) as date) as order_month, shipping_method,
+         count(*) as orders
+  from ({stg_orders}) o where order_date is not null group by 1, 2
+)
+select order_month, shipping_method, cast(orders as bigint) as orders,
+       orders::double / sum(orders) over (partition by order_month) as share
+from c
+"""
+
+REPEAT_PURCHASE_INTERVAL_SQL_TEMPLATE = """
+with o as (
+  select customer_id, order_date from ({stg_orders}) s
+  where is_completed and order_date is not null and customer_id is not null
+),
+g as (
+  select customer_id,
+         order_date - lag(order_date) over (partition by customer_id order by order_date) as gap
+  from o
+),
+b as (
+  select customer_id,
+         case when gap = 0 then 1 when gap <= 7 then 2 when gap <= 30 then 3
+              when gap <= 90 then 4 when gap <= 180 then 5 else 6 end as bucket_order
+  from g where gap is not null
+),
+s as (
+  select d.customer_segment, b.bucket_order, count(*) as intervals
+  from b join ({dim_customers}) d on b.customer_id = d.customer_id
+  group by 1, 2
+)
+select customer_segment, cast(bucket_order as integer) as bucket_order,
+       case bucket_order when 1 then 'same day' when 2 then '1-7 days' when 3 then '8-30 days'
+            when 4 then '31-90 days' when 5 then '91-180 days' else 'over 180 days' end
+         as interval_bucket,
+       cast(intervals as bigint) as intervals,
+       intervals::double / sum(intervals) over (partition by customer_segment) as share
+from s
+"""

@@ -657,3 +657,18 @@ union all select 'rpt_customer_segments', count(*) from (
   select distinct customer_segment, activity_status, country from ({DIM_CUSTOMERS_SQL}) c
 ) r
 """
+
+
+def shipping_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.shipping_mix_by_month(_models(spark, data_dir).stg_orders)
+
+
+def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return reports.repeat_purchase_interval(m.stg_orders, m.dim_customers)
+
+
+SHIPPING_MIX_BY_MONTH_SQL = reports.SHIPPING_MIX_BY_MONTH_SQL_TEMPLATE.format(stg_orders=STG_ORDERS_SQL)
+REPEAT_PURCHASE_INTERVAL_SQL = reports.REPEAT_PURCHASE_INTERVAL_SQL_TEMPLATE.format(
+    stg_orders=STG_ORDERS_SQL, dim_customers=DIM_CUSTOMERS_SQL
+)
