@@ -76,14 +76,23 @@ def order_feed_latest_stream(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        changes = latest_per_key(batch.select(*FEED_COLUMNS), ["order_id"], "loaded_at")
-        previous = _state_before(spark, target_root, batch_id)
-        merged = changes if previous is None else previous.unionByName(changes)
-        versions.write_version(latest_per_key(merged, ["order_id"], "loaded_at"), target_root, batch_id + 1)
+        apply_feed_batch(spark, batch, batch_id, target_root)
 
     return _run(stream, process, checkpoint_dir, available_now=available_now)
 
 
+def apply_feed_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target_root: str) -> None:
+    """Merge one micro-batch of feed rows into the latest-version table.
+
+    Reads the state written before ``batch_id`` and writes version
+    ``batch_id + 1``, so applying the same batch again writes the same state.
+    """
+    changes = latest_per_key(batch.select(*FEED_COLUMNS), ["order_id"], "loaded_at")
+    previous = _state_before(spark, target_root, batch_id)
+    merged = changes if previous is None else previous.unionByName(changes)
+    versions.write_version(latest_per_key(merged, ["order_id"], "loaded_at"), target_root, batch_id + 1)
+
+
 # Hourly event counts ---------------------------------------------------------
 
 def live_event_counts_stream(
@@ -121,15 +130,25 @@ def live_event_counts_stream(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.withColumn("__batch", F.lit(batch_id).cast("bigint"))
-        previous = _state_before(spark, target_root, batch_id)
-        merged = changes if previous is None else previous.unionByName(changes)
-        latest = latest_per_key(merged, ["window_start", "event_type"], "__batch")
-        versions.write_version(latest, target_root, batch_id + 1)
+        apply_count_updates(spark, batch, batch_id, target_root)
 
     return _run(counts, process, checkpoint_dir, output_mode="update", available_now=available_now)
 
 
+def apply_count_updates(spark: SparkSession, batch: DataFrame, batch_id: int, target_root: str) -> None:
+    """Replace the stored counts of the (hour, type) pairs a batch updated.
+
+    An update-mode batch carries the full current count of every pair it
+    touched, so the newest batch's value wins; replaying a batch id writes
+    the same version again.
+    """
+    changes = batch.withColumn("__batch", F.lit(batch_id).cast("bigint"))
+    previous = _state_before(spark, target_root, batch_id)
+    merged = changes if previous is None else previous.unionByName(changes)
+    latest = latest_per_key(merged, ["window_start", "event_type"], "__batch")
+    versions.write_version(latest, target_root, batch_id + 1)
+
+
 def event_counts_table(spark: SparkSession, target_root: str) -> DataFrame | None:
     table = versions.read_version(spark, target_root)
     if table is None:
@@ -160,18 +179,27 @@ def customer_extracts_stream(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        staged = staged_extracts(batch)
-        run_times = [r[0] for r in staged.select("extracted_at").distinct().orderBy("extracted_at").collect()]
-        state = _state_before(spark, target_root, batch_id)
-        for run_ts in run_times:
-            rows = staged.where(F.col("extracted_at") == F.lit(run_ts).cast("timestamp_ntz")).drop("extracted_at")
-            state = history.scd2_apply(state, rows, SNAPSHOT_KEY, SNAPSHOT_CHECK_COLS, run_ts)
-        if state is not None:
-            versions.write_version(state, target_root, batch_id + 1)
+        apply_extract_batch(spark, batch, batch_id, target_root)
 
     return _run(stream, process, checkpoint_dir, available_now=available_now)
 
 
+def apply_extract_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target_root: str) -> None:
+    """Apply one micro-batch of extract rows to the history, run by run.
+
+    The batch's distinct extract times (a handful) are walked in order on
+    the driver; the rows stay on the executors.
+    """
+    staged = staged_extracts(batch)
+    run_times = [r[0] for r in staged.select("extracted_at").distinct().orderBy("extracted_at").collect()]
+    state = _state_before(spark, target_root, batch_id)
+    for run_ts in run_times:
+        rows = staged.where(F.col("extracted_at") == F.lit(run_ts).cast("timestamp_ntz")).drop("extracted_at")
+        state = history.scd2_apply(state, rows, SNAPSHOT_KEY, SNAPSHOT_CHECK_COLS, run_ts)
+    if state is not None:
+        versions.write_version(state, target_root, batch_id + 1)
+
+
 def run_to_completion(query: StreamingQuery) -> None:
     """Wait for an available-now query to drain its source, raising its error if it failed."""
     query.awaitTermination()

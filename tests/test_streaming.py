@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shopmart.plans import loads
 from shopmart.sources import versions
-from shopmart.sources.schemas import ORDER_FEED, WEB_EVENTS
+from shopmart.sources.schemas import CUSTOMER_EXTRACTS, ORDER_FEED, WEB_EVENTS
 from shopmart.streaming import jobs
 
 
@@ -95,3 +95,32 @@ def test_extract_stream_equals_batch_history(spark, scratch_dir, data_root):
     )
     assert streamed.where(F.col("valid_to").isNull()).groupBy("customer_id").count().where("count > 1").count() == 0
 
+
+
+def test_replayed_batches_change_nothing(spark, scratch_dir):
+    d = dt.date(2024, 3, 1)
+    root = f"{scratch_dir}/feed"
+    # Made-up feed rows in two micro-batches.
+    b0 = spark.createDataFrame([(1, 7, d, "pending", "standard", _t(1))], ORDER_FEED)
+    b1 = spark.createDataFrame([(1, 7, d, "completed", "standard", _t(2)), (2, 8, d, None, None, _t(2))], ORDER_FEED)
+    jobs.apply_feed_batch(spark, b0, 0, root)
+    jobs.apply_feed_batch(spark, b1, 1, root)
+    once = sorted(tuple(r) for r in versions.read_version(spark, root).collect())
+    # A restart replays the last batch, then the first one again.
+    jobs.apply_feed_batch(spark, b1, 1, root)
+    assert sorted(tuple(r) for r in versions.read_version(spark, root).collect()) == once
+    jobs.apply_feed_batch(spark, b0, 0, root)
+    assert sorted(tuple(r) for r in versions.read_version(spark, root, 1).collect()) == [
+        (1, 7, d, "pending", "standard", _t(1))
+    ]
+
+    hist = f"{scratch_dir}/hist"
+    # Made-up extract rows.
+    e0 = spark.createDataFrame([(1, "A", "B", "a@x", d, "UK", _t(1)), (2, "C", "D", None, d, "US", _t(1))], CUSTOMER_EXTRACTS)
+    e1 = spark.createDataFrame([(1, "A", "B", "new@x", d, "UK", _t(2))], CUSTOMER_EXTRACTS)
+    jobs.apply_extract_batch(spark, e0, 0, hist)
+    jobs.apply_extract_batch(spark, e1, 1, hist)
+    first = sorted(map(str, versions.read_version(spark, hist).collect()))
+    jobs.apply_extract_batch(spark, e1, 1, hist)
+    assert sorted(map(str, versions.read_version(spark, hist).collect())) == first
+    assert len(first) == 3
