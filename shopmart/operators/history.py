@@ -42,17 +42,17 @@ def _changed(tracked: Sequence[str], left: str, right: str) -> Column:
     return cond
 
 
-def scd2_apply(
-    history: DataFrame | None,
+def scd2_step(
+    open_versions: DataFrame | None,
     current: DataFrame,
     key: str,
     check_cols: Sequence[str],
     run_ts: dt.datetime | Column,
-) -> DataFrame:
-    """Merge one run's rows (one per key) into ``history``; returns the next history.
+) -> tuple[DataFrame, DataFrame | None]:
+    """Apply one run to the open versions: (next open versions, versions closed now).
 
-    ``history`` is None on the first run.  Applying the same rows again with
-    the same ``run_ts`` changes nothing.
+    Closed versions never change again, so a run only needs the open ones:
+    one row per key, joined to the run's rows (one per key) on the key.
     """
     ts = run_ts if isinstance(run_ts, Column) else F.lit(run_ts)
     ts = ts.cast("timestamp_ntz")
@@ -63,31 +63,46 @@ def scd2_apply(
         ts.alias("valid_from"),
         F.lit(None).cast("timestamp_ntz").alias("valid_to"),
     ]
-    if history is None:
-        return current.select(*new_row)
-
-    open_v = history.where(F.col("valid_to").isNull())
-    closed_v = history.where(F.col("valid_to").isNotNull())
-    open_keys = open_v.select(
+    if open_versions is None:
+        return current.select(*new_row), None
+    columns = open_versions.columns
+    open_keys = open_versions.select(
         F.col(key).alias("__o_key"), *[F.col(c).alias(f"__o_{c}") for c in check_cols]
     )
     compared = current.join(open_keys, F.col(key) == F.col("__o_key"), "left")
-    cur_prefixed = compared.select(
-        "*", *[F.col(c).alias(f"__c_{c}") for c in check_cols]
-    )
+    cur_prefixed = compared.select("*", *[F.col(c).alias(f"__c_{c}") for c in check_cols])
     is_new = F.col("__o_key").isNull() | _changed(check_cols, "__c_", "__o_")
     new_versions = cur_prefixed.where(is_new)
     closing = new_versions.where(F.col("__o_key").isNotNull()).select(
         F.col(key).alias("__close_key"), F.lit(True).alias("__close")
     )
-    reopened = open_v.join(closing, F.col(key) == F.col("__close_key"), "left").select(
-        *[F.col(c) for c in history.columns if c != "valid_to"],
-        F.when(F.col("__close"), ts).otherwise(F.col("valid_to")).alias("valid_to"),
-    )
-    return (
-        closed_v.unionByName(reopened.select(*history.columns))
-        .unionByName(new_versions.select(*new_row).select(*history.columns))
-    )
+    marked = open_versions.join(closing, F.col(key) == F.col("__close_key"), "left")
+    closed_now = marked.where(F.col("__close")).select(
+        *[F.col(c) for c in columns if c != "valid_to"], ts.alias("valid_to")
+    ).select(*columns)
+    still_open = marked.where(F.col("__close").isNull()).select(*columns)
+    next_open = still_open.unionByName(new_versions.select(*new_row).select(*columns))
+    return next_open, closed_now
+
+
+def scd2_apply(
+    history: DataFrame | None,
+    current: DataFrame,
+    key: str,
+    check_cols: Sequence[str],
+    run_ts: dt.datetime | Column,
+) -> DataFrame:
+    """Merge one run's rows (one per key) into ``history``; returns the next history.
+
+    ``history`` is None on the first run.  Applying the same rows again with
+    the same ``run_ts`` changes nothing.
+    """
+    if history is None:
+        return scd2_step(None, current, key, check_cols, run_ts)[0]
+    open_v = history.where(F.col("valid_to").isNull())
+    closed_v = history.where(F.col("valid_to").isNotNull())
+    next_open, closed_now = scd2_step(open_v, current, key, check_cols, run_ts)
+    return closed_v.unionByName(closed_now).unionByName(next_open)
 
 
 def scd2_backfill(

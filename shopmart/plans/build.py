@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from shopmart.plans import loads, marts
 from shopmart.plans.models import DEFAULT_AS_OF, DEFAULT_RUN_TS, Models, read_raw
-from shopmart.sources import versions
 from shopmart.sources.schemas import RAW_SCHEMAS
 from shopmart.sources.tables import load_csv, write_table
 
@@ -71,7 +70,7 @@ def full_build(
     )
     history_root = f"{out_dir}/snapshots/customers_snapshot"
     loads.snapshot_extract_runs(spark, customer_extracts, history_root)
-    snap = versions.read_version(spark, history_root)
+    snap = loads.read_history(spark, history_root)
     snapped = snap.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
         F.lit("snapshot").alias("step"),
         F.lit("customers_snapshot").alias("object_name"),

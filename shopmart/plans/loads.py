@@ -26,37 +26,91 @@ def staged_extracts(customer_extracts: DataFrame) -> DataFrame:
     return stg_customers(customer_extracts, keep=("extracted_at",))
 
 
+def _history_roots(root: str) -> tuple[str, str, str]:
+    root = root.rstrip("/")
+    return f"{root}/open", f"{root}/closed", f"{root}/runs"
+
+
+def read_history(spark: SparkSession, root: str, version: int | None = None) -> DataFrame | None:
+    """The stored history: the open versions of ``version`` (the latest by default)
+    and every closed part written up to it."""
+    open_root, closed_root, _ = _history_roots(root)
+    if version is None:
+        version = versions.latest_version(spark, open_root)
+        if version is None:
+            return None
+    open_df = versions.read_version(spark, open_root, version)
+    parts = [versions.version_path(closed_root, k) for k in versions.list_versions(spark, closed_root) if k <= version]
+    if not parts:
+        return open_df
+    closed = spark.read.schema(open_df.schema).parquet(*parts)
+    return closed.unionByName(open_df)
+
+
+def write_history_run(
+    spark: SparkSession,
+    root: str,
+    open_before: DataFrame | None,
+    runs: list[tuple[object, DataFrame]],
+    version: int,
+) -> None:
+    """Apply ``runs`` (run time, staged rows) in order and store them as ``version``.
+
+    Only the open versions are read and rewritten; the versions the runs
+    close are written once, as their own part, before the new open set
+    (the commit point), so rewriting a version after a failure is safe.
+    """
+    open_root, closed_root, _ = _history_roots(root)
+    state = open_before
+    closed_parts = []
+    for run_ts, rows in runs:
+        state, closed_now = history.scd2_step(state, rows, SNAPSHOT_KEY, SNAPSHOT_CHECK_COLS, run_ts)
+        if closed_now is not None:
+            closed_parts.append(closed_now)
+    if state is None:
+        return
+    if closed_parts:
+        closed = closed_parts[0]
+        for part in closed_parts[1:]:
+            closed = closed.unionByName(part)
+        versions.write_version(closed, closed_root, version)
+    versions.write_version(state, open_root, version)
+
+
 def snapshot_extract_runs(spark: SparkSession, customer_extracts: DataFrame, history_root: str) -> DataFrame:
     """Apply each extract newer than the stored history, oldest first; return the history.
 
     Each distinct ``extracted_at`` is one run with that run time.  The run
     times are few (one per extract), so the driver walks them in order; the
-    rows of each run stay on the executors.  After every run the history is
-    written as a new version, and the next run reads it back, so lineage
-    never grows across runs.
+    rows of each run stay on the executors.  Each run reads only the open
+    versions and writes the next open set plus the versions it closed, so a
+    run's cost follows the number of customers, not the length of the
+    history, and lineage never grows across runs.
     """
+    open_root, _, runs_root = _history_roots(history_root)
     runs = [
         row[0]
         for row in customer_extracts.select("extracted_at").distinct().orderBy("extracted_at").collect()
     ]
-    version = versions.latest_version(spark, history_root)
-    current_hist = versions.read_version(spark, history_root, version) if version is not None else None
+    version = versions.latest_version(spark, open_root)
     applied_until = None
-    if current_hist is not None:
-        applied_until = current_hist.agg(F.max("updated_at")).collect()[0][0]
+    if version is not None:
+        applied_until = versions.read_version(spark, runs_root, version).collect()[0].run_ts
     staged = staged_extracts(customer_extracts)
     for run_ts in runs:
         if applied_until is not None and run_ts <= applied_until:
             continue
         rows = staged.where(F.col("extracted_at") == F.lit(run_ts).cast("timestamp_ntz")).drop("extracted_at")
-        nxt = history.scd2_apply(current_hist, rows, SNAPSHOT_KEY, SNAPSHOT_CHECK_COLS, run_ts)
-        version = 1 if version is None else version + 1
-        versions.write_version(nxt, history_root, version)
-        current_hist = versions.read_version(spark, history_root, version)
-        applied_until = run_ts
-    if current_hist is None:
-        return staged.limit(0).drop("extracted_at")
-    return current_hist
+        before = versions.read_version(spark, open_root, version) if version is not None else None
+        nxt = 1 if version is None else version + 1
+        write_history_run(spark, history_root, before, [(run_ts, rows)], nxt)
+        marker = spark.createDataFrame([(run_ts,)], "run_ts timestamp_ntz")
+        versions.write_version(marker.coalesce(1), runs_root, nxt)
+        version, applied_until = nxt, run_ts
+    current = read_history(spark, history_root)
+    if current is None:
+        return history.scd2_step(None, staged.drop("extracted_at"), SNAPSHOT_KEY, SNAPSHOT_CHECK_COLS, F.lit(None))[0].limit(0)
+    return current
 
 
 def history_from_extracts(customer_extracts: DataFrame) -> DataFrame:

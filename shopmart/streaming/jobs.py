@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopmart.operators import history
 from shopmart.operators.incremental import latest_per_key
-from shopmart.plans.loads import SNAPSHOT_CHECK_COLS, SNAPSHOT_KEY, staged_extracts
+from shopmart.plans.loads import read_history, staged_extracts, write_history_run
 from shopmart.sources import versions
 from shopmart.sources.schemas import CUSTOMER_EXTRACTS, ORDER_FEED, WEB_EVENTS
 
@@ -192,12 +191,18 @@ def apply_extract_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ta
     """
     staged = staged_extracts(batch)
     run_times = [r[0] for r in staged.select("extracted_at").distinct().orderBy("extracted_at").collect()]
-    state = _state_before(spark, target_root, batch_id)
-    for run_ts in run_times:
-        rows = staged.where(F.col("extracted_at") == F.lit(run_ts).cast("timestamp_ntz")).drop("extracted_at")
-        state = history.scd2_apply(state, rows, SNAPSHOT_KEY, SNAPSHOT_CHECK_COLS, run_ts)
-    if state is not None:
-        versions.write_version(state, target_root, batch_id + 1)
+    open_root = f"{target_root.rstrip('/')}/open"
+    before = _state_before(spark, open_root, batch_id)
+    runs = [
+        (run_ts, staged.where(F.col("extracted_at") == F.lit(run_ts).cast("timestamp_ntz")).drop("extracted_at"))
+        for run_ts in run_times
+    ]
+    write_history_run(spark, target_root, before, runs, batch_id + 1)
+
+
+def extract_history_table(spark: SparkSession, target_root: str) -> DataFrame | None:
+    """The history the extract stream has stored so far."""
+    return read_history(spark, target_root)
 
 
 def run_to_completion(query: StreamingQuery) -> None:

@@ -87,7 +87,7 @@ def test_extract_stream_equals_batch_history(spark, scratch_dir, data_root):
         if i == 1:
             jobs.run_to_completion(jobs.customer_extracts_stream(spark, landing, target, ckpt))
     jobs.run_to_completion(jobs.customer_extracts_stream(spark, landing, target, ckpt))
-    streamed = versions.read_version(spark, target)
+    streamed = jobs.extract_history_table(spark, target)
     batch = loads.snapshot_extract_runs(spark, extracts, f"{scratch_dir}/batch")
     cols = [c for c in batch.columns]
     assert sorted(map(tuple, streamed.select(cols).collect()), key=str) == sorted(
@@ -120,7 +120,7 @@ def test_replayed_batches_change_nothing(spark, scratch_dir):
     e1 = spark.createDataFrame([(1, "A", "B", "new@x", d, "UK", _t(2))], CUSTOMER_EXTRACTS)
     jobs.apply_extract_batch(spark, e0, 0, hist)
     jobs.apply_extract_batch(spark, e1, 1, hist)
-    first = sorted(map(str, versions.read_version(spark, hist).collect()))
+    first = sorted(map(str, jobs.extract_history_table(spark, hist).collect()))
     jobs.apply_extract_batch(spark, e1, 1, hist)
-    assert sorted(map(str, versions.read_version(spark, hist).collect())) == first
+    assert sorted(map(str, jobs.extract_history_table(spark, hist).collect())) == first
     assert len(first) == 3
