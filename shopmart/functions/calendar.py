@@ -48,3 +48,14 @@ def days_between(later: Column | dt.date, earlier: Column) -> Column:
 
 def month_start(d: Column) -> Column:
     return F.trunc(d, "month")
+
+
+def ntz_literal(value: dt.datetime | Column) -> Column:
+    """A zone-free timestamp literal with the same wall-clock time as ``value``.
+
+    Parsed from text, so neither the Python process's nor the session's
+    time zone shifts it (a plain ``lit`` of a datetime goes through both).
+    """
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    return F.to_timestamp_ntz(F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")), F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS"))

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from shopmart.functions.calendar import ntz_literal
 from shopmart.operators.joins import skew_split_join
 
 VALIDITY_COLUMNS = ["scd_id", "updated_at", "valid_from", "valid_to"]
@@ -54,8 +55,7 @@ def scd2_step(
     Closed versions never change again, so a run only needs the open ones:
     one row per key, joined to the run's rows (one per key) on the key.
     """
-    ts = run_ts if isinstance(run_ts, Column) else F.lit(run_ts)
-    ts = ts.cast("timestamp_ntz")
+    ts = ntz_literal(run_ts)
     data_cols = current.columns
     new_row = [F.col(c) for c in data_cols] + [
         _version_id(key, ts).alias("scd_id"),
@@ -132,7 +132,7 @@ def scd2_backfill(
 
 def history_as_of(history: DataFrame, at: dt.datetime | Column, key: str = "customer_id") -> DataFrame:
     """The version of each key that was valid at ``at`` (valid_from <= at < valid_to)."""
-    moment = (at if isinstance(at, Column) else F.lit(at)).cast("timestamp_ntz")
+    moment = ntz_literal(at)
     return history.where(
         (F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (moment < F.col("valid_to")))
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopmart.functions.calendar import ntz_literal
 from shopmart.operators import history, incremental
 from shopmart.operators.staging import stg_customers
 from shopmart.sources import versions
@@ -100,7 +101,7 @@ def snapshot_extract_runs(spark: SparkSession, customer_extracts: DataFrame, his
     for run_ts in runs:
         if applied_until is not None and run_ts <= applied_until:
             continue
-        rows = staged.where(F.col("extracted_at") == F.lit(run_ts).cast("timestamp_ntz")).drop("extracted_at")
+        rows = staged.where(F.col("extracted_at") == ntz_literal(run_ts)).drop("extracted_at")
         before = versions.read_version(spark, open_root, version) if version is not None else None
         nxt = 1 if version is None else version + 1
         write_history_run(spark, history_root, before, [(run_ts, rows)], nxt)

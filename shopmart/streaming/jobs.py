@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopmart.functions.calendar import ntz_literal
 from shopmart.operators.incremental import latest_per_key
 from shopmart.plans.loads import read_history, staged_extracts, write_history_run
 from shopmart.sources import versions
@@ -116,16 +117,21 @@ def live_event_counts_stream(
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(landing_dir)
     )
-    # Watermarks run on zoned timestamps; the zone-free event time is read as
-    # wall-clock time in the session zone (UTC in the recommended settings)
-    # and the window starts are turned back into zone-free times.
+    # Watermarks run on zoned timestamps.  ``unix_timestamp`` reads the
+    # zone-free event time as UTC whatever the session zone, so the derived
+    # instant's UTC hours are the event's own hours; the reported window
+    # start is taken from the zone-free time itself.
+    event_time = F.timestamp_seconds(F.unix_timestamp("event_ts"))
     counts = (
-        stream.select("event_id", "event_type", F.col("event_ts").cast("timestamp").alias("event_time"))
+        stream.select("event_id", "event_type", "event_ts", event_time.alias("event_time"))
         .withWatermark("event_time", lateness)
         .dropDuplicatesWithinWatermark(["event_id"])
         .groupBy(F.window("event_time", "1 hour").alias("w"), "event_type")
-        .agg(F.count(F.lit(1)).alias("events"))
-        .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "event_type", "events")
+        .agg(
+            F.min(F.date_trunc("hour", "event_ts")).cast("timestamp_ntz").alias("window_start"),
+            F.count(F.lit(1)).alias("events"),
+        )
+        .select("window_start", "event_type", "events")
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -194,7 +200,7 @@ def apply_extract_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ta
     open_root = f"{target_root.rstrip('/')}/open"
     before = _state_before(spark, open_root, batch_id)
     runs = [
-        (run_ts, staged.where(F.col("extracted_at") == F.lit(run_ts).cast("timestamp_ntz")).drop("extracted_at"))
+        (run_ts, staged.where(F.col("extracted_at") == ntz_literal(run_ts)).drop("extracted_at"))
         for run_ts in run_times
     ]
     write_history_run(spark, target_root, before, runs, batch_id + 1)

@@ -124,3 +124,20 @@ def test_replayed_batches_change_nothing(spark, scratch_dir):
     jobs.apply_extract_batch(spark, e1, 1, hist)
     assert sorted(map(str, jobs.extract_history_table(spark, hist).collect())) == first
     assert len(first) == 3
+
+
+def test_event_hours_do_not_depend_on_the_session_zone(spark, scratch_dir):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    # Made-up clickstream.
+    rows = [_event(1, "browse", _t(1, 10, 15), _t(1, 10, 16)), _event(2, "browse", _t(1, 10, 59), _t(1, 11, 0))]
+    results = []
+    for i, tz in enumerate(["UTC", "Asia/Kolkata"]):
+        spark.conf.set("spark.sql.session.timeZone", tz)
+        try:
+            landing, target, ckpt = (f"{scratch_dir}/{i}/{p}" for p in ("in", "out", "ckpt"))
+            _land(spark, rows, WEB_EVENTS, landing)
+            jobs.run_to_completion(jobs.live_event_counts_stream(spark, landing, target, ckpt))
+            results.append(sorted(tuple(r) for r in jobs.event_counts_table(spark, target).collect()))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+    assert results[0] == results[1] == [(dt.datetime(2024, 3, 1, 10), "browse", 2)]
