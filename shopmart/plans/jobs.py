@@ -50,18 +50,22 @@ def _fact_models(spark: SparkSession, data_dir: str) -> Models:
 # Staging -------------------------------------------------------------------
 
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw customers with the full name joined and the email lower-cased."""
     return _models(spark, data_dir).stg_customers
 
 
 def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw products with profit margin and margin percent."""
     return _models(spark, data_dir).stg_products
 
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw order headers with the status renamed and a completed-order flag."""
     return _models(spark, data_dir).stg_orders
 
 
 def stg_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw order lines with exact gross, net and discount amounts."""
     return _models(spark, data_dir).stg_order_items
 
 
@@ -74,22 +78,27 @@ STG_ORDER_ITEMS_SQL = staging.STG_ORDER_ITEMS_SQL
 # Intermediates and marts ---------------------------------------------------
 
 def int_orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order with its line totals and value tier."""
     return _models(spark, data_dir).int_orders_enriched
 
 
 def int_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer with order counts, lifetime value, average order value and recency."""
     return _models(spark, data_dir).int_customer_orders
 
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer dimension: order statistics, value segment, activity status."""
     return _models(spark, data_dir).dim_customers
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product dimension: margins, sales over every order status, performance label."""
     return _models(spark, data_dir).dim_products
 
 
 def fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order fact with each customer's current segment and country."""
     return _fact_models(spark, data_dir).fct_orders
 
 
@@ -124,38 +133,46 @@ ORDER_DATE_CALENDAR_SQL = calendar.calendar_attributes_sql(
 # Reports -------------------------------------------------------------------
 
 def rpt_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and lifetime value per segment, activity status and country."""
     return reports.rpt_customer_segments(_models(spark, data_dir).dim_customers)
 
 
 def rpt_category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products, units, revenue and profit per category."""
     return reports.rpt_category_performance(_models(spark, data_dir).dim_products)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each signup-month cohort buying in each later month."""
     m = _models(spark, data_dir)
     return reports.cohort_retention(m.stg_customers, m.stg_orders)
 
 
 def monthly_revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed orders, buyers and net revenue per order month and country."""
     return reports.monthly_revenue_by_country(_fact_models(spark, data_dir).fct_orders)
 
 
 def daily_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and completed revenue on every day of the calendar range, zero-filled."""
     m = _fact_models(spark, data_dir)
     return reports.daily_sales_calendar(spark, m.fct_orders, CALENDAR_START, CALENDAR_END)
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose payments disagree with their completed net total."""
     m = _models(spark, data_dir)
     payments = read_source(spark, data_dir, "order_payments")
     return reports.payment_reconciliation(payments, m.int_orders_enriched)
 
 
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions reaching browse, add to cart, purchase and complete in order."""
     return funnel.conversion_funnel(read_source(spark, data_dir, "web_events"))
 
 
 def event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per site session with its span, events and deepest funnel step."""
     return funnel.event_sessions(read_source(spark, data_dir, "web_events"))
 
 
@@ -184,26 +201,32 @@ NET_TOTAL_BOUNDS = (0, 10_000)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order line ids that occur more than once."""
     return quality.check_unique(read_source(spark, data_dir, "raw_order_items"), "order_item_id")
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers without an email."""
     return quality.check_not_null(read_source(spark, data_dir, "raw_customers"), "email")
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order statuses outside the allowed list, with their counts."""
     return quality.check_accepted_values(read_source(spark, data_dir, "raw_orders"), "status", ORDER_STATUSES)
 
 
 def check_positive_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Negative line quantities."""
     return quality.check_positive_value(read_source(spark, data_dir, "raw_order_items"), "quantity")
 
 
 def check_no_negative_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order fact rows with a negative net total."""
     return quality.check_no_negative_order_totals(_fact_models(spark, data_dir).fct_orders)
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order customer ids that match no customer."""
     return quality.check_relationships(
         read_source(spark, data_dir, "raw_orders"),
         "customer_id",
@@ -213,16 +236,19 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_row_count_between(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order count when it falls outside one to a million."""
     return quality.check_row_count_between(read_source(spark, data_dir, "raw_orders"), *ORDER_COUNT_BOUNDS)
 
 
 def check_values_between(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order fact net totals outside 0 to 10,000."""
     return quality.check_values_between(
         _fact_models(spark, data_dir).fct_orders, "net_total", *NET_TOTAL_BOUNDS, keep=["order_id"]
     )
 
 
 def check_column_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored type of the order date when it is not a date."""
     return quality.check_column_type(read_source(spark, data_dir, "raw_orders", schema=None), "order_date", "date")
 
 
@@ -266,25 +292,30 @@ DEV_DAYS = 3
 
 
 def recent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders of the last few days on the development target."""
     return transforms.recent_rows(
         read_source(spark, data_dir, "raw_orders"), "order_date", DEFAULT_AS_OF, DEV_DAYS, DEV_TARGET
     )
 
 
 def column_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product categories by frequency."""
     return transforms.column_values(read_source(spark, data_dir, "raw_products"), "category")
 
 
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with a hashed key of order id and customer id."""
     orders_df = read_source(spark, data_dir, "raw_orders").select("order_id", "customer_id")
     return transforms.with_surrogate_key(orders_df, ["order_id", "customer_id"], "order_key")
 
 
 def payments_in_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments in dollars at two and at zero decimal places."""
     return transforms.payments_in_dollars(read_source(spark, data_dir, "order_payments"))
 
 
 def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day from the first to the last order date."""
     bounds = read_source(spark, data_dir, "raw_orders").agg(
         F.min("order_date").alias("start"), F.max("order_date").alias("end")
     )
@@ -323,14 +354,17 @@ from b
 # Approximate aggregates ----------------------------------------------------
 
 def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and approximate distinct orders per product."""
     return approx.approx_product_reach(read_source(spark, data_dir, "raw_order_items"))
 
 
 def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and approximate distinct buyers per month."""
     return approx.approx_monthly_buyers(read_source(spark, data_dir, "raw_orders"))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of completed order totals per shipping method."""
     return approx.approx_order_value_quantiles(_models(spark, data_dir).int_orders_enriched)
 
 
@@ -342,10 +376,12 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eighteen declared data tests with failure counts and status."""
     return marts.run_data_tests(_models(spark, data_dir))
 
 
 def order_lines_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write valid and quarantined order lines; count lines per reason."""
     out = new_work_dir(spark, "order_lines")
     return marts.validate_order_lines(
         read_source(spark, data_dir, "raw_order_items"),
@@ -431,6 +467,7 @@ def customers_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_history_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's recorded version at a past moment."""
     hist = loads.history_from_extracts(read_source(spark, data_dir, "customer_extracts"))
     return history.history_as_of(hist, HISTORY_AT).select(
         "customer_id", "full_name", "email", "country", "valid_from", "valid_to"
@@ -438,6 +475,7 @@ def customer_history_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_country_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order with the customer's country as recorded on the order date."""
     hist = loads.history_from_extracts(read_source(spark, data_dir, "customer_extracts"))
     orders_df = read_source(spark, data_dir, "raw_orders").select("order_id", "customer_id", "order_date")
     return history.attribute_at_event(
@@ -452,6 +490,7 @@ def incremental_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_skipped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows the incremental load offered but did not apply, with the reason."""
     return loads.skipped_feed_rows(read_source(spark, data_dir, "order_feed"))
 
 
@@ -540,6 +579,7 @@ FORECAST_WEEKS = 12
 
 
 def customer_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn probability per eligible customer from a model trained off the holdout."""
     m = _models(spark, data_dir)
     return learning.customer_churn_model(
         m.stg_customers, m.int_orders_enriched, CHURN_CUTOFF, CHURN_HORIZON_DAYS
@@ -547,10 +587,12 @@ def customer_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers clustered by recency, frequency and spend, ranked by value."""
     return learning.customer_value_clusters(_models(spark, data_dir).int_orders_enriched, DEFAULT_AS_OF)
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly units forecast per category for the weeks after the data ends."""
     m = _models(spark, data_dir)
     weekly = reliable_checkpoint(
         learning.weekly_category_units(m.stg_order_items, m.stg_orders, m.stg_products)
@@ -660,10 +702,12 @@ union all select 'rpt_customer_segments', count(*) from (
 
 
 def shipping_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and share of the month per shipping method."""
     return reports.shipping_mix_by_month(_models(spark, data_dir).stg_orders)
 
 
 def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps between consecutive completed orders, bucketed per customer segment."""
     m = _models(spark, data_dir)
     return reports.repeat_purchase_interval(m.stg_orders, m.dim_customers)
 
