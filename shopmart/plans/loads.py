@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from shopmart.functions.calendar import ntz_literal
 from shopmart.operators import history, incremental
 from shopmart.operators.staging import stg_customers
+from shopmart.session import reliable_checkpoint
 from shopmart.sources import versions
 
 # The customer history tracks these columns, keyed by customer.
@@ -142,12 +143,16 @@ def load_orders_incrementally(
 
     Pending days are planned together (see :mod:`shopmart.operators.incremental`)
     and committed as new versions of the target, ``days_per_commit`` days at a
-    time (all at once by default).  A state row per version records the last
-    loaded day and the target's largest order date, so a later call resumes
-    after that day without reapplying it.
+    time (all at once by default).  Every run's applied rows are also written,
+    in the same job for all runs of a commit, as their own ``run_day``
+    partition under ``runs/``, so the target as it stood after any run can be
+    rebuilt (:func:`target_after_run`).  A state row per version records the
+    last loaded day and the target's largest order date, so a later call
+    resumes after that day without reapplying it.
     """
     state_root = f"{target_root.rstrip('/')}/_state"
     data_root = f"{target_root.rstrip('/')}/data"
+    runs_root = f"{target_root.rstrip('/')}/runs"
     version = versions.latest_version(spark, state_root)
     last_day = prior_max = None
     has_rows = False
@@ -165,7 +170,15 @@ def load_orders_incrementally(
     for start in range(0, len(pending_days), step):
         chunk = pending_days[start : start + step]
         rows = offered.where(F.col("run_day").between(F.lit(chunk[0]), F.lit(chunk[-1])))
-        planned = incremental.plan_runs(rows, prior_max, has_rows)
+        planned = reliable_checkpoint(incremental.plan_runs(rows, prior_max, has_rows))
+        (
+            planned.where(F.col("applied"))
+            .select(*incremental.TARGET_COLUMNS, "run_day")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("run_day")
+            .parquet(runs_root)
+        )
         target = incremental.incremental_target(planned, stored)
         version = 1 if version is None else version + 1
         versions.write_version(target, data_root, version)
@@ -179,6 +192,18 @@ def load_orders_incrementally(
     return stored.select(*incremental.TARGET_COLUMNS)
 
 
+def target_after_run(spark: SparkSession, target_root: str, run_day) -> DataFrame:
+    """The incremental target as it stood after the run of ``run_day``.
+
+    Rebuilt from the per-run partitions: the latest applied row per order
+    among runs up to that day.
+    """
+    runs = spark.read.parquet(f"{target_root.rstrip('/')}/runs").where(F.col("run_day") <= F.lit(run_day))
+    return incremental.latest_per_key(
+        runs.select(*incremental.TARGET_COLUMNS), ["order_id"], "loaded_at"
+    )
+
+
 def skipped_feed_rows(order_feed: DataFrame) -> DataFrame:
     """Offered rows that a load of the whole feed from an empty target skips."""
     planned = incremental.plan_runs(incremental.offered_rows(incremental.stage_feed(order_feed)))
