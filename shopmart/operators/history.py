@@ -28,9 +28,6 @@ from pyspark.sql.window import Window
 from shopmart.functions.calendar import ntz_literal
 from shopmart.operators.joins import skew_split_join
 
-VALIDITY_COLUMNS = ["scd_id", "updated_at", "valid_from", "valid_to"]
-
-
 def _version_id(key: str, ts: Column) -> Column:
     return F.md5(F.concat_ws("|", F.col(key).cast("string"), ts.cast("string")))
 

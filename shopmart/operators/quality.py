@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopmart.functions.labels import CUSTOMER_SEGMENTS
 from shopmart.operators.joins import skew_split_join
 
 
@@ -111,7 +112,7 @@ class DataTest:
 
 
 # The shop's declared tests.
-ACCEPTED_SEGMENTS = ("VIP", "Regular", "New", "Prospect")
+ACCEPTED_SEGMENTS = CUSTOMER_SEGMENTS
 DECLARED_ACTIVITY_STATUSES = ("Active", "At Risk", "Dormant", "Churned", "Never Purchased")
 
 DECLARED_TESTS: tuple[DataTest, ...] = (

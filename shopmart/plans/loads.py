@@ -208,10 +208,3 @@ def skipped_feed_rows(order_feed: DataFrame) -> DataFrame:
     """Offered rows that a load of the whole feed from an empty target skips."""
     planned = incremental.plan_runs(incremental.offered_rows(incremental.stage_feed(order_feed)))
     return incremental.skipped_rows(planned)
-
-
-def incremental_target_of(order_feed: DataFrame) -> DataFrame:
-    """Target that a load of the whole feed from an empty target ends with (not stored)."""
-    planned = incremental.plan_runs(incremental.offered_rows(incremental.stage_feed(order_feed)))
-    return incremental.incremental_target(planned)
-

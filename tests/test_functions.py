@@ -132,3 +132,19 @@ def test_surrogate_key_text_and_nulls(spark):
     assert got == expected
     swapped = [r[0] for r in df.select(surrogate_key("b", "a")).collect()]
     assert swapped[0] != got[0]
+
+
+def test_marts_use_only_known_labels(spark, data_root):
+    from shopmart.operators.quality import LINE_REASONS
+    from shopmart.plans import jobs
+
+    data_dir = f"{data_root}/odd"
+    dim_c = jobs.dim_customers(spark, data_dir)
+    assert {r[0] for r in dim_c.select("customer_segment").distinct().collect()} <= set(labels.CUSTOMER_SEGMENTS)
+    assert {r[0] for r in dim_c.select("activity_status").distinct().collect()} <= set(labels.ACTIVITY_STATUSES)
+    tiers = jobs.int_orders_enriched(spark, data_dir).select("order_value_tier").distinct().collect()
+    assert {r[0] for r in tiers} <= set(labels.ORDER_VALUE_TIERS)
+    perf = jobs.dim_products(spark, data_dir).select("performance").distinct().collect()
+    assert {r[0] for r in perf} <= set(labels.PRODUCT_PERFORMANCE)
+    reasons = {r.reason for r in jobs.order_lines_validate(spark, data_dir).collect()}
+    assert reasons <= set(LINE_REASONS) | {"valid"}
