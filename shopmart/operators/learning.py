@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from shopmart.session import reliable_checkpoint
+
 SEED = 42
 
 # Customer features --------------------------------------------------------------
@@ -122,7 +124,8 @@ def customer_churn_model(
     c = F.col
     feats = customer_features(stg_customers, enriched, cutoff)
     bought = churn_labels(enriched, cutoff, horizon_days)
-    data = (
+    # Stored once: the model reads the features to train and again to score.
+    data = reliable_checkpoint(
         feats.join(bought, "customer_id", "left")
         .withColumn("label", F.when(c("__bought"), F.lit(0)).otherwise(F.lit(1)).cast("int"))
         .withColumn("in_holdout", (c("customer_id") % holdout_modulus) == 0)
@@ -192,7 +195,8 @@ def customer_value_clusters(enriched: DataFrame, as_of: dt.date, k: int = 4) ->
     highest mean spend.  Customers without dated orders are not clustered.
     """
     c = F.col
-    base = rfm(enriched, as_of)
+    # Stored once: the clustering reads the features to fit and again to assign.
+    base = reliable_checkpoint(rfm(enriched, as_of))
     logged = base.select(
         "*",
         F.log1p(F.greatest(c("recency_days"), F.lit(0.0))).alias("l_recency"),
