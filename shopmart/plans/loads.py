@@ -165,6 +165,8 @@ def load_orders_incrementally(
     offered = incremental.offered_rows(incremental.stage_feed(order_feed))
     if last_day is not None:
         offered = offered.where(F.col("run_day") > F.lit(last_day))
+    # Stored once: listing the pending days and planning each chunk both read it.
+    offered = reliable_checkpoint(offered)
     pending_days = [r[0] for r in offered.select("run_day").distinct().orderBy("run_day").collect()]
     step = days_per_commit or max(len(pending_days), 1)
     for start in range(0, len(pending_days), step):
