@@ -1,16 +1,18 @@
 """Streaming jobs: feeds arriving as files, applied batch by batch to tables.
 
 Each job reads a landing folder of Parquet files with the table's declared
-schema, processes micro-batches with ``foreachBatch`` and writes the next
-state of its target as version ``batch_id + 1`` (see
-:mod:`shopmart.sources.versions`).  A batch reads the latest complete version
-at or below its own id, so replaying a batch after a failure rewrites the
-same version from the same state: the checkpoint plus the batch-keyed
-versions give exactly-once results across stops, restarts and lost
-executors.
-
-On plain Parquet every batch rewrites the target; with a table format that
-supports MERGE the same batch functions would merge in place.
+schema and processes micro-batches with ``foreachBatch``.  Everything a
+batch writes is keyed by its batch id (see :mod:`shopmart.sources.versions`),
+so replaying a batch after a failure rewrites the same files: the stream
+checkpoint plus batch-keyed writes give exactly-once results across stops,
+restarts and lost executors.
+
+Keyed targets (latest order versions, hourly counts) are merged on read: a
+batch appends only its own changes as a delta, every ``compact_every``
+batches the deltas are folded into a new base, and readers take the latest
+row per key over the base and the newer deltas.  A batch therefore costs
+O(batch) plus an amortized share of one compaction, not a rewrite of the
+table.  The customer history stream rewrites only its open versions.
 """
 
 from __future__ import annotations
@@ -36,6 +38,64 @@ def _state_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame |
     return versions.read_version(spark, root, earlier[-1]) if earlier else None
 
 
+def _keyed_roots(root: str) -> tuple[str, str]:
+    root = root.rstrip("/")
+    return f"{root}/base", f"{root}/deltas"
+
+
+def read_keyed_latest(
+    spark: SparkSession,
+    root: str,
+    keys: list[str],
+    order_col: str,
+    upto: int | None = None,
+    base_below: int | None = None,
+) -> DataFrame | None:
+    """Latest row per key over the newest base and the deltas after it.
+
+    ``upto`` limits the deltas (and bases) to versions at or below it;
+    ``base_below`` takes only bases written before that version.
+    """
+    base_root, delta_root = _keyed_roots(root)
+    base_limit = upto
+    if base_below is not None:
+        base_limit = base_below - 1 if base_limit is None else min(base_limit, base_below - 1)
+    bases = [v for v in versions.list_versions(spark, base_root) if base_limit is None or v <= base_limit]
+    base_v = bases[-1] if bases else None
+    deltas = [
+        v for v in versions.list_versions(spark, delta_root)
+        if (base_v is None or v > base_v) and (upto is None or v <= upto)
+    ]
+    parts = []
+    if base_v is not None:
+        parts.append(versions.read_version(spark, base_root, base_v))
+    if deltas:
+        schema = parts[0].schema if parts else versions.read_version(spark, delta_root, deltas[0]).schema
+        parts.append(spark.read.schema(schema).parquet(*[versions.version_path(delta_root, v) for v in deltas]))
+    if not parts:
+        return None
+    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return latest_per_key(merged, keys, order_col)
+
+
+def apply_keyed_batch(
+    spark: SparkSession,
+    changes: DataFrame,
+    batch_id: int,
+    root: str,
+    keys: list[str],
+    order_col: str,
+    compact_every: int,
+) -> None:
+    """Append one batch's changes as a delta; fold the deltas into a base every few batches."""
+    base_root, delta_root = _keyed_roots(root)
+    version = batch_id + 1
+    versions.write_version(changes, delta_root, version)
+    if version % compact_every == 0:
+        merged = read_keyed_latest(spark, root, keys, order_col, upto=version, base_below=version)
+        versions.write_version(merged, base_root, version)
+
+
 def _run(
     stream: DataFrame,
     process: Callable[[DataFrame, int], None],
@@ -61,6 +121,7 @@ def order_feed_latest_stream(
     checkpoint_dir: str,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    compact_every: int = 10,
 ) -> StreamingQuery:
     """Keep the feed row with the greatest ``loaded_at`` per order.
 
@@ -76,21 +137,26 @@ def order_feed_latest_stream(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        apply_feed_batch(spark, batch, batch_id, target_root)
+        apply_feed_batch(spark, batch, batch_id, target_root, compact_every)
 
     return _run(stream, process, checkpoint_dir, available_now=available_now)
 
 
-def apply_feed_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target_root: str) -> None:
-    """Merge one micro-batch of feed rows into the latest-version table.
+def apply_feed_batch(
+    spark: SparkSession, batch: DataFrame, batch_id: int, target_root: str, compact_every: int = 10
+) -> None:
+    """Record one micro-batch of feed rows: each order's newest row of the batch.
 
-    Reads the state written before ``batch_id`` and writes version
-    ``batch_id + 1``, so applying the same batch again writes the same state.
+    Applying the same batch id again rewrites the same delta.
     """
     changes = latest_per_key(batch.select(*FEED_COLUMNS), ["order_id"], "loaded_at")
-    previous = _state_before(spark, target_root, batch_id)
-    merged = changes if previous is None else previous.unionByName(changes)
-    versions.write_version(latest_per_key(merged, ["order_id"], "loaded_at"), target_root, batch_id + 1)
+    apply_keyed_batch(spark, changes, batch_id, target_root, ["order_id"], "loaded_at", compact_every)
+
+
+def feed_latest_table(spark: SparkSession, target_root: str, upto: int | None = None) -> DataFrame | None:
+    """The latest delivered version of each order (after batch ``upto - 1`` if given)."""
+    table = read_keyed_latest(spark, target_root, ["order_id"], "loaded_at", upto=upto)
+    return None if table is None else table.select(*FEED_COLUMNS)
 
 
 # Hourly event counts ---------------------------------------------------------
@@ -103,6 +169,7 @@ def live_event_counts_stream(
     lateness: str = "4 days",
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    compact_every: int = 10,
 ) -> StreamingQuery:
     """Distinct events per event-time hour and event type, updated as events arrive.
 
@@ -135,27 +202,27 @@ def live_event_counts_stream(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        apply_count_updates(spark, batch, batch_id, target_root)
+        apply_count_updates(spark, batch, batch_id, target_root, compact_every)
 
     return _run(counts, process, checkpoint_dir, output_mode="update", available_now=available_now)
 
 
-def apply_count_updates(spark: SparkSession, batch: DataFrame, batch_id: int, target_root: str) -> None:
-    """Replace the stored counts of the (hour, type) pairs a batch updated.
+def apply_count_updates(
+    spark: SparkSession, batch: DataFrame, batch_id: int, target_root: str, compact_every: int = 10
+) -> None:
+    """Record the counts of the (hour, type) pairs a batch updated.
 
     An update-mode batch carries the full current count of every pair it
-    touched, so the newest batch's value wins; replaying a batch id writes
-    the same version again.
+    touched, so the newest batch's value wins on read; replaying a batch id
+    rewrites the same delta.
     """
-    changes = batch.withColumn("__batch", F.lit(batch_id).cast("bigint"))
-    previous = _state_before(spark, target_root, batch_id)
-    merged = changes if previous is None else previous.unionByName(changes)
-    latest = latest_per_key(merged, ["window_start", "event_type"], "__batch")
-    versions.write_version(latest, target_root, batch_id + 1)
+    changes = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    apply_keyed_batch(spark, changes, batch_id, target_root, ["window_start", "event_type"], "batch_id", compact_every)
 
 
 def event_counts_table(spark: SparkSession, target_root: str) -> DataFrame | None:
-    table = versions.read_version(spark, target_root)
+    """Distinct events per event-time hour and event type, as counted so far."""
+    table = read_keyed_latest(spark, target_root, ["window_start", "event_type"], "batch_id")
     if table is None:
         return None
     return table.select("window_start", "event_type", F.col("events").cast("bigint").alias("events"))

@@ -32,7 +32,7 @@ def test_order_feed_keeps_latest_version_across_restarts(spark, scratch_dir):
     _land(spark, [(1, 7, d, "Completed", "express", _t(2)), (3, None, None, "pending", None, _t(4))],
           ORDER_FEED, landing)
     jobs.run_to_completion(jobs.order_feed_latest_stream(spark, landing, target, ckpt))
-    rows = sorted(tuple(r) for r in versions.read_version(spark, target).select(*jobs.FEED_COLUMNS).collect())
+    rows = sorted(tuple(r) for r in jobs.feed_latest_table(spark, target).collect())
     assert rows == [
         (1, 7, d, "completed", "standard", _t(3)),
         (2, 8, d, None, None, _t(1)),
@@ -40,7 +40,7 @@ def test_order_feed_keeps_latest_version_across_restarts(spark, scratch_dir):
     ]
     # A restart with no new files changes nothing.
     jobs.run_to_completion(jobs.order_feed_latest_stream(spark, landing, target, ckpt))
-    again = sorted(tuple(r) for r in versions.read_version(spark, target).select(*jobs.FEED_COLUMNS).collect())
+    again = sorted(tuple(r) for r in jobs.feed_latest_table(spark, target).collect())
     assert again == rows
 
 
@@ -105,14 +105,15 @@ def test_replayed_batches_change_nothing(spark, scratch_dir):
     b1 = spark.createDataFrame([(1, 7, d, "completed", "standard", _t(2)), (2, 8, d, None, None, _t(2))], ORDER_FEED)
     jobs.apply_feed_batch(spark, b0, 0, root)
     jobs.apply_feed_batch(spark, b1, 1, root)
-    once = sorted(tuple(r) for r in versions.read_version(spark, root).collect())
+    once = sorted(tuple(r) for r in jobs.feed_latest_table(spark, root).collect())
     # A restart replays the last batch, then the first one again.
     jobs.apply_feed_batch(spark, b1, 1, root)
-    assert sorted(tuple(r) for r in versions.read_version(spark, root).collect()) == once
+    assert sorted(tuple(r) for r in jobs.feed_latest_table(spark, root).collect()) == once
     jobs.apply_feed_batch(spark, b0, 0, root)
-    assert sorted(tuple(r) for r in versions.read_version(spark, root, 1).collect()) == [
+    assert sorted(tuple(r) for r in jobs.feed_latest_table(spark, root, upto=1).collect()) == [
         (1, 7, d, "pending", "standard", _t(1))
     ]
+    assert sorted(tuple(r) for r in jobs.feed_latest_table(spark, root).collect()) == once
 
     hist = f"{scratch_dir}/hist"
     # Made-up extract rows.
@@ -141,3 +142,29 @@ def test_event_hours_do_not_depend_on_the_session_zone(spark, scratch_dir):
         finally:
             spark.conf.set("spark.sql.session.timeZone", zone)
     assert results[0] == results[1] == [(dt.datetime(2024, 3, 1, 10), "browse", 2)]
+
+
+def test_compaction_keeps_the_latest_versions(spark, scratch_dir):
+    d = dt.date(2024, 3, 1)
+    root = f"{scratch_dir}/feed"
+    # Made-up feed rows over five micro-batches; a stale version of order 1
+    # arrives after a compaction.
+    batches = [
+        [(1, 7, d, "pending", "standard", _t(1))],
+        [(2, 8, d, "pending", "express", _t(2))],
+        [(1, 7, d, "completed", "standard", _t(3))],
+        [(1, 7, d, "shipped", "standard", _t(2)), (3, 9, None, None, None, _t(4))],
+        [(2, 8, d, "cancelled", "express", _t(5))],
+    ]
+    for i, rows in enumerate(batches):
+        jobs.apply_feed_batch(spark, spark.createDataFrame(rows, ORDER_FEED), i, root, compact_every=2)
+    expected = [
+        (1, 7, d, "completed", "standard", _t(3)),
+        (2, 8, d, "cancelled", "express", _t(5)),
+        (3, 9, None, None, None, _t(4)),
+    ]
+    assert sorted(tuple(r) for r in jobs.feed_latest_table(spark, root).collect()) == expected
+    # Replaying a batch that compacted rewrites the same base.
+    jobs.apply_feed_batch(spark, spark.createDataFrame(batches[3], ORDER_FEED), 3, root, compact_every=2)
+    assert sorted(tuple(r) for r in jobs.feed_latest_table(spark, root).collect()) == expected
+    assert versions.list_versions(spark, f"{root}/base") == [2, 4]
