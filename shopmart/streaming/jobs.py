@@ -96,6 +96,18 @@ def apply_keyed_batch(
         versions.write_version(merged, base_root, version)
 
 
+def _file_stream(spark: SparkSession, schema, landing_dir: str, max_files: int | None) -> DataFrame:
+    """Parquet files arriving in ``landing_dir``, read with the declared schema.
+
+    ``max_files`` caps the files per micro-batch; by default a batch takes
+    everything that has arrived.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(landing_dir)
+
+
 def _run(
     stream: DataFrame,
     process: Callable[[DataFrame, int], None],
@@ -119,7 +131,7 @@ def order_feed_latest_stream(
     landing_dir: str,
     target_root: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
     compact_every: int = 10,
 ) -> StreamingQuery:
@@ -130,11 +142,7 @@ def order_feed_latest_stream(
     version of its order never overwrites it, and a repeated delivery
     changes nothing.
     """
-    stream = (
-        spark.readStream.schema(ORDER_FEED)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_dir)
-    )
+    stream = _file_stream(spark, ORDER_FEED, landing_dir, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         apply_feed_batch(spark, batch, batch_id, target_root, compact_every)
@@ -167,7 +175,7 @@ def live_event_counts_stream(
     target_root: str,
     checkpoint_dir: str,
     lateness: str = "4 days",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
     compact_every: int = 10,
 ) -> StreamingQuery:
@@ -179,11 +187,7 @@ def live_event_counts_stream(
     aggregate runs in update mode, and each batch's updated counts replace
     the stored counts of their (hour, type).
     """
-    stream = (
-        spark.readStream.schema(WEB_EVENTS)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_dir)
-    )
+    stream = _file_stream(spark, WEB_EVENTS, landing_dir, max_files_per_trigger)
     # Watermarks run on zoned timestamps.  ``unix_timestamp`` reads the
     # zone-free event time as UTC whatever the session zone, so the derived
     # instant's UTC hours are the event's own hours; the reported window
@@ -235,7 +239,7 @@ def customer_extracts_stream(
     landing_dir: str,
     target_root: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Apply arriving extract rows to the type-2 customer history.
@@ -244,11 +248,7 @@ def customer_extracts_stream(
     with that run time.  A customer appears at most once per extract, so an
     extract split over several batches gives the same history as one run.
     """
-    stream = (
-        spark.readStream.schema(CUSTOMER_EXTRACTS)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_dir)
-    )
+    stream = _file_stream(spark, CUSTOMER_EXTRACTS, landing_dir, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         apply_extract_batch(spark, batch, batch_id, target_root)

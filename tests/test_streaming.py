@@ -27,11 +27,11 @@ def test_order_feed_keeps_latest_version_across_restarts(spark, scratch_dir):
     _land(spark, [(1, 7, d, "pending", "standard", _t(1)), (2, 8, d, None, None, _t(1))], ORDER_FEED, landing)
     _land(spark, [(1, 7, d, "completed", "standard", _t(3)), (1, 7, d, "completed", "standard", _t(3))],
           ORDER_FEED, landing)
-    jobs.run_to_completion(jobs.order_feed_latest_stream(spark, landing, target, ckpt))
+    jobs.run_to_completion(jobs.order_feed_latest_stream(spark, landing, target, ckpt, max_files_per_trigger=1))
     # A stale version of order 1 arrives after its later version, and a new order.
     _land(spark, [(1, 7, d, "Completed", "express", _t(2)), (3, None, None, "pending", None, _t(4))],
           ORDER_FEED, landing)
-    jobs.run_to_completion(jobs.order_feed_latest_stream(spark, landing, target, ckpt))
+    jobs.run_to_completion(jobs.order_feed_latest_stream(spark, landing, target, ckpt, max_files_per_trigger=1))
     rows = sorted(tuple(r) for r in jobs.feed_latest_table(spark, target).collect())
     assert rows == [
         (1, 7, d, "completed", "standard", _t(3)),
@@ -39,7 +39,7 @@ def test_order_feed_keeps_latest_version_across_restarts(spark, scratch_dir):
         (3, None, None, "pending", None, _t(4)),
     ]
     # A restart with no new files changes nothing.
-    jobs.run_to_completion(jobs.order_feed_latest_stream(spark, landing, target, ckpt))
+    jobs.run_to_completion(jobs.order_feed_latest_stream(spark, landing, target, ckpt, max_files_per_trigger=1))
     again = sorted(tuple(r) for r in jobs.feed_latest_table(spark, target).collect())
     assert again == rows
 
@@ -61,9 +61,9 @@ def test_event_counts_drop_repeats_and_admit_late_events(spark, scratch_dir):
         _event(1, "browse", _t(1, 10, 5), _t(3, 9, 2)),     # repeated delivery, a later batch
         _event(5, "browse", _t(1, 10, 20), _t(3, 20, 0)),   # late by more than two days
     ], WEB_EVENTS, landing)
-    jobs.run_to_completion(jobs.live_event_counts_stream(spark, landing, target, ckpt))
+    jobs.run_to_completion(jobs.live_event_counts_stream(spark, landing, target, ckpt, max_files_per_trigger=1))
     _land(spark, [_event(6, "browse", _t(1, 11, 0), _t(4, 9, 0))], WEB_EVENTS, landing)
-    jobs.run_to_completion(jobs.live_event_counts_stream(spark, landing, target, ckpt))
+    jobs.run_to_completion(jobs.live_event_counts_stream(spark, landing, target, ckpt, max_files_per_trigger=1))
     rows = sorted(tuple(r) for r in jobs.event_counts_table(spark, target).collect())
     assert rows == [
         (dt.datetime(2024, 3, 1, 10), "Browse", 1),
@@ -85,8 +85,8 @@ def test_extract_stream_equals_batch_history(spark, scratch_dir, data_root):
         part.where(F.col("customer_id") < 60).coalesce(1).write.mode("append").parquet(landing)
         part.where(F.col("customer_id") >= 60).coalesce(1).write.mode("append").parquet(landing)
         if i == 1:
-            jobs.run_to_completion(jobs.customer_extracts_stream(spark, landing, target, ckpt))
-    jobs.run_to_completion(jobs.customer_extracts_stream(spark, landing, target, ckpt))
+            jobs.run_to_completion(jobs.customer_extracts_stream(spark, landing, target, ckpt, max_files_per_trigger=1))
+    jobs.run_to_completion(jobs.customer_extracts_stream(spark, landing, target, ckpt, max_files_per_trigger=1))
     streamed = jobs.extract_history_table(spark, target)
     batch = loads.snapshot_extract_runs(spark, extracts, f"{scratch_dir}/batch")
     cols = [c for c in batch.columns]
@@ -137,7 +137,7 @@ def test_event_hours_do_not_depend_on_the_session_zone(spark, scratch_dir):
         try:
             landing, target, ckpt = (f"{scratch_dir}/{i}/{p}" for p in ("in", "out", "ckpt"))
             _land(spark, rows, WEB_EVENTS, landing)
-            jobs.run_to_completion(jobs.live_event_counts_stream(spark, landing, target, ckpt))
+            jobs.run_to_completion(jobs.live_event_counts_stream(spark, landing, target, ckpt, max_files_per_trigger=1))
             results.append(sorted(tuple(r) for r in jobs.event_counts_table(spark, target).collect()))
         finally:
             spark.conf.set("spark.sql.session.timeZone", zone)
