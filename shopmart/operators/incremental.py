@@ -112,3 +112,24 @@ def skipped_rows(planned: DataFrame) -> DataFrame:
         "target_max_date",
         F.when(F.col("order_date").isNull(), "null_date").otherwise("not_after_max").alias("reason"),
     )
+
+
+def incremental_merge(target: DataFrame | None, source: DataFrame, key: str, cursor: str) -> DataFrame:
+    """One incremental run: the next target after merging ``source`` into ``target``.
+
+    Without a target (or with an empty one) every source row is loaded.
+    Otherwise only source rows whose ``cursor`` is strictly after the
+    target's largest cursor are taken (a NULL cursor never is), and they
+    replace target rows with the same ``key``.  The largest cursor is one
+    value, read once.
+    """
+    if target is None:
+        return source
+    largest = target.agg(F.max(cursor).alias("m")).collect()[0].m
+    if largest is None:
+        if target.limit(1).count() == 0:
+            return source
+        return target
+    new = source.where(F.col(cursor) > F.lit(largest))
+    kept = target.join(new.select(key).distinct(), key, "left_anti")
+    return kept.unionByName(new)
