@@ -11,7 +11,7 @@ task.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ FUNNEL_STEPS = ("browse", "add_to_cart", "purchase", "complete")
 
 def funnel_reach(
     events: DataFrame,
-    entity: str = "session_id",
+    entity: str | Sequence[str] = "session_id",
     ts: str = "event_ts",
     type_col: str = "event_type",
     steps: tuple[str, ...] = FUNNEL_STEPS,
@@ -38,10 +38,14 @@ def funnel_reach(
     that reached it, much smaller than the events) is passed through
     ``materialize`` (a reliable checkpoint by default), so the next step
     reads it from storage instead of recomputing every earlier step.
+    ``entity`` may name several columns (say a user and a day); they are
+    joined and grouped as one composite key.
     """
     c = F.col
+    names = [entity] if isinstance(entity, str) else list(entity)
+    key = c(names[0]) if len(names) == 1 else F.struct(*[c(n) for n in names])
     relevant = events.where(c(type_col).isin(*steps)).select(
-        c(entity).alias("entity"), c(type_col).alias("step_type"), c(ts).alias("ts")
+        key.alias("entity"), c(type_col).alias("step_type"), c(ts).alias("ts")
     )
     first = materialize(
         relevant.where(c("step_type") == steps[0]).groupBy("entity").agg(F.min("ts").alias("reached_1"))
@@ -57,12 +61,15 @@ def funnel_reach(
         )
         reach = reach.join(reached, "entity", "left")
         previous = reached.select("entity", c(f"reached_{k}").alias("prev_ts"))
-    return reach.withColumnRenamed("entity", entity)
+    reached_cols = [f"reached_{k}" for k in range(1, len(steps) + 1)]
+    if len(names) == 1:
+        return reach.select(c("entity").alias(names[0]), *reached_cols)
+    return reach.select(*[c(f"entity.{n}").alias(n) for n in names], *reached_cols)
 
 
 def conversion_funnel(
     events: DataFrame,
-    entity: str = "session_id",
+    entity: str | Sequence[str] = "session_id",
     ts: str = "event_ts",
     type_col: str = "event_type",
     steps: tuple[str, ...] = FUNNEL_STEPS,
