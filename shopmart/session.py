@@ -77,8 +77,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if master.startswith("local"):
         local_dir = tempfile.mkdtemp(prefix="shopmart-ckpt-")
         spark.sparkContext.setCheckpointDir(local_dir)
-        spark.conf.set("spark.checkpoint.dir", local_dir)
-        return local_dir
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
     )
@@ -100,7 +99,7 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     recomputing the plan, and a lost executor does not send them back to the
     raw tables.
     """
-    checkpoint_root(df.sparkSession)
+    root = checkpoint_root(df.sparkSession)
     if not df.sparkSession.sparkContext.getCheckpointDir():
-        df.sparkSession.sparkContext.setCheckpointDir(checkpoint_root(df.sparkSession))
+        df.sparkSession.sparkContext.setCheckpointDir(root)
     return df.checkpoint(eager=True)

@@ -34,7 +34,6 @@ def spark():
     )
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     yield session
     session.stop()
 
