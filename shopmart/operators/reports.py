@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -311,13 +311,13 @@ INTERVAL_BUCKETS = (
 )
 
 
-def _bucket_of(days):
+def _bucket_of(days: Column) -> Column:
+    """(order, label) of the gap bucket holding ``days``."""
     expr = None
     for order, label, low, high in INTERVAL_BUCKETS:
-        cond = days >= low if high is None else days.between(low, high)
-        expr = F.when(cond, F.struct(F.lit(order).alias("o"), F.lit(label).alias("l"))) if expr is None else expr.when(
-            cond, F.struct(F.lit(order).alias("o"), F.lit(label).alias("l"))
-        )
+        in_bucket = days >= low if high is None else days.between(low, high)
+        value = F.struct(F.lit(order).alias("o"), F.lit(label).alias("l"))
+        expr = F.when(in_bucket, value) if expr is None else expr.when(in_bucket, value)
     return expr
 
 
