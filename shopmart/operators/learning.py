@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from shopmart.operators.joins import skew_split_join
 from shopmart.session import reliable_checkpoint
 
 SEED = 42
@@ -230,7 +231,8 @@ def weekly_category_units(
 
     Lines are summed per (order, product) map-side before the joins, then per
     (category, week); every order status counts, as in the product
-    dimension.
+    dimension.  A best-selling product is split across tasks in the join to
+    products.
     """
     c = F.col
     lines = stg_order_items.where(c("product_id").isNotNull()).groupBy("order_id", "product_id").agg(
@@ -240,9 +242,9 @@ def weekly_category_units(
         "order_id", F.date_trunc("week", c("order_date")).cast("date").alias("week_start")
     )
     products = stg_products.select("product_id", "category")
+    dated = lines.join(orders, "order_id")
     return (
-        lines.join(orders, "order_id")
-        .join(products, "product_id")
+        skew_split_join(dated, products, "product_id", "inner")
         .groupBy("category", "week_start")
         .agg(F.sum("units").cast("double").alias("units"))
     )
