@@ -129,38 +129,81 @@ _STATE_SCHEMA = T.StructType(
         T.StructField("last_run_day", T.DateType()),
         T.StructField("target_max_date", T.DateType()),
         T.StructField("has_rows", T.BooleanType()),
+        T.StructField("base_version", T.IntegerType()),
+        T.StructField("base_last_day", T.DateType()),
     ]
 )
 
 
+def _incremental_roots(target_root: str) -> tuple[str, str, str]:
+    root = target_root.rstrip("/")
+    return f"{root}/data", f"{root}/_state", f"{root}/runs"
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def _latest_state(spark: SparkSession, state_root: str):
+    version = versions.latest_version(spark, state_root)
+    if version is None:
+        return None, None
+    return version, versions.read_version(spark, state_root, version).collect()[0]
+
+
+def read_incremental_target(spark: SparkSession, target_root: str) -> DataFrame | None:
+    """The incremental target: the last compacted base merged with the runs after it.
+
+    Run partitions beyond the last committed day (left by an interrupted
+    call) are ignored.
+    """
+    data_root, state_root, runs_root = _incremental_roots(target_root)
+    _, state = _latest_state(spark, state_root)
+    if state is None:
+        return None
+    parts = []
+    if state.base_version is not None:
+        parts.append(versions.read_version(spark, data_root, state.base_version).select(*incremental.TARGET_COLUMNS))
+    if _path_exists(spark, runs_root):
+        runs = spark.read.parquet(runs_root).where(F.col("run_day") <= F.lit(state.last_run_day))
+        if state.base_last_day is not None:
+            runs = runs.where(F.col("run_day") > F.lit(state.base_last_day))
+        parts.append(runs.select(*incremental.TARGET_COLUMNS))
+    if not parts:
+        return None
+    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return incremental.latest_per_key(merged, ["order_id"], "loaded_at")
+
+
 def load_orders_incrementally(
     spark: SparkSession,
     order_feed: DataFrame,
     target_root: str,
     days_per_commit: int | None = None,
+    compact_every: int = 10,
 ) -> DataFrame:
     """Apply every feed day not yet loaded into the target at ``target_root``.
 
     Pending days are planned together (see :mod:`shopmart.operators.incremental`)
-    and committed as new versions of the target, ``days_per_commit`` days at a
-    time (all at once by default).  Every run's applied rows are also written,
-    in the same job for all runs of a commit, as their own ``run_day``
-    partition under ``runs/``, so the target as it stood after any run can be
-    rebuilt (:func:`target_after_run`).  A state row per version records the
-    last loaded day and the target's largest order date, so a later call
-    resumes after that day without reapplying it.
+    and committed ``days_per_commit`` days at a time (all at once by default).
+    A commit writes every run's applied rows, in one job, as its own
+    ``run_day`` partition under ``runs/`` (so the target after any run can be
+    rebuilt, :func:`target_after_run`) and a state row with the last loaded
+    day and the target's largest order date, worked out from the planned
+    rows without reading the target.  Every ``compact_every`` commits the runs
+    are folded into a new base under ``data/``; readers merge the base with
+    the later runs (:func:`read_incremental_target`).  A later call resumes
+    after the last committed day without reapplying it.
     """
-    state_root = f"{target_root.rstrip('/')}/_state"
-    data_root = f"{target_root.rstrip('/')}/data"
-    runs_root = f"{target_root.rstrip('/')}/runs"
-    version = versions.latest_version(spark, state_root)
-    last_day = prior_max = None
+    data_root, state_root, runs_root = _incremental_roots(target_root)
+    version, state = _latest_state(spark, state_root)
+    last_day = prior_max = base_version = base_last_day = None
     has_rows = False
-    stored = None
-    if version is not None:
-        state = versions.read_version(spark, state_root, version).collect()[0]
+    if state is not None:
         last_day, prior_max, has_rows = state.last_run_day, state.target_max_date, state.has_rows
-        stored = versions.read_version(spark, data_root, version)
+        base_version, base_last_day = state.base_version, state.base_last_day
 
     offered = incremental.offered_rows(incremental.stage_feed(order_feed))
     if last_day is not None:
@@ -173,25 +216,36 @@ def load_orders_incrementally(
         chunk = pending_days[start : start + step]
         rows = offered.where(F.col("run_day").between(F.lit(chunk[0]), F.lit(chunk[-1])))
         planned = reliable_checkpoint(incremental.plan_runs(rows, prior_max, has_rows))
+        applied = planned.where(F.col("applied"))
         (
-            planned.where(F.col("applied"))
-            .select(*incremental.TARGET_COLUMNS, "run_day")
+            applied.select(*incremental.TARGET_COLUMNS, "run_day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_day")
             .parquet(runs_root)
         )
-        target = incremental.incremental_target(planned, stored)
+        summary = applied.agg(F.max("order_date").alias("m"), F.count(F.lit(1)).alias("n")).collect()[0]
+        dates = [d for d in (prior_max, summary.m) if d is not None]
+        prior_max = max(dates) if dates else None
+        has_rows = has_rows or summary.n > 0
         version = 1 if version is None else version + 1
-        versions.write_version(target, data_root, version)
-        stored = versions.read_version(spark, data_root, version)
-        summary = stored.agg(F.max("order_date").alias("m"), F.count(F.lit(1)).alias("n")).collect()[0]
-        prior_max, has_rows = summary.m, summary.n > 0
-        state = spark.createDataFrame([(chunk[-1], prior_max, has_rows)], _STATE_SCHEMA)
-        versions.write_version(state.coalesce(1), state_root, version)
-    if stored is None:
+        if version % compact_every == 0:
+            pending_state = spark.createDataFrame(
+                [(chunk[-1], prior_max, has_rows, base_version, base_last_day)], _STATE_SCHEMA
+            )
+            versions.write_version(pending_state.coalesce(1), state_root, version)
+            base = read_incremental_target(spark, target_root)
+            if base is not None:
+                versions.write_version(base, data_root, version)
+                base_version, base_last_day = version, chunk[-1]
+        new_state = spark.createDataFrame(
+            [(chunk[-1], prior_max, has_rows, base_version, base_last_day)], _STATE_SCHEMA
+        )
+        versions.write_version(new_state.coalesce(1), state_root, version)
+    target = read_incremental_target(spark, target_root)
+    if target is None:
         return incremental.stage_feed(order_feed).select(*incremental.TARGET_COLUMNS).limit(0)
-    return stored.select(*incremental.TARGET_COLUMNS)
+    return target.select(*incremental.TARGET_COLUMNS)
 
 
 def target_after_run(spark: SparkSession, target_root: str, run_day) -> DataFrame:
