@@ -124,6 +124,9 @@ def history_from_extracts(customer_extracts: DataFrame) -> DataFrame:
 
 # Incremental orders ----------------------------------------------------------
 
+# Rows per file written for the runs of one incremental commit.
+ROWS_PER_RUN_FILE = 1_000_000
+
 _STATE_SCHEMA = T.StructType(
     [
         T.StructField("last_run_day", T.DateType()),
@@ -140,12 +143,6 @@ def _incremental_roots(target_root: str) -> tuple[str, str, str]:
     return f"{root}/data", f"{root}/_state", f"{root}/runs"
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _latest_state(spark: SparkSession, state_root: str):
     version = versions.latest_version(spark, state_root)
     if version is None:
@@ -156,20 +153,22 @@ def _latest_state(spark: SparkSession, state_root: str):
 def read_incremental_target(spark: SparkSession, target_root: str) -> DataFrame | None:
     """The incremental target: the last compacted base merged with the runs after it.
 
-    Run partitions beyond the last committed day (left by an interrupted
+    Run folders of a commit whose state was never written (an interrupted
     call) are ignored.
     """
     data_root, state_root, runs_root = _incremental_roots(target_root)
-    _, state = _latest_state(spark, state_root)
+    state_version, state = _latest_state(spark, state_root)
     if state is None:
         return None
     parts = []
     if state.base_version is not None:
         parts.append(versions.read_version(spark, data_root, state.base_version).select(*incremental.TARGET_COLUMNS))
-    if _path_exists(spark, runs_root):
-        runs = spark.read.parquet(runs_root).where(F.col("run_day") <= F.lit(state.last_run_day))
-        if state.base_last_day is not None:
-            runs = runs.where(F.col("run_day") > F.lit(state.base_last_day))
+    committed = [
+        v for v in versions.list_versions(spark, runs_root)
+        if v <= state_version and (state.base_version is None or v > state.base_version)
+    ]
+    if committed:
+        runs = spark.read.parquet(*[versions.version_path(runs_root, v) for v in committed])
         parts.append(runs.select(*incremental.TARGET_COLUMNS))
     if not parts:
         return None
@@ -188,11 +187,11 @@ def load_orders_incrementally(
 
     Pending days are planned together (see :mod:`shopmart.operators.incremental`)
     and committed ``days_per_commit`` days at a time (all at once by default).
-    A commit writes every run's applied rows, in one job, as its own
-    ``run_day`` partition under ``runs/`` (so the target after any run can be
-    rebuilt, :func:`target_after_run`) and a state row with the last loaded
-    day and the target's largest order date, worked out from the planned
-    rows without reading the target.  Every ``compact_every`` commits the runs
+    A commit writes the applied rows of its runs, with their ``run_day``, as
+    one folder under ``runs/`` (so the target after any run can be rebuilt,
+    :func:`target_after_run`) and a state row with the last loaded day and
+    the target's largest order date, worked out from the planned rows
+    without reading the target.  Every ``compact_every`` commits the runs
     are folded into a new base under ``data/``; readers merge the base with
     the later runs (:func:`read_incremental_target`).  A later call resumes
     after the last committed day without reapplying it.
@@ -217,18 +216,19 @@ def load_orders_incrementally(
         rows = offered.where(F.col("run_day").between(F.lit(chunk[0]), F.lit(chunk[-1])))
         planned = reliable_checkpoint(incremental.plan_runs(rows, prior_max, has_rows))
         applied = planned.where(F.col("applied"))
-        (
-            applied.select(*incremental.TARGET_COLUMNS, "run_day")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_day")
-            .parquet(runs_root)
-        )
         summary = applied.agg(F.max("order_date").alias("m"), F.count(F.lit(1)).alias("n")).collect()[0]
+        version = 1 if version is None else version + 1
+        # One folder per commit, rewritten whole if the commit is replayed;
+        # sorted by day so each file holds a few consecutive runs.
+        files = max(1, -(-summary.n // ROWS_PER_RUN_FILE))
+        versions.write_version(
+            applied.select(*incremental.TARGET_COLUMNS, "run_day").repartitionByRange(files, "run_day", "order_id"),
+            runs_root,
+            version,
+        )
         dates = [d for d in (prior_max, summary.m) if d is not None]
         prior_max = max(dates) if dates else None
         has_rows = has_rows or summary.n > 0
-        version = 1 if version is None else version + 1
         if version % compact_every == 0:
             pending_state = spark.createDataFrame(
                 [(chunk[-1], prior_max, has_rows, base_version, base_last_day)], _STATE_SCHEMA
@@ -251,10 +251,14 @@ def load_orders_incrementally(
 def target_after_run(spark: SparkSession, target_root: str, run_day) -> DataFrame:
     """The incremental target as it stood after the run of ``run_day``.
 
-    Rebuilt from the per-run partitions: the latest applied row per order
+    Rebuilt from the committed run folders: the latest applied row per order
     among runs up to that day.
     """
-    runs = spark.read.parquet(f"{target_root.rstrip('/')}/runs").where(F.col("run_day") <= F.lit(run_day))
+    _, state_root, runs_root = _incremental_roots(target_root)
+    state_version, _ = _latest_state(spark, state_root)
+    committed = [v for v in versions.list_versions(spark, runs_root) if state_version is not None and v <= state_version]
+    runs = spark.read.parquet(*[versions.version_path(runs_root, v) for v in committed])
+    runs = runs.where(F.col("run_day") <= F.lit(run_day))
     return incremental.latest_per_key(
         runs.select(*incremental.TARGET_COLUMNS), ["order_id"], "loaded_at"
     )
