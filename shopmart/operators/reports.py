@@ -40,15 +40,15 @@ def rpt_customer_segments(dim_customers: DataFrame) -> DataFrame:
     )
 
 
-def rpt_category_performance(dim_products: DataFrame) -> DataFrame:
-    """Products, units, revenue and profit per category, over every order status.
+def rpt_category_performance(dim_products: DataFrame, by: str = "category") -> DataFrame:
+    """Products, units, revenue and profit per category (or ``by``), over every order status.
 
     Profit is revenue minus units x cost per product; a product without a
-    cost adds nothing, and a category with no cost at all has NULL profit.
+    cost adds nothing, and a group with no cost at all has NULL profit.
     """
     c = F.col
     profit = c("total_revenue") - c("total_units_sold").cast("decimal(20,0)") * c("cost")
-    return dim_products.groupBy("category").agg(
+    return dim_products.groupBy(by).agg(
         F.count(F.lit(1)).alias("product_count"),
         F.sum("total_units_sold").cast("bigint").alias("total_units_sold"),
         F.sum("total_revenue").cast("decimal(30,2)").alias("total_revenue"),
@@ -188,14 +188,14 @@ order by customer_segment, activity_status, country nulls last
 """
 
 
-def rpt_category_performance_sql(dim_products_sql: str) -> str:
+def rpt_category_performance_sql(dim_products_sql: str, by: str = "category") -> str:
     """Reference SQL (DuckDB) for :func:`rpt_category_performance`."""
     return f"""
-select category, count(*) as product_count,
+select {by}, count(*) as product_count,
        cast(sum(total_units_sold) as bigint) as total_units_sold,
        cast(sum(total_revenue) as decimal(30,2)) as total_revenue,
        cast(sum(total_revenue - total_units_sold * cost) as decimal(38,2)) as total_profit
-from ({dim_products_sql}) p group by category
+from ({dim_products_sql}) p group by {by}
 """
 
 

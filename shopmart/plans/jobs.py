@@ -716,3 +716,11 @@ SHIPPING_MIX_BY_MONTH_SQL = reports.SHIPPING_MIX_BY_MONTH_SQL_TEMPLATE.format(st
 REPEAT_PURCHASE_INTERVAL_SQL = reports.REPEAT_PURCHASE_INTERVAL_SQL_TEMPLATE.format(
     stg_orders=STG_ORDERS_SQL, dim_customers=DIM_CUSTOMERS_SQL
 )
+
+
+def supplier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products, units, revenue and profit per supplier id, over every order status."""
+    return reports.rpt_category_performance(_models(spark, data_dir).dim_products, by="supplier_id")
+
+
+SUPPLIER_PERFORMANCE_SQL = reports.rpt_category_performance_sql(DIM_PRODUCTS_SQL, by="supplier_id")

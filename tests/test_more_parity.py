@@ -19,6 +19,7 @@ CASES = {
     "shipping_mix_by_month": (jobs.shipping_mix_by_month, jobs.SHIPPING_MIX_BY_MONTH_SQL),
     "repeat_purchase_interval": (jobs.repeat_purchase_interval, jobs.REPEAT_PURCHASE_INTERVAL_SQL),
     "build_marts": (jobs.build_marts, jobs.BUILD_MARTS_SQL),
+    "supplier_performance": (jobs.supplier_performance, jobs.SUPPLIER_PERFORMANCE_SQL),
 }
 
 
