@@ -396,3 +396,45 @@ select customer_segment, cast(bucket_order as integer) as bucket_order,
        intervals::double / sum(intervals) over (partition by customer_segment) as share
 from s
 """
+
+
+def monthly_refund_rate(order_payments: DataFrame) -> DataFrame:
+    """Captured and refunded dollars per month of payment, and the refunded share.
+
+    Captures are payments with a positive amount, refunds those with a
+    negative one; NULL amounts count in neither.  Sums run over whole cents.
+    """
+    c = F.col
+    cents = c("amount_cents")
+    return (
+        order_payments.groupBy(cal.month_start(F.to_date("paid_at")).alias("paid_month"))
+        .agg(
+            F.count_if(cents > 0).alias("captures"),
+            F.count_if(cents < 0).alias("refunds"),
+            F.sum(F.when(cents > 0, cents)).alias("__captured"),
+            F.sum(F.when(cents < 0, -cents)).alias("__refunded"),
+        )
+        .select(
+            "paid_month",
+            c("captures").cast("bigint").alias("captures"),
+            c("refunds").cast("bigint").alias("refunds"),
+            summed_cents_to_dollars(F.coalesce(c("__captured"), F.lit(0))).alias("captured"),
+            summed_cents_to_dollars(F.coalesce(c("__refunded"), F.lit(0))).alias("refunded"),
+            F.when(c("__captured") > 0, F.coalesce(c("__refunded"), F.lit(0)) / c("__captured"))
+            .cast("double")
+            .alias("refund_rate"),
+        )
+    )
+
+
+MONTHLY_REFUND_RATE_SQL = """
+select cast(date_trunc('month', paid_at) as date) as paid_month,
+       count(*) filter (where amount_cents > 0) as captures,
+       count(*) filter (where amount_cents < 0) as refunds,
+       cast(coalesce(sum(amount_cents) filter (where amount_cents > 0), 0) * 0.01 as decimal(28,2)) as captured,
+       cast(coalesce(-sum(amount_cents) filter (where amount_cents < 0), 0) * 0.01 as decimal(28,2)) as refunded,
+       case when sum(amount_cents) filter (where amount_cents > 0) > 0
+            then coalesce(-sum(amount_cents) filter (where amount_cents < 0), 0)::double
+                 / sum(amount_cents) filter (where amount_cents > 0) end as refund_rate
+from order_payments group by 1
+"""

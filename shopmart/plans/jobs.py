@@ -724,3 +724,11 @@ def supplier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SUPPLIER_PERFORMANCE_SQL = reports.rpt_category_performance_sql(DIM_PRODUCTS_SQL, by="supplier_id")
+
+
+def monthly_refund_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captured and refunded dollars per payment month and the refunded share."""
+    return reports.monthly_refund_rate(read_source(spark, data_dir, "order_payments"))
+
+
+MONTHLY_REFUND_RATE_SQL = reports.MONTHLY_REFUND_RATE_SQL

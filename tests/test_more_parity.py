@@ -20,6 +20,7 @@ CASES = {
     "repeat_purchase_interval": (jobs.repeat_purchase_interval, jobs.REPEAT_PURCHASE_INTERVAL_SQL),
     "build_marts": (jobs.build_marts, jobs.BUILD_MARTS_SQL),
     "supplier_performance": (jobs.supplier_performance, jobs.SUPPLIER_PERFORMANCE_SQL),
+    "monthly_refund_rate": (jobs.monthly_refund_rate, jobs.MONTHLY_REFUND_RATE_SQL),
 }
 
 
