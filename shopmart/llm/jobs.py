@@ -3,8 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shopmart.llm import exact, mixing, simhash
+from shopmart.llm import exact, languages, leaks, lines, mixing, simhash, urls
+
+# Which pages a crawl may use: (host with its subdomains, path prefix, verdict).
+PAGE_RULES = [
+    ("org", "/", urls.ALLOW),
+    ("example.org", "/es/", urls.BLOCK),
+    ("example.org", "/en/1", urls.BLOCK),
+    ("com", "/fr/", urls.ALLOW),
+    ("com", "/de/", urls.BLOCK),
+]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,3 +34,31 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document that stays for each text, ignoring ASCII case."""
     return exact.exact_duplicates(_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from two thirds of the labelled ones.
+
+    Documents whose id has a CRC-32 of remainder 1 by 3 are held out, so that
+    their labels measure the accuracy.
+    """
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+    docs = _table(spark, data_dir, "documents").withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+    model = languages.fit_languages(docs.where("not held_out"))
+    return languages.identify_languages(docs, model, ["doc_id", "held_out"])
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the share of the item they cover."""
+    return leaks.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with later copies of repeated line runs cut out."""
+    return lines.remove_repeated_lines(_table(spark, data_dir, "documents")).select("doc_id", "text", "n_chars", "n_removed")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each crawled page may be used, by rules and by the links between addresses."""
+    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
+    return urls.judge_pages(_table(spark, data_dir, "pages"), rules)
