@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmart.llm.packed import pieces
+from shopmart.llm.packed import pieces, slices
 
 UNKNOWN = "und"
 # Hashed trigrams that a model tells apart.
@@ -28,6 +28,8 @@ DOCS_PER_LANGUAGE = 1000
 SWITCH_PENALTY = 12.0
 # Share of a language's letters that a script must have to make it a candidate.
 SCRIPT_SHARE = 0.01
+# Text whose words take the Viterbi pass together.
+SLICE_BYTES = 1 << 23
 
 # First code points of script ranges; a range ends where the next one starts.
 SCRIPTS = [
@@ -163,7 +165,7 @@ def best_path(scores: np.ndarray, doc: np.ndarray, penalty: float) -> np.ndarray
     active = np.searchsorted(-size, -np.arange(1, (size[0] if len(size) else 0) + 1), side="right")
     came_from = np.empty((n_words, n_langs), dtype=np.int16)
     own = np.arange(n_langs, dtype=np.int16)
-    total = np.zeros((len(first), n_langs), dtype=np.float64)
+    total = np.zeros((len(first), n_langs))
     for step, n in enumerate(active):
         word = first[:n] + step
         now = total[:n]
@@ -185,14 +187,17 @@ def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel, penalty:
     n_langs = len(model.languages)
     names = np.array([*model.languages, UNKNOWN], dtype=object)
     ruled_out = np.where(model.candidates, 0, -1e4).astype(np.float32)
-    for batch in batches:
+    for batch in slices(batches, -1, SLICE_BYTES):
         n, text = len(batch), batch.num_columns - 1
         parts = []
         for row, data, offsets in pieces(batch.column(text)):
             words = split_words(data, offsets)
             if len(words.doc) and n_langs:
                 scores = np.stack([np.add.reduceat(of[words.grams], words.first) for of in model.scores.T], axis=1)
-                parts.append((words.doc + row, words.start, words.letters, scores + ruled_out[words.script]))
+                parts.append((
+                    (words.doc + row).astype(np.int32), words.start.astype(np.int32), words.letters.astype(np.int32),
+                    scores + ruled_out[words.script],
+                ))
         if parts:
             doc, start, letters, scores = (np.concatenate(x) for x in zip(*parts))
         else:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text worked on at a time; a longer text is a piece of its own.
-PIECE_BYTES = 1 << 22
+PIECE_BYTES = 1 << 20
 
 
 def pieces(column: pa.Array, most: int = PIECE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -26,3 +26,14 @@ def pieces(column: pa.Array, most: int = PIECE_BYTES) -> Iterator[tuple[int, np.
         stop = max(row + 1, int(np.searchsorted(ends, ends[row] + most, side="right")) - 1)
         yield row, data[ends[row] : ends[stop]], ends[row : stop + 1] - ends[row]
         row = stop
+
+
+def slices(batches: Iterator[pa.RecordBatch], text_at: int, most: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in parts of about ``most`` bytes of text each."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text_at)), 0).to_numpy(zero_copy_only=False))
+        cuts = np.flatnonzero(np.diff(size // most)) + 1
+        for start, stop in zip([0, *cuts], [*cuts, len(batch)]):
+            yield batch.slice(start, stop - start)
