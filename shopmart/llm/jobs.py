@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmart.llm import exact, languages, leaks, lines, mixing, simhash, urls
+from shopmart.llm import exact, languages, leaks, lines, mixing, personal, repeats, simhash, urls
 
 # Which pages a crawl may use: (host with its subdomains, path prefix, verdict).
 PAGE_RULES = [
@@ -62,3 +62,14 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each crawled page may be used, by rules and by the links between addresses."""
     rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
     return urls.judge_pages(_table(spark, data_dir, "pages"), rules)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document."""
+    return personal.personal_data(_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that occur earlier, as a digest."""
+    cut = repeats.without_repeats(_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
