@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from shopmart.llm.packed import pieces, slices
@@ -159,14 +160,13 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         .mapInArrow(_compared, "anchor long, doc long, place long, again boolean")
     )
     open_runs = found.where("not again").groupBy("doc").agg(F.collect_list(F.struct("anchor", "place")).alias("runs"))
-    strings = reliable_checkpoint(
+    strings = (
         texts.join(open_runs, "doc").select("doc", "text", "runs")
         .mapInArrow(lambda b: _spelled(b, length), "anchor long, string long, doc long, start long")
     )
-    first = strings.groupBy("anchor", "string").agg(
-        F.min(F.struct("doc", "start")).alias("first"), F.count(F.lit(1)).alias("n")
-    ).where("n > 1")
-    later = strings.join(first, ["anchor", "string"]).where(F.struct("doc", "start") != F.col("first"))
+    place = F.struct("doc", "start")
+    before = F.lag(place).over(W.partitionBy("anchor", "string").orderBy("doc", "start"))
+    later = strings.withColumn("before", before).where(F.col("before") != place)
     start = F.shiftright("place", _ROOM)
     spans = found.where("again").select(
         "doc", start.alias("start"), (start + F.col("place").bitwiseAND((1 << _ROOM) - 1) + length - 1).alias("end")
