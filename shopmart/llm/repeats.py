@@ -8,7 +8,8 @@ with one anchor.  Runs are shuffled and sorted by anchor:
 * Of runs with identical bytes the first keeps its place in the text; all
   strings of the others occur earlier.
 * Runs with one anchor but different bytes, as at the ends of a repeated
-  passage, are compared string by string.
+  passage, are compared string by string, if more than the anchor's gram is
+  alike: half of what a string holds besides, before or after it.
 
 Only a hash per run crosses the network, about one for 38 bytes of text, and
 strings are spelled out for the second case alone.  Sorting is Spark's, which
@@ -63,8 +64,12 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """(anchor, content, doc, place) of each run of starts; place is (start, starts) in one number."""
-    width = length - GRAM + 1
+    """(anchor, content, doc, place, sides) of each run of starts.
+
+    ``place`` holds the first start and their number, ``sides`` hashes of the
+    anchor's gram with half of a string's other bytes before and after it.
+    """
+    width, half = length - GRAM + 1, (length - GRAM + 1) // 2
     for batch in batches:
         for row, data, offsets in pieces(batch.column(1)):
             if len(data) < length:
@@ -80,23 +85,29 @@ def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
             at, of = anchor[whole], doc[whole]
             first = np.flatnonzero(np.r_[True, (np.diff(at) != 0) | (np.diff(of) != 0)])
             start, n = whole[first], np.diff(np.r_[first, len(whole)])
-            place = (start - offsets[of[first]]) << _ROOM | n
+            begin, end, gram = offsets[of[first]], offsets[of[first] + 1], at[first]
+            place = (start - begin) << _ROOM | n
+            # A side that the text doesn't have room for is 0.
+            before = np.where(gram - half >= begin, hashes.of(np.maximum(gram - half, 0), GRAM + half - (gram < half) * half) | np.uint64(1), 0)
+            room = gram + GRAM + half <= end
+            after = np.where(room, hashes.of(gram, np.where(room, GRAM + half, GRAM)) | np.uint64(1), 0)
+            sides = (before & _LOW) << np.uint64(32) | (after & _LOW)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(grams[at[first]].view(np.int64)), pa.array(hashes.of(start, n + length - 1).view(np.int64)),
-                    batch.column(0).take(pa.array(of[first] + row)), pa.array(place),
+                    batch.column(0).take(pa.array(of[first] + row)), pa.array(place), pa.array(sides.view(np.int64)),
                 ],
-                ["anchor", "content", "doc", "place"],
+                ["anchor", "content", "doc", "place", "sides"],
             )
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(anchor, doc, place, again) of sorted runs that are copies, or whose anchor has other contents too.
+    """(anchor, doc, place, sides, again) of sorted runs that are copies, or whose anchor has other contents too.
 
     Of the anchor that a batch ends in, the first and the last run are
     remembered for the next batch.
     """
-    held = np.empty((0, 4), dtype=np.int64)
+    held = np.empty((0, 5), dtype=np.int64)
     told = np.empty(0, dtype=bool)  # held rows that needn't be given any more
     for batch in batches:
         rows = np.concatenate([held, np.stack([x.to_numpy(zero_copy_only=False) for x in batch.columns], axis=1)])
@@ -112,7 +123,8 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         again = ~new_content & ~old & ~same_row
         given = again | (new_content & several & ~known)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(rows[given, k]) for k in (0, 2, 3)] + [pa.array(again[given])], ["anchor", "doc", "place", "again"]
+            [*(pa.array(rows[given, k]) for k in (0, 2, 3, 4)), pa.array(again[given])],
+            ["anchor", "doc", "place", "sides", "again"],
         )
         first, last = starts[-1], len(rows) - 1
         keep = [first] if first == last else [first, last]
@@ -146,6 +158,11 @@ def _number(doc_id: str) -> Column:
     return F.coalesce(F.col(doc_id).cast("long"), F.lit(-(1 << 63)))
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    """Both joins with the texts use these columns, so that they share one shuffle."""
+    return docs.select(_number("doc_id").alias("doc"), "doc_id", "text")
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc, spans): per document the (start, end) in bytes, maybe overlapping, that an earlier string covers.
 
@@ -153,15 +170,25 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     if not GRAM < length < 1 << _ROOM:
         raise ValueError(f"length must lie between {GRAM + 1} and {(1 << _ROOM) - 1}")
-    texts = docs.select(_number("doc_id").alias("doc"), "text")
-    runs = texts.mapInArrow(lambda b: _runs(b, length), "anchor long, content long, doc long, place long")
+    texts = _texts(docs)
+    runs = texts.select("doc", "text").mapInArrow(
+        lambda b: _runs(b, length), "anchor long, content long, doc long, place long, sides long"
+    )
     found = reliable_checkpoint(
         runs.repartition("anchor").sortWithinPartitions("anchor", "content", "doc", "place")
-        .mapInArrow(_compared, "anchor long, doc long, place long, again boolean")
+        .mapInArrow(_compared, "anchor long, doc long, place long, sides long, again boolean")
+    )
+    alone = found.where("not again").select(
+        "anchor", "doc", "place",
+        F.explode(F.array(F.shiftright("sides", 32), F.col("sides").bitwiseAND(0xFFFFFFFF) + (1 << 40))).alias("side"),
+    ).where(F.col("side").bitwiseAND(0xFFFFFFFF) != 0)
+    alike = alone.groupBy("anchor", "side").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    open_runs = (
+        alone.join(alike, ["anchor", "side"], "left_semi")
+        .groupBy("doc").agg(F.collect_set(F.struct("anchor", "place")).alias("runs"))
     )
-    open_runs = found.where("not again").groupBy("doc").agg(F.collect_list(F.struct("anchor", "place")).alias("runs"))
     strings = (
-        texts.join(open_runs, "doc").select("doc", "text", "runs")
+        texts.join(open_runs, "doc").select("doc", "text", "runs", "doc_id")
         .mapInArrow(lambda b: _spelled(b, length), "anchor long, string long, doc long, start long")
     )
     place = F.struct("doc", "start")
@@ -207,6 +234,6 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     spans = repeated_spans(docs, length)
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text", _number("doc_id").alias("doc")).join(spans, "doc", "left").select(
+    return _texts(docs).join(spans, "doc", "left").select(
         "doc_id", "text", "spans"
     ).mapInArrow(_cut, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -41,8 +41,8 @@ def test_documents_against_dictionary(documents):
 
 def test_comparison_does_not_depend_on_batches():
     rng = random.Random(10)
-    rows = sorted((rng.randrange(6), rng.randrange(4), rng.randrange(9), rng.randrange(3)) for _ in range(300))
-    names = ["anchor", "content", "doc", "place"]
+    rows = sorted((rng.randrange(6), rng.randrange(4), rng.randrange(9), rng.randrange(3), 0) for _ in range(300))
+    names = ["anchor", "content", "doc", "place", "sides"]
     whole = pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*rows)))))
 
     def collect(batches):
