@@ -15,6 +15,8 @@ from shopmart.functions.calendar import month_start
 # Relative standard deviation asked of the distinct-count sketches, and the
 # accuracy of the quantile sketch (relative rank error is 1 / accuracy).
 DISTINCT_RSD = 0.01
+# A month has tens of thousands of buyers; four standard errors stay within 2%.
+BUYERS_RSD = 0.004
 QUANTILE_ACCURACY = 10000
 
 
@@ -30,7 +32,7 @@ def approx_product_reach(raw_order_items: DataFrame, rsd: float = DISTINCT_RSD)
     )
 
 
-def approx_monthly_buyers(raw_orders: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_monthly_buyers(raw_orders: DataFrame, rsd: float = BUYERS_RSD) -> DataFrame:
     """Per order month: exact order count and approximate distinct customers."""
     return (
         raw_orders.where(F.col("order_date").isNotNull())

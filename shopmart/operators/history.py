@@ -102,6 +102,31 @@ def scd2_apply(
     return closed_v.unionByName(closed_now).unionByName(next_open)
 
 
+def scd2_runs(
+    open_versions: DataFrame | None, rows: DataFrame, key: str, check_cols: Sequence[str], run_col: str
+) -> DataFrame:
+    """Open versions and those that the runs in ``rows`` open or close, in one pass.
+
+    ``rows`` holds at most one row per key and run, all later than the open
+    versions.  A version whose ``valid_to`` is null is open afterwards.  The
+    plan is one window per key, however many runs there are.
+    """
+    new = scd2_backfill(rows, key, check_cols, run_col)
+    if open_versions is None:
+        return new
+    columns = new.columns
+    versions = open_versions.select(*columns).unionByName(new)
+    by_key = Window.partitionBy(key).orderBy("valid_from")
+    # What follows the open version is new only if it differs from it; later
+    # versions were compared with each other already.
+    marked = versions.select(
+        "*", F.row_number().over(by_key).alias("__n"),
+        *[F.lag(c).over(by_key).alias(f"__p_{c}") for c in check_cols],
+    )
+    starts = marked.where((F.col("__n") == 1) | _changed(check_cols, "", "__p_"))
+    return starts.withColumn("valid_to", F.lead("valid_from").over(by_key)).select(*columns)
+
+
 def scd2_backfill(
     rows: DataFrame, key: str, check_cols: Sequence[str], run_col: str
 ) -> DataFrame:

@@ -90,18 +90,6 @@ def plan_runs(
     return planned.withColumn("applied", F.coalesce(applied, F.lit(False)))
 
 
-def upsert_latest(target: DataFrame | None, changes: DataFrame, key: str, order_col: str) -> DataFrame:
-    """Replace target rows by key with newer change rows (by ``order_col``)."""
-    merged = changes if target is None else target.unionByName(changes)
-    return latest_per_key(merged, [key], order_col)
-
-
-def incremental_target(planned: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Target after applying the planned runs on top of ``stored``."""
-    applied = planned.where(F.col("applied")).select(*TARGET_COLUMNS)
-    return upsert_latest(stored, applied, "order_id", "loaded_at")
-
-
 def skipped_rows(planned: DataFrame) -> DataFrame:
     """Offered rows of later runs that were not applied, with the reason."""
     return planned.where(~F.col("applied") & ~F.col("is_first_run")).select(

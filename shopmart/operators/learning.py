@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from shopmart.operators.joins import skew_split_join
 from shopmart.session import reliable_checkpoint
 
 SEED = 42
@@ -229,27 +228,28 @@ def weekly_category_units(
 ) -> DataFrame:
     """Units per product category and order week (Monday), over lines of dated orders.
 
-    Lines are summed per (order, product) map-side before the joins, then per
-    (category, week); every order status counts, as in the product
-    dimension.  A best-selling product is split across tasks in the join to
-    products.
+    Lines meet their orders by order id, which no order can make hot, and are
+    summed per product and week before products join, so a best-selling
+    product is one row a week by then.  Every order status counts, as in the
+    product dimension.
     """
     c = F.col
-    lines = stg_order_items.where(c("product_id").isNotNull()).groupBy("order_id", "product_id").agg(
-        F.sum("quantity").alias("units")
-    )
+    lines = stg_order_items.where(c("product_id").isNotNull()).select("order_id", "product_id", "quantity")
     orders = stg_orders.where(c("order_date").isNotNull()).select(
         "order_id", F.date_trunc("week", c("order_date")).cast("date").alias("week_start")
     )
     products = stg_products.select("product_id", "category")
-    dated = lines.join(orders, "order_id")
+    sold = lines.join(orders, "order_id").groupBy("product_id", "week_start").agg(F.sum("quantity").alias("units"))
     return (
-        skew_split_join(dated, products, "product_id", "inner")
+        sold.join(products, "product_id")
         .groupBy("category", "week_start")
         .agg(F.sum("units").cast("double").alias("units"))
     )
 
 
+# Weeks of data that weigh as much as the assumption of a flat series.
+RIDGE_WEEKS = 10.0
+
 _FORECAST_SCHEMA = T.StructType(
     [
         T.StructField("category", T.StringType()),
@@ -261,7 +261,11 @@ _FORECAST_SCHEMA = T.StructType(
 
 
 def _fit_and_forecast(horizon: int, last_week: dt.date, seasonal_terms: int):
-    """Per-category model: least squares on trend plus yearly harmonics."""
+    """Per-category model: trend plus yearly harmonics, held back by a ridge penalty.
+
+    The penalty fades with the length of the series, so a short one stays
+    close to its mean and a long one follows trend and season.
+    """
 
     def design(t: np.ndarray) -> np.ndarray:
         cols = [np.ones_like(t), t / 52.0]
@@ -279,11 +283,10 @@ def _fit_and_forecast(horizon: int, last_week: dt.date, seasonal_terms: int):
         series[idx] = pdf["units"].to_numpy()
         t = np.arange(span, dtype=float)
         future_t = np.arange(span, span + horizon, dtype=float)
-        if span >= 2 * 52:
-            coef, *_ = np.linalg.lstsq(design(t), series, rcond=None)
-            forecast = design(future_t) @ coef
-        else:
-            forecast = np.full(horizon, series[-min(span, 8):].mean())
+        terms = design(t)
+        penalty = RIDGE_WEEKS * np.diag([0.0] + [1.0] * (terms.shape[1] - 1))
+        coef = np.linalg.solve(terms.T @ terms + penalty, terms.T @ series)
+        forecast = design(future_t) @ coef
         weeks = [last_week + dt.timedelta(weeks=int(i)) for i in range(1, horizon + 1)]
         return pd.DataFrame(
             {
@@ -298,31 +301,19 @@ def _fit_and_forecast(horizon: int, last_week: dt.date, seasonal_terms: int):
 
 
 def category_demand_forecast(
-    weekly: DataFrame, last_week: dt.date, horizon: int = 12, seasonal_terms: int = 2
+    weekly: DataFrame, last_week: dt.date | None = None, horizon: int = 12, seasonal_terms: int = 2
 ) -> DataFrame:
     """Forecast units per category for the ``horizon`` weeks after ``last_week``.
 
+    Without ``last_week`` the forecast starts after the last week that any
+    category has units in; no week is left out of the history.
+
     Each category's weekly series (one row per week, a size set by the
     calendar) is fitted in its own group by least squares on a linear trend
-    and yearly harmonics; missing weeks count as zero.  Categories with less
-    than two years of history get the mean of their last eight weeks.
+    and yearly harmonics; missing weeks count as zero.
     """
+    if last_week is None:
+        last_week = weekly.agg(F.max("week_start")).first()[0] or dt.date.min
     history = weekly.where(F.col("week_start") <= F.lit(last_week))
     fit = _fit_and_forecast(horizon, last_week, seasonal_terms)
     return history.groupBy("category").applyInPandas(fit, schema=_FORECAST_SCHEMA)
-
-
-
-def series_end_week(weekly: DataFrame, min_share: float = 0.25) -> dt.date | None:
-    """The last week whose total units reach ``min_share`` of the median week.
-
-    A few stray orders dated after the regular data would otherwise make the
-    series end in near-empty weeks.  Only the weekly totals (one row per
-    week) are ranked, and only the one date reaches the driver.
-    """
-    totals = weekly.groupBy("week_start").agg(F.sum("units").alias("total"))
-    median = totals.agg(F.percentile_approx("total", 0.5, 10000).alias("m")).collect()[0].m
-    if median is None:
-        return None
-    row = totals.where(F.col("total") >= F.lit(median * min_share)).agg(F.max("week_start")).collect()[0]
-    return row[0]

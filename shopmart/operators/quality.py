@@ -57,15 +57,18 @@ def check_no_negative_order_totals(fct_orders: DataFrame) -> DataFrame:
     return failing_rows(fct_orders, F.col("net_total") < 0)
 
 
-def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+def check_relationships(
+    child: DataFrame, column: str, parent: DataFrame, field: str, spread_by: Sequence[str] = ()
+) -> DataFrame:
     """One row per child row whose non-NULL ``column`` matches no parent ``field``.
 
     An anti join against the parent's distinct keys; a child key holding many
-    rows is split across tasks by :func:`~shopmart.operators.joins.skew_split_join`.
+    rows is split across tasks by :func:`~shopmart.operators.joins.skew_split_join`,
+    for which ``spread_by`` names columns that tell its rows apart.
     """
     parent_keys = parent.select(F.col(field).alias(column)).where(F.col(column).isNotNull()).distinct()
-    children = child.select(column).where(F.col(column).isNotNull())
-    return skew_split_join(children, parent_keys, column, "left_anti")
+    children = child.select(column, *spread_by).where(F.col(column).isNotNull())
+    return skew_split_join(children, parent_keys, column, "left_anti").select(column)
 
 
 def check_row_count_between(df: DataFrame, min_value: int, max_value: int) -> DataFrame:
@@ -85,7 +88,7 @@ def check_values_between(
 
 
 def check_column_type(df: DataFrame, column: str, expected: T.DataType | str) -> DataFrame:
-    """One row when ``column``'s declared type differs from ``expected``.
+    """One row when ``column``'s type in ``df`` differs from ``expected``.
 
     Only the schema is read.  A missing column reports a NULL type.
     """

@@ -31,7 +31,7 @@ from shopmart.operators import (
 from shopmart.plans import loads, marts
 from shopmart.plans.models import DEFAULT_AS_OF, DEFAULT_RUN_TS, Models, models_from_dir
 from shopmart.session import new_work_dir, reliable_checkpoint
-from shopmart.sources.tables import read_source
+from shopmart.sources.tables import read_source, table_path
 
 # Day range of the daily sales calendar.
 CALENDAR_START = dt.date(2022, 1, 1)
@@ -155,8 +155,8 @@ def monthly_revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and completed revenue on every day of the calendar range, zero-filled."""
-    m = _fact_models(spark, data_dir)
-    return reports.daily_sales_calendar(spark, m.fct_orders, CALENDAR_START, CALENDAR_END)
+    m = _models(spark, data_dir)
+    return reports.daily_sales_calendar(spark, m.int_orders_enriched, CALENDAR_START, CALENDAR_END)
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,6 +232,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
         "customer_id",
         read_source(spark, data_dir, "raw_customers"),
         "customer_id",
+        spread_by=["order_id"],
     )
 
 
@@ -243,13 +244,13 @@ def check_row_count_between(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_values_between(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order fact net totals outside 0 to 10,000."""
     return quality.check_values_between(
-        _fact_models(spark, data_dir).fct_orders, "net_total", *NET_TOTAL_BOUNDS, keep=["order_id"]
+        _models(spark, data_dir).int_orders_enriched, "net_total", *NET_TOTAL_BOUNDS, keep=["order_id"]
     )
 
 
 def check_column_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored type of the order date when it is not a date."""
-    return quality.check_column_type(read_source(spark, data_dir, "raw_orders", schema=None), "order_date", "date")
+    return quality.check_column_type(spark.read.parquet(table_path(data_dir, "raw_orders")), "order_date", "date")
 
 
 CHECK_UNIQUE_SQL = """
@@ -588,7 +589,9 @@ def customer_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers clustered by recency, frequency and spend, ranked by value."""
-    return learning.customer_value_clusters(_models(spark, data_dir).int_orders_enriched, DEFAULT_AS_OF)
+    m = _models(spark, data_dir)
+    known = m.int_orders_enriched.join(m.stg_customers.select("customer_id"), "customer_id", "left_semi")
+    return learning.customer_value_clusters(known, DEFAULT_AS_OF)
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -597,8 +600,7 @@ def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     weekly = reliable_checkpoint(
         learning.weekly_category_units(m.stg_order_items, m.stg_orders, m.stg_products)
     )
-    end = learning.series_end_week(weekly)
-    return learning.category_demand_forecast(weekly, end, FORECAST_WEEKS)
+    return learning.category_demand_forecast(weekly, horizon=FORECAST_WEEKS)
 
 
 def category_counts_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:

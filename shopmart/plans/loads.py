@@ -53,30 +53,21 @@ def write_history_run(
     spark: SparkSession,
     root: str,
     open_before: DataFrame | None,
-    runs: list[tuple[object, DataFrame]],
+    rows: DataFrame,
     version: int,
 ) -> None:
-    """Apply ``runs`` (run time, staged rows) in order and store them as ``version``.
+    """Apply the staged rows of one or more extracts in time order and store them as ``version``.
 
     Only the open versions are read and rewritten; the versions the runs
     close are written once, as their own part, before the new open set
     (the commit point), so rewriting a version after a failure is safe.
     """
     open_root, closed_root, _ = _history_roots(root)
-    state = open_before
-    closed_parts = []
-    for run_ts, rows in runs:
-        state, closed_now = history.scd2_step(state, rows, SNAPSHOT_KEY, SNAPSHOT_CHECK_COLS, run_ts)
-        if closed_now is not None:
-            closed_parts.append(closed_now)
-    if state is None:
-        return
-    if closed_parts:
-        closed = closed_parts[0]
-        for part in closed_parts[1:]:
-            closed = closed.unionByName(part)
-        versions.write_version(closed, closed_root, version)
-    versions.write_version(state, open_root, version)
+    after = reliable_checkpoint(
+        history.scd2_runs(open_before, rows, SNAPSHOT_KEY, SNAPSHOT_CHECK_COLS, "extracted_at")
+    )
+    versions.write_version(after.where("valid_to is not null"), closed_root, version)
+    versions.write_version(after.where("valid_to is null"), open_root, version)
 
 
 def snapshot_extract_runs(spark: SparkSession, customer_extracts: DataFrame, history_root: str) -> DataFrame:
@@ -94,7 +85,9 @@ def snapshot_extract_runs(spark: SparkSession, customer_extracts: DataFrame, his
         row[0]
         for row in customer_extracts.select("extracted_at").distinct().orderBy("extracted_at").collect()
     ]
-    version = versions.latest_version(spark, open_root)
+    # A version counts once its run time is stored, so a run that stopped
+    # before that is done again.
+    version = versions.latest_version(spark, runs_root)
     applied_until = None
     if version is not None:
         applied_until = versions.read_version(spark, runs_root, version).collect()[0].run_ts
@@ -102,14 +95,14 @@ def snapshot_extract_runs(spark: SparkSession, customer_extracts: DataFrame, his
     for run_ts in runs:
         if applied_until is not None and run_ts <= applied_until:
             continue
-        rows = staged.where(F.col("extracted_at") == ntz_literal(run_ts)).drop("extracted_at")
+        rows = staged.where(F.col("extracted_at") == ntz_literal(run_ts))
         before = versions.read_version(spark, open_root, version) if version is not None else None
         nxt = 1 if version is None else version + 1
-        write_history_run(spark, history_root, before, [(run_ts, rows)], nxt)
+        write_history_run(spark, history_root, before, rows, nxt)
         marker = spark.createDataFrame([(run_ts,)], "run_ts timestamp_ntz")
         versions.write_version(marker.coalesce(1), runs_root, nxt)
         version, applied_until = nxt, run_ts
-    current = read_history(spark, history_root)
+    current = None if version is None else read_history(spark, history_root, version)
     if current is None:
         return history.scd2_step(None, staged.drop("extracted_at"), SNAPSHOT_KEY, SNAPSHOT_CHECK_COLS, F.lit(None))[0].limit(0)
     return current

@@ -7,7 +7,6 @@ tables and reliable checkpoints survive the loss of any executor.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -84,12 +83,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared root for one run of one job."""
+    """A fresh folder under the shared root for one run of one job; its first writer makes it."""
     root = checkpoint_root(spark)
-    path = f"{root}/shopmart/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/shopmart/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:

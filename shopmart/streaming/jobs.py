@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopmart.functions.calendar import ntz_literal
 from shopmart.operators.incremental import latest_per_key
 from shopmart.plans.loads import read_history, staged_extracts, write_history_run
 from shopmart.sources import versions
@@ -257,20 +256,10 @@ def customer_extracts_stream(
 
 
 def apply_extract_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target_root: str) -> None:
-    """Apply one micro-batch of extract rows to the history, run by run.
-
-    The batch's distinct extract times (a handful) are walked in order on
-    the driver; the rows stay on the executors.
-    """
-    staged = staged_extracts(batch)
-    run_times = [r[0] for r in staged.select("extracted_at").distinct().orderBy("extracted_at").collect()]
+    """Apply one micro-batch of extract rows, from any number of extracts, to the history."""
     open_root = f"{target_root.rstrip('/')}/open"
     before = _state_before(spark, open_root, batch_id)
-    runs = [
-        (run_ts, staged.where(F.col("extracted_at") == ntz_literal(run_ts)).drop("extracted_at"))
-        for run_ts in run_times
-    ]
-    write_history_run(spark, target_root, before, runs, batch_id + 1)
+    write_history_run(spark, target_root, before, staged_extracts(batch), batch_id + 1)
 
 
 def extract_history_table(spark: SparkSession, target_root: str) -> DataFrame | None:

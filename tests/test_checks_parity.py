@@ -78,24 +78,28 @@ def test_quarantine_counts_cover_every_line(spark, data_root):
     assert total == n[0][0]
 
 
-def test_pivot_counts_match_brute_force(spark, data_root):
+def test_pivot_counts_match_brute_force(spark, data_root, scratch_dir):
     data_dir = f"{data_root}/odd"
-    df = jobs.category_counts_by_supplier(spark, data_dir)
+    jobs.category_counts_by_supplier(spark, data_dir).write.parquet(f"{scratch_dir}/pivot")
+    got = spark.read.parquet(f"{scratch_dir}/pivot")
     _, rows = duck_rows("select supplier_id, category, count(*) from raw_products group by 1, 2", data_dir)
-    expected = {(s, c): n for s, c, n in rows if c is not None}
-    categories = sorted({c for _, c in expected}, key=lambda c: -sum(n for (_, k), n in expected.items() if k == c))
-    assert set(df.columns) == {"supplier_id", *categories}
-    _, totals = duck_rows(
-        "select category from raw_products where category is not null group by 1 order by count(*) desc, 1",
-        data_dir,
-    )
-    assert df.columns[1:] == [t[0] for t in totals]
-    got = df.collect()
-    assert len(got) == len({s for s, _, _ in rows})
-    for r in got:
-        for c in categories:
-            assert r[c] == expected.get((r.supplier_id, c), 0)
+    _, totals = duck_rows("select category from raw_products group by 1 order by count(*) desc, 1 nulls last", data_dir)
+    categories = [t[0] for t in totals]
+    assert [c.rsplit("_", 1)[0].lower() for c in got.columns[1:]] == [(c or "null").lower() for c in categories]
+    expected = {(s, c): n for s, c, n in rows}
+    found = got.collect()
+    assert len(found) == len({s for s, _, _ in rows})
+    for r in found:
+        assert list(r)[1:] == [expected.get((r.supplier_id, c), 0) for c in categories]
+
 
+def test_stored_type_of_the_order_date(spark, data_root, scratch_dir):
+    orders = spark.read.parquet(f"{data_root}/odd/raw_orders.parquet")
+    orders.withColumn("order_date", orders.order_date.cast("string")).write.parquet(f"{scratch_dir}/text/raw_orders.parquet")
+    orders.drop("order_date").write.parquet(f"{scratch_dir}/none/raw_orders.parquet")
+    assert jobs.check_column_type(spark, f"{data_root}/odd").count() == 0
+    assert [tuple(r) for r in jobs.check_column_type(spark, f"{scratch_dir}/text").collect()] == [("order_date", "string")]
+    assert [tuple(r) for r in jobs.check_column_type(spark, f"{scratch_dir}/none").collect()] == [("order_date", None)]
 
 def test_build_marts_replaces_tables_on_rerun(spark, data_root, scratch_dir):
     from shopmart.plans import marts

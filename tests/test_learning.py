@@ -68,7 +68,7 @@ def test_value_clusters_cover_every_buyer(spark, data_root):
     df = jobs.customer_value_clusters(spark, f"{data_root}/odd")
     _, n = duck_rows(
         "select count(distinct customer_id) from raw_orders "
-        "where customer_id is not null and order_date is not null",
+        "where order_date is not null and customer_id in (select customer_id from raw_customers)",
         f"{data_root}/odd",
     )
     assert df.count() == n[0][0] == df.select("customer_id").distinct().count()
@@ -80,7 +80,7 @@ def test_value_clusters_cover_every_buyer(spark, data_root):
 def test_forecast_beats_flat_mean_on_held_out_weeks(spark, data_root):
     m = models_from_dir(spark, f"{data_root}/sf0.1")
     weekly = learning.weekly_category_units(m.stg_order_items, m.stg_orders, m.stg_products).cache()
-    end = learning.series_end_week(weekly)
+    end = dt.date(2024, 12, 30)  # regular orders end here; a few are dated later
     cut = end - dt.timedelta(weeks=12)
     forecast = learning.category_demand_forecast(weekly, cut, horizon=12)
     actual = {

@@ -52,5 +52,4 @@ def test_forecast_is_the_only_python_step(spark, data_root):
     m = models_from_dir(spark, f"{data_root}/sf0.001")
     weekly = learning.weekly_category_units(m.stg_order_items, m.stg_orders, m.stg_products)
     assert not [f for f in FORBIDDEN if f in _plan(weekly)]
-    end = learning.series_end_week(weekly)
-    assert "FlatMapGroupsInPandas" in _plan(learning.category_demand_forecast(weekly, end))
+    assert "FlatMapGroupsInPandas" in _plan(learning.category_demand_forecast(weekly))
