@@ -8,8 +8,8 @@ with one anchor.  Runs are shuffled and sorted by anchor:
 * Of runs with identical bytes the first keeps its place in the text; all
   strings of the others occur earlier.
 * Runs with one anchor but different bytes, as at the ends of a repeated
-  passage, are compared string by string, if more than the anchor's gram is
-  alike: half of what a string holds besides, before or after it.
+  passage, are compared string by string, if a stretch around the anchor that
+  any common string would have to hold is alike.
 
 Only a hash per run crosses the network, about one for 38 bytes of text, and
 strings are spelled out for the second case alone.  Sorting is Spark's, which
@@ -32,7 +32,8 @@ from shopmart.session import reliable_checkpoint
 
 LENGTH = 100
 GRAM = 24
-_ROOM = 12  # bits for the number of starts in a run
+_ROOM = 12  # bits for the number of starts in a run, and for the way to its anchor
+_PARTS = 4  # stretches around an anchor of which a common string holds one
 
 _BASE, _INVERSE = np.uint64(0x9E3779B97F4A7C15), np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _VALUES = np.random.default_rng(6).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -64,12 +65,12 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """(anchor, content, doc, place, sides) of each run of starts.
+    """(anchor, content, doc, place) of each run of starts.
 
-    ``place`` holds the first start and their number, ``sides`` hashes of the
-    anchor's gram with half of a string's other bytes before and after it.
+    ``place`` packs the first start, the bytes from there to the anchor and
+    the number of starts.
     """
-    width, half = length - GRAM + 1, (length - GRAM + 1) // 2
+    width = length - GRAM + 1
     for batch in batches:
         for row, data, offsets in pieces(batch.column(1)):
             if len(data) < length:
@@ -85,29 +86,23 @@ def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
             at, of = anchor[whole], doc[whole]
             first = np.flatnonzero(np.r_[True, (np.diff(at) != 0) | (np.diff(of) != 0)])
             start, n = whole[first], np.diff(np.r_[first, len(whole)])
-            begin, end, gram = offsets[of[first]], offsets[of[first] + 1], at[first]
-            place = (start - begin) << _ROOM | n
-            # A side that the text doesn't have room for is 0.
-            before = np.where(gram - half >= begin, hashes.of(np.maximum(gram - half, 0), GRAM + half - (gram < half) * half) | np.uint64(1), 0)
-            room = gram + GRAM + half <= end
-            after = np.where(room, hashes.of(gram, np.where(room, GRAM + half, GRAM)) | np.uint64(1), 0)
-            sides = (before & _LOW) << np.uint64(32) | (after & _LOW)
+            place = (start - offsets[of[first]]) << 2 * _ROOM | (at[first] - start) << _ROOM | n
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(grams[at[first]].view(np.int64)), pa.array(hashes.of(start, n + length - 1).view(np.int64)),
-                    batch.column(0).take(pa.array(of[first] + row)), pa.array(place), pa.array(sides.view(np.int64)),
+                    batch.column(0).take(pa.array(of[first] + row)), pa.array(place),
                 ],
-                ["anchor", "content", "doc", "place", "sides"],
+                ["anchor", "content", "doc", "place"],
             )
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(anchor, doc, place, sides, again) of sorted runs that are copies, or whose anchor has other contents too.
+    """(anchor, doc, place, again) of sorted runs that are copies, or whose anchor has other contents too.
 
     Of the anchor that a batch ends in, the first and the last run are
     remembered for the next batch.
     """
-    held = np.empty((0, 5), dtype=np.int64)
+    held = np.empty((0, 4), dtype=np.int64)
     told = np.empty(0, dtype=bool)  # held rows that needn't be given any more
     for batch in batches:
         rows = np.concatenate([held, np.stack([x.to_numpy(zero_copy_only=False) for x in batch.columns], axis=1)])
@@ -123,33 +118,44 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         again = ~new_content & ~old & ~same_row
         given = again | (new_content & several & ~known)
         yield pa.RecordBatch.from_arrays(
-            [*(pa.array(rows[given, k]) for k in (0, 2, 3, 4)), pa.array(again[given])],
-            ["anchor", "doc", "place", "sides", "again"],
+            [*(pa.array(rows[given, k]) for k in (0, 2, 3)), pa.array(again[given])],
+            ["anchor", "doc", "place", "again"],
         )
         first, last = starts[-1], len(rows) - 1
         keep = [first] if first == last else [first, last]
         held, told = rows[keep], np.array([several[first], True])[: len(keep)]
 
 
-def _spelled(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """(anchor, string, doc, start) for every start of the runs listed beside each text."""
+def _spelled(batches: Iterator[pa.RecordBatch], length: int, screen: bool) -> Iterator[pa.RecordBatch]:
+    """(anchor, string, doc, place) for the runs listed beside each text.
+
+    Each start of a run gives a string and its place in bytes.  To ``screen``
+    runs, each gives a few stretches around its anchor instead, with the
+    place of the run.
+    """
+    step = -(-(length - GRAM) // _PARTS)
     for batch in slices(batches, 1, 1 << 20):
         data, offsets = next((d, o) for _, d, o in pieces(batch.column(1), 1 << 40))
         runs = batch.column(2)
         flat = runs.flatten()
         row = np.repeat(np.arange(len(batch)), runs.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
         anchor, place = (flat.field(k).to_numpy(zero_copy_only=False) for k in range(2))
-        n = place & ((1 << _ROOM) - 1)
+        start, lead, n = place >> 2 * _ROOM, place >> _ROOM & ((1 << _ROOM) - 1), place & ((1 << _ROOM) - 1)
+        n = np.full(len(n), _PARTS) if screen else n
         each = np.repeat(np.arange(len(n)), n)
-        start = (place >> _ROOM)[each] + np.arange(len(each)) - np.repeat(np.cumsum(n) - n, n)
-        fits = start + offsets[row[each]] + length <= offsets[row[each] + 1]  # a repeated id may have another text
-        each, start = each[fits], start[fits]
+        k = np.arange(len(each)) - np.repeat(np.cumsum(n) - n, n)
+        at, size = (start + lead)[each] - k * step if screen else start[each] + k, length - step if screen else length
+        text = row[each]
+        # There may be no room for a stretch, or another text under a repeated id.
+        fits = (at >= 0) & (at + offsets[text] + size <= offsets[text + 1])
+        each, at, text, k = each[fits], at[fits], text[fits], k[fits]
+        string = _Hashes(data).of(at + offsets[text], size)
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(anchor[each]), pa.array(_Hashes(data).of(start + offsets[row[each]], length).view(np.int64)),
-                batch.column(0).take(pa.array(row[each])), pa.array(start),
+                pa.array(anchor[each]), pa.array((string + k.astype(np.uint64) if screen else string).view(np.int64)),
+                batch.column(0).take(pa.array(text)), pa.array(place[each] if screen else at),
             ],
-            ["anchor", "string", "doc", "start"],
+            ["anchor", "string", "doc", "place"],
         )
 
 
@@ -172,32 +178,28 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         raise ValueError(f"length must lie between {GRAM + 1} and {(1 << _ROOM) - 1}")
     texts = _texts(docs)
     runs = texts.select("doc", "text").mapInArrow(
-        lambda b: _runs(b, length), "anchor long, content long, doc long, place long, sides long"
+        lambda b: _runs(b, length), "anchor long, content long, doc long, place long"
     )
     found = reliable_checkpoint(
         runs.repartition("anchor").sortWithinPartitions("anchor", "content", "doc", "place")
-        .mapInArrow(_compared, "anchor long, doc long, place long, sides long, again boolean")
-    )
-    alone = found.where("not again").select(
-        "anchor", "doc", "place",
-        F.explode(F.array(F.shiftright("sides", 32), F.col("sides").bitwiseAND(0xFFFFFFFF) + (1 << 40))).alias("side"),
-    ).where(F.col("side").bitwiseAND(0xFFFFFFFF) != 0)
-    alike = alone.groupBy("anchor", "side").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    open_runs = (
-        alone.join(alike, ["anchor", "side"], "left_semi")
-        .groupBy("doc").agg(F.collect_set(F.struct("anchor", "place")).alias("runs"))
-    )
-    strings = (
-        texts.join(open_runs, "doc").select("doc", "text", "runs", "doc_id")
-        .mapInArrow(lambda b: _spelled(b, length), "anchor long, string long, doc long, start long")
+        .mapInArrow(_compared, "anchor long, doc long, place long, again boolean")
     )
-    place = F.struct("doc", "start")
-    before = F.lag(place).over(W.partitionBy("anchor", "string").orderBy("doc", "start"))
-    later = strings.withColumn("before", before).where(F.col("before") != place)
-    start = F.shiftright("place", _ROOM)
+
+    def spelled(runs: DataFrame, screen: bool) -> DataFrame:
+        listed = runs.groupBy("doc").agg(F.collect_set(F.struct("anchor", "place")).alias("runs"))
+        return texts.join(listed, "doc").select("doc", "text", "runs", "doc_id").mapInArrow(
+            lambda b: _spelled(b, length, screen), "anchor long, string long, doc long, place long"
+        )
+
+    around = W.partitionBy("anchor", "string")
+    alike = spelled(found.where("not again"), True).withColumn("n", F.count(F.lit(1)).over(around)).where("n > 1")
+    place = F.struct("doc", "place")
+    strings = spelled(alike.select("anchor", "doc", "place"), False)
+    later = strings.withColumn("before", F.lag(place).over(around.orderBy("doc", "place"))).where(F.col("before") != place)
+    start = F.shiftright("place", 2 * _ROOM)
     spans = found.where("again").select(
         "doc", start.alias("start"), (start + F.col("place").bitwiseAND((1 << _ROOM) - 1) + length - 1).alias("end")
-    ).union(later.select("doc", "start", F.col("start") + length))
+    ).union(later.select("doc", "place", F.col("place") + length))
     return spans.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
