@@ -60,14 +60,14 @@ def best_paths(replies: DataFrame, branches: int = 1) -> DataFrame:
     )
     jumps, reach, n = [], 1, replies.count()
     while ups.where("up is not null").limit(1).count() and reach <= 2 * n:
-        jumps.append(ups.where("up is not null").select("node", "up"))
+        climbing = ups.where("up is not null")
+        jumps.append(climbing.select("node", "up"))
         above = ups.select(F.col("node").alias("via"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("depth").alias("further"))
-        ups = reliable_checkpoint(
-            ups.join(above, F.col("up") == F.col("via"), "left").select(
-                "node", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-                (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth"),
-            )
+        climbed = climbing.join(above, F.col("up") == F.col("via")).select(
+            "node", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"),
+            (F.col("depth") + F.col("further")).alias("depth"),
         )
+        ups = reliable_checkpoint(ups.where("up is null").union(climbed))
         reach *= 2
     depths = ups.where("up is null").select("node", "total", "depth")
     parents = replies.select(F.col("parent").alias("node")).where("node is not null").distinct()
