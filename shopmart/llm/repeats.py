@@ -8,11 +8,12 @@ with one anchor.  Runs are shuffled and sorted by anchor:
 * Of runs with identical bytes the first keeps its place in the text; all
   strings of the others occur earlier.
 * Runs with one anchor but different bytes, as at the ends of a repeated
-  passage, are compared string by string, if a stretch around the anchor that
-  any common string would have to hold is alike.
+  passage, are split into a few parts that are compared in the same way.  Only
+  parts that still differ, though all their strings share most of their bytes,
+  are compared string by string.
 
 Only a hash per run crosses the network, about one for 38 bytes of text, and
-strings are spelled out for the second case alone.  Sorting is Spark's, which
+strings are spelled out for the last case alone.  Sorting is Spark's, which
 spills to disk, and tasks read it in batches, so neither a shard nor a passage
 that half of the documents share has to fit in memory.
 """
@@ -33,7 +34,7 @@ from shopmart.session import reliable_checkpoint
 LENGTH = 100
 GRAM = 24
 _ROOM = 12  # bits for the number of starts in a run, and for the way to its anchor
-_PARTS = 4  # stretches around an anchor of which a common string holds one
+_PARTS = 4  # parts of a run that are compared before single strings
 
 _BASE, _INVERSE = np.uint64(0x9E3779B97F4A7C15), np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _VALUES = np.random.default_rng(6).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -126,36 +127,47 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, told = rows[keep], np.array([several[first], True])[: len(keep)]
 
 
-def _spelled(batches: Iterator[pa.RecordBatch], length: int, screen: bool) -> Iterator[pa.RecordBatch]:
-    """(anchor, string, doc, place) for the runs listed beside each text.
+def _spelled(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iterator[pa.RecordBatch]:
+    """The starts of the runs listed beside each text, split by their way to the anchor.
 
-    Each start of a run gives a string and its place in bytes.  To ``screen``
-    runs, each gives a few stretches around its anchor instead, with the
-    place of the run.
+    With several ``parts``, starts whose ways fall into one part stay a run:
+    (anchor, content, doc, place), where the new ``anchor`` stands for the
+    bytes that all strings of such a part share, wherever the run was cut.
+    Otherwise each start is a row of its own, ``content`` is its string and
+    ``place`` its start in bytes.
     """
-    step = -(-(length - GRAM) // _PARTS)
+    step = -(-(length - GRAM + 1) // parts)
     for batch in slices(batches, 1, 1 << 20):
         data, offsets = next((d, o) for _, d, o in pieces(batch.column(1), 1 << 40))
         runs = batch.column(2)
         flat = runs.flatten()
-        row = np.repeat(np.arange(len(batch)), runs.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        text = np.repeat(np.arange(len(batch)), runs.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
         anchor, place = (flat.field(k).to_numpy(zero_copy_only=False) for k in range(2))
         start, lead, n = place >> 2 * _ROOM, place >> _ROOM & ((1 << _ROOM) - 1), place & ((1 << _ROOM) - 1)
-        n = np.full(len(n), _PARTS) if screen else n
-        each = np.repeat(np.arange(len(n)), n)
-        k = np.arange(len(each)) - np.repeat(np.cumsum(n) - n, n)
-        at, size = (start + lead)[each] - k * step if screen else start[each] + k, length - step if screen else length
-        text = row[each]
-        # There may be no room for a stretch, or another text under a repeated id.
-        fits = (at >= 0) & (at + offsets[text] + size <= offsets[text + 1])
-        each, at, text, k = each[fits], at[fits], text[fits], k[fits]
-        string = _Hashes(data).of(at + offsets[text], size)
+        # Another text under a repeated id may be too short.
+        fits = start + n + length - 1 <= np.diff(offsets)[text]
+        text, anchor, start, lead, n = (x[fits] for x in (text, anchor, start, lead, n))
+        low = (lead - n + 1) // step
+        count = lead // step - low + 1 if parts > 1 else n
+        each = np.repeat(np.arange(len(n)), count)
+        k = np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count)
+        hashes, text, anchor = _Hashes(data), text[each], anchor[each]
+        if parts > 1:
+            part, at = low[each] + k, (start + lead)[each]
+            far = np.minimum(lead[each], (part + 1) * step - 1)
+            n = far - np.maximum((lead - n + 1)[each], part * step) + 1
+            shared = hashes.of(at - part * step + offsets[text], length - step + 1)
+            anchor = ((anchor.view(np.uint64) * _BASE + part.astype(np.uint64)) ^ shared).view(np.int64)
+            start, place = at - far, (at - far) << 2 * _ROOM | far << _ROOM | n
+        else:
+            start = place = start[each] + k
+            n = 1
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(anchor[each]), pa.array((string + k.astype(np.uint64) if screen else string).view(np.int64)),
-                batch.column(0).take(pa.array(text)), pa.array(place[each] if screen else at),
+                pa.array(anchor), pa.array(hashes.of(start + offsets[text], n + length - 1).view(np.int64)),
+                batch.column(0).take(pa.array(text)), pa.array(place),
             ],
-            ["anchor", "string", "doc", "place"],
+            ["anchor", "content", "doc", "place"],
         )
 
 
@@ -177,27 +189,26 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     if not GRAM < length < 1 << _ROOM:
         raise ValueError(f"length must lie between {GRAM + 1} and {(1 << _ROOM) - 1}")
     texts = _texts(docs)
-    runs = texts.select("doc", "text").mapInArrow(
-        lambda b: _runs(b, length), "anchor long, content long, doc long, place long"
-    )
-    found = reliable_checkpoint(
-        runs.repartition("anchor").sortWithinPartitions("anchor", "content", "doc", "place")
-        .mapInArrow(_compared, "anchor long, doc long, place long, again boolean")
-    )
-
-    def spelled(runs: DataFrame, screen: bool) -> DataFrame:
-        listed = runs.groupBy("doc").agg(F.collect_set(F.struct("anchor", "place")).alias("runs"))
+    run = "anchor long, content long, doc long, place long"
+
+    def compared(runs: DataFrame) -> DataFrame:
+        return runs.repartition("anchor").sortWithinPartitions("anchor", "content", "doc", "place").mapInArrow(
+            _compared, "anchor long, doc long, place long, again boolean"
+        )
+
+    def spelled(runs: DataFrame, parts: int) -> DataFrame:
+        listed = runs.where("not again").groupBy("doc").agg(F.collect_set(F.struct("anchor", "place")).alias("runs"))
         return texts.join(listed, "doc").select("doc", "text", "runs", "doc_id").mapInArrow(
-            lambda b: _spelled(b, length, screen), "anchor long, string long, doc long, place long"
+            lambda b: _spelled(b, length, parts), run
         )
 
-    around = W.partitionBy("anchor", "string")
-    alike = spelled(found.where("not again"), True).withColumn("n", F.count(F.lit(1)).over(around)).where("n > 1")
+    whole = reliable_checkpoint(compared(texts.select("doc", "text").mapInArrow(lambda b: _runs(b, length), run)))
+    parts = compared(spelled(whole, _PARTS))
     place = F.struct("doc", "place")
-    strings = spelled(alike.select("anchor", "doc", "place"), False)
-    later = strings.withColumn("before", F.lag(place).over(around.orderBy("doc", "place"))).where(F.col("before") != place)
+    before = F.lag(place).over(W.partitionBy("anchor", "content").orderBy("doc", "place"))
+    later = spelled(parts, 1).withColumn("before", before).where(F.col("before") != place)
     start = F.shiftright("place", 2 * _ROOM)
-    spans = found.where("again").select(
+    spans = whole.union(parts).where("again").select(
         "doc", start.alias("start"), (start + F.col("place").bitwiseAND((1 << _ROOM) - 1) + length - 1).alias("end")
     ).union(later.select("doc", "place", F.col("place") + length))
     return spans.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
