@@ -65,8 +65,27 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
+def _run_batch(anchor: np.ndarray, content: np.ndarray, doc: pa.Array, place: np.ndarray) -> pa.RecordBatch:
+    """Runs, of which copies of another one in the batch are marked as such.
+
+    A copy needs no partner any more, so it gets an anchor of its own: of a
+    passage that very many texts share, few runs per batch meet in one task.
+    """
+    number = doc.to_numpy(zero_copy_only=False)
+    order = np.lexsort((place, number, content, anchor))
+    new = np.r_[True, (np.diff(anchor[order]) != 0) | (np.diff(content[order]) != 0)][: len(order)]
+    first = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    again = np.zeros(len(order), dtype=bool)
+    again[order] = (number[order] != number[first]) | (place[order] != place[first])
+    own = (number.astype(np.uint64) * _BASE ^ place.astype(np.uint64)) * _BASE
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.where(again, own.view(np.int64), anchor)), pa.array(content), doc, pa.array(place), pa.array(again)],
+        ["anchor", "content", "doc", "place", "again"],
+    )
+
+
 def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """(anchor, content, doc, place) of each run of starts.
+    """(anchor, content, doc, place, again) of each run of starts.
 
     ``place`` packs the first start, the bytes from there to the anchor and
     the number of starts.
@@ -88,12 +107,9 @@ def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
             first = np.flatnonzero(np.r_[True, (np.diff(at) != 0) | (np.diff(of) != 0)])
             start, n = whole[first], np.diff(np.r_[first, len(whole)])
             place = (start - offsets[of[first]]) << 2 * _ROOM | (at[first] - start) << _ROOM | n
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(grams[at[first]].view(np.int64)), pa.array(hashes.of(start, n + length - 1).view(np.int64)),
-                    batch.column(0).take(pa.array(of[first] + row)), pa.array(place),
-                ],
-                ["anchor", "content", "doc", "place"],
+            yield _run_batch(
+                grams[at[first]].view(np.int64), hashes.of(start, n + length - 1).view(np.int64),
+                batch.column(0).take(pa.array(of[first] + row)), place,
             )
 
 
@@ -103,7 +119,7 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Of the anchor that a batch ends in, the first and the last run are
     remembered for the next batch.
     """
-    held = np.empty((0, 4), dtype=np.int64)
+    held = np.empty((0, 5), dtype=np.int64)
     told = np.empty(0, dtype=bool)  # held rows that needn't be given any more
     for batch in batches:
         rows = np.concatenate([held, np.stack([x.to_numpy(zero_copy_only=False) for x in batch.columns], axis=1)])
@@ -116,7 +132,7 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         same_row = np.r_[False, (rows[1:] == rows[:-1]).all(axis=1)]
         starts = np.flatnonzero(new_anchor)
         several = np.repeat(np.add.reduceat(new_content.astype(np.int64), starts) > 1, np.diff(np.r_[starts, len(rows)]))
-        again = ~new_content & ~old & ~same_row
+        again = ~old & (rows[:, 4].astype(bool) | (~new_content & ~same_row))
         given = again | (new_content & several & ~known)
         yield pa.RecordBatch.from_arrays(
             [*(pa.array(rows[given, k]) for k in (0, 2, 3)), pa.array(again[given])],
@@ -131,7 +147,7 @@ def _spelled(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iter
     """The starts of the runs listed beside each text, split by their way to the anchor.
 
     With several ``parts``, starts whose ways fall into one part stay a run:
-    (anchor, content, doc, place), where the new ``anchor`` stands for the
+    (anchor, content, doc, place, again), where the new ``anchor`` stands for the
     bytes that all strings of such a part share, wherever the run was cut.
     Otherwise each start is a row of its own, ``content`` is its string and
     ``place`` its start in bytes.
@@ -162,13 +178,13 @@ def _spelled(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iter
         else:
             start = place = start[each] + k
             n = 1
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(anchor), pa.array(hashes.of(start + offsets[text], n + length - 1).view(np.int64)),
-                batch.column(0).take(pa.array(text)), pa.array(place),
-            ],
-            ["anchor", "content", "doc", "place"],
-        )
+        content, doc = hashes.of(start + offsets[text], n + length - 1).view(np.int64), batch.column(0).take(pa.array(text))
+        if parts > 1:
+            yield _run_batch(anchor, content, doc, place)
+        else:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(anchor), pa.array(content), doc, pa.array(place)], ["anchor", "content", "doc", "place"]
+            )
 
 
 def _number(doc_id: str) -> Column:
@@ -189,7 +205,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     if not GRAM < length < 1 << _ROOM:
         raise ValueError(f"length must lie between {GRAM + 1} and {(1 << _ROOM) - 1}")
     texts = _texts(docs)
-    run = "anchor long, content long, doc long, place long"
+    string = "anchor long, content long, doc long, place long"
+    run = f"{string}, again boolean"
 
     def compared(runs: DataFrame) -> DataFrame:
         return runs.repartition("anchor").sortWithinPartitions("anchor", "content", "doc", "place").mapInArrow(
@@ -199,7 +216,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def spelled(runs: DataFrame, parts: int) -> DataFrame:
         listed = runs.where("not again").groupBy("doc").agg(F.collect_set(F.struct("anchor", "place")).alias("runs"))
         return texts.join(listed, "doc").select("doc", "text", "runs", "doc_id").mapInArrow(
-            lambda b: _spelled(b, length, parts), run
+            lambda b: _spelled(b, length, parts), run if parts > 1 else string
         )
 
     whole = reliable_checkpoint(compared(texts.select("doc", "text").mapInArrow(lambda b: _runs(b, length), run)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pyarrow as pa
 
 from shopmart.llm import repeats
@@ -41,8 +42,9 @@ def test_documents_against_dictionary(documents):
 
 def test_comparison_does_not_depend_on_batches():
     rng = random.Random(10)
-    rows = sorted((rng.randrange(6), rng.randrange(4), rng.randrange(9), rng.randrange(3)) for _ in range(300))
-    names = ["anchor", "content", "doc", "place"]
+    rows = sorted((rng.randrange(6), rng.randrange(4), rng.randrange(9), rng.randrange(3), False) for _ in range(300))
+    rows += [(7, 1, 3, 1, True), (8, 1, 3, 2, False)]
+    names = ["anchor", "content", "doc", "place", "again"]
     whole = pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*rows)))))
 
     def collect(batches):
@@ -51,3 +53,11 @@ def test_comparison_does_not_depend_on_batches():
     expected = collect(iter([whole]))
     for size in (1, 2, 7, 50):
         assert collect(whole.slice(k, size) for k in range(0, len(rows), size)) == expected
+
+
+def test_copies_in_a_batch_do_not_meet_again():
+    anchor, content = np.array([5, 5, 5, 5, 6]), np.array([1, 1, 1, 2, 1])
+    doc, place = pa.array([9, 4, 4, 8, 2]), np.array([0, 7, 7, 0, 3])
+    batch = repeats._run_batch(anchor, content, doc, place).to_pydict()
+    assert batch["again"] == [True, False, False, False, False]
+    assert batch["anchor"][0] != 5 and batch["anchor"][1:] == [5, 5, 5, 6]
