@@ -20,6 +20,7 @@ from shopmart.operators import (
     customers,
     funnel,
     history,
+    insights,
     learning,
     orders,
     products,
@@ -28,9 +29,10 @@ from shopmart.operators import (
     staging,
     transforms,
 )
-from shopmart.plans import loads, marts
+from shopmart.plans import closing, loads, marts
 from shopmart.plans.models import DEFAULT_AS_OF, DEFAULT_RUN_TS, Models, models_from_dir
 from shopmart.session import new_work_dir, reliable_checkpoint
+from shopmart.sources.schemas import RAW_SCHEMAS
 from shopmart.sources.tables import read_source, table_path
 
 # Day range of the daily sales calendar.
@@ -734,3 +736,48 @@ def monthly_refund_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MONTHLY_REFUND_RATE_SQL = reports.MONTHLY_REFUND_RATE_SQL
+
+
+# Analyses across customers, baskets and months ------------------------------------
+
+def activity_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers moving between activity statuses from month to month."""
+    m = _models(spark, data_dir)
+    return insights.activity_migration(m.stg_customers, m.stg_orders)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products ordered together, with shares and lift."""
+    return insights.products_bought_together(read_source(spark, data_dir, "raw_order_items"))
+
+
+def customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person behind each customer account, by shared addresses."""
+    return insights.customer_identities(
+        read_source(spark, data_dir, "raw_customers"), read_source(spark, data_dir, "customer_extracts")
+    )
+
+
+def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, NULLs, distinct values and value range of every raw column."""
+    profiles = [insights.column_profiles(read_source(spark, data_dir, name), name) for name in RAW_SCHEMAS]
+    result = profiles[0]
+    for profile in profiles[1:]:
+        result = result.union(profile)
+    return result
+
+
+def monthly_close(spark: SparkSession, data_dir: str, closed_root: str | None = None) -> DataFrame:
+    """Close finished months into a stored table (a new one by default) and report corrections."""
+    return closing.close_months(
+        spark,
+        read_source(spark, data_dir, "order_feed"),
+        _models(spark, data_dir).stg_order_items,
+        closed_root or new_work_dir(spark, "monthly_close"),
+    )
+
+
+ACTIVITY_MIGRATION_SQL = insights.ACTIVITY_MIGRATION_SQL
+PRODUCTS_BOUGHT_TOGETHER_SQL = insights.PRODUCTS_BOUGHT_TOGETHER_SQL
+CUSTOMER_IDENTITIES_SQL = insights.CUSTOMER_IDENTITIES_SQL
+MONTHLY_CLOSE_SQL = closing.MONTHLY_CLOSE_SQL_TEMPLATE.format(stg_order_items=STG_ORDER_ITEMS_SQL)
