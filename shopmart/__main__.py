@@ -1,9 +1,11 @@
 """Run one job from the command line.
 
-    python -m shopmart JOB DATA_DIR [--out PATH] [--show N]
+    python -m shopmart JOB DATA_DIR [--as-of DATE] [--target PATH] [--out PATH] [--show N]
 
 JOB is a function of :mod:`shopmart.plans.jobs` (``python -m shopmart --list``
-prints them); DATA_DIR holds the raw Parquet tables.  With ``--out`` the
+prints them); DATA_DIR holds the raw Parquet tables.  Recency is measured up
+to ``--as-of``, today by default.  A job that keeps a stored table goes on from
+the one at ``--target``.  With ``--out`` the
 result is written as Parquet, replacing what is there; otherwise the first
 rows are printed.
 """
@@ -11,6 +13,7 @@ rows are printed.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -23,7 +26,7 @@ def available_jobs() -> dict:
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
         if not name.startswith("_")
         and fn.__module__ == jobs.__name__
-        and list(inspect.signature(fn).parameters) == ["spark", "data_dir"]
+        and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
@@ -31,6 +34,8 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m shopmart", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")
+    parser.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today(), help="date that stands in for today")
+    parser.add_argument("--target", help="stored table that the job goes on from or replaces")
     parser.add_argument("--out", help="write the result as Parquet here")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -42,14 +47,21 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in found or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing DATA_DIR; see --list")
+    options = {"target": args.target} if args.target else {}
+    if options and "target" not in inspect.signature(found[args.job]).parameters:
+        parser.error(f"{args.job} keeps no stored table, so it takes no --target")
     from shopmart.session import build_session
 
     spark = build_session(app_name=f"shopmart-{args.job}")
-    result = found[args.job](spark, args.data_dir)
-    if args.out:
-        result.write.mode("overwrite").parquet(args.out)
-    else:
-        result.show(args.show, truncate=False)
+    spark.conf.set(jobs.AS_OF_CONF, args.as_of.isoformat())
+    try:
+        result = found[args.job](spark, args.data_dir, **options)
+        if args.out:
+            result.write.mode("overwrite").parquet(args.out)
+        else:
+            result.show(args.show, truncate=False)
+    finally:
+        spark.conf.unset(jobs.AS_OF_CONF)
     return 0
 
 

@@ -1,6 +1,6 @@
-"""Approximate aggregates: distinct counts by HyperLogLog++ and quantiles by sketch.
+"""Approximate aggregates: distinct counts and quantiles by sketch.
 
-Both are mergeable sketches, so each task builds a partial sketch of fixed
+All are mergeable sketches, so each task builds partial sketches of bounded
 size and only sketches cross the shuffle; a product or month holding a large
 share of rows costs no more network than any other.
 """
@@ -12,22 +12,26 @@ from pyspark.sql import functions as F
 
 from shopmart.functions.calendar import month_start
 
-# Relative standard deviation asked of the distinct-count sketches, and the
-# accuracy of the quantile sketch (relative rank error is 1 / accuracy).
-DISTINCT_RSD = 0.01
+# Accuracy of the quantile sketch: relative rank error is 1 / accuracy.
+QUANTILE_ACCURACY = 10000
+# A product's sketch has up to 2 ** 14 registers, a standard error of about 1%.
+REACH_LOG_SIZE = 14
 # A month has tens of thousands of buyers; four standard errors stay within 2%.
 BUYERS_RSD = 0.004
-QUANTILE_ACCURACY = 10000
 
 
-def approx_product_reach(raw_order_items: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per product: exact line count and approximate distinct orders."""
+def approx_product_reach(raw_order_items: DataFrame, log_size: int = REACH_LOG_SIZE) -> DataFrame:
+    """Per product: exact line count and approximate distinct orders.
+
+    The sketches start small and grow with their product, so very many
+    products with few orders each cost no more than their ids.
+    """
     return (
         raw_order_items.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.approx_count_distinct("order_id", rsd).cast("double").alias("approx_orders"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("order_id", log_size)).cast("double").alias("approx_orders"),
         )
     )
 

@@ -44,8 +44,11 @@ def funnel_reach(
     c = F.col
     names = [entity] if isinstance(entity, str) else list(entity)
     key = c(names[0]) if len(names) == 1 else F.struct(*[c(n) for n in names])
-    relevant = events.where(c(type_col).isin(*steps)).select(
-        key.alias("entity"), c(type_col).alias("step_type"), c(ts).alias("ts")
+    # Stored once, so that the events are scanned once for all steps.
+    relevant = materialize(
+        events.where(c(type_col).isin(*steps)).select(
+            key.alias("entity"), c(type_col).alias("step_type"), c(ts).alias("ts")
+        )
     )
     first = materialize(
         relevant.where(c("step_type") == steps[0]).groupBy("entity").agg(F.min("ts").alias("reached_1"))

@@ -25,6 +25,9 @@ from pyspark.sql.window import Window
 from shopmart.session import reliable_checkpoint
 
 SEED = 42
+# Training reads the customers in this many parts, whatever the session's
+# shuffle partitions, so that the same customers give the same model.
+TRAINING_PARTS = 16
 
 # Customer features --------------------------------------------------------------
 
@@ -112,6 +115,7 @@ def customer_churn_model(
     cutoff: dt.date,
     horizon_days: int = 180,
     holdout_modulus: int = 5,
+    training_parts: int = TRAINING_PARTS,
 ) -> DataFrame:
     """Chance that each eligible customer places no order in the horizon after ``cutoff``.
 
@@ -130,6 +134,8 @@ def customer_churn_model(
         .withColumn("label", F.when(c("__bought"), F.lit(0)).otherwise(F.lit(1)).cast("int"))
         .withColumn("in_holdout", (c("customer_id") % holdout_modulus) == 0)
         .drop("__bought")
+        .repartition(training_parts, "customer_id")
+        .sortWithinPartitions("customer_id")
     )
     assembler = VectorAssembler(inputCols=CHURN_FEATURES, outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(

@@ -98,16 +98,26 @@ def cohort_retention(stg_customers: DataFrame, stg_orders: DataFrame) -> DataFra
     )
 
 
-def monthly_revenue_by_country(fct_orders: DataFrame) -> DataFrame:
-    """Completed orders, buyers and net revenue per order month and customer country."""
+def monthly_revenue_by_country(enriched: DataFrame, stg_customers: DataFrame) -> DataFrame:
+    """Completed orders, buyers and net revenue per order month and customer country.
+
+    Orders are summed per customer and month before the country joins, so a
+    wholesale customer is one row a month by then.
+    """
     c = F.col
+    monthly = (
+        enriched.where(c("is_completed") & c("order_date").isNotNull())
+        .groupBy("customer_id", cal.month_start(c("order_date")).alias("order_month"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("net_total").alias("revenue"))
+    )
+    countries = stg_customers.select("customer_id", c("country").alias("customer_country"))
     return (
-        fct_orders.where(c("is_completed") & c("order_date").isNotNull())
-        .groupBy(cal.month_start(c("order_date")).alias("order_month"), "customer_country")
+        monthly.join(countries, "customer_id", "left")
+        .groupBy("order_month", "customer_country")
         .agg(
-            F.count(F.lit(1)).alias("completed_orders"),
-            F.count_distinct("customer_id").alias("buyers"),
-            F.sum("net_total").cast("decimal(30,2)").alias("net_revenue"),
+            F.sum("orders").alias("completed_orders"),
+            F.count("customer_id").alias("buyers"),
+            F.sum("revenue").cast("decimal(30,2)").alias("net_revenue"),
         )
     )
 

@@ -40,13 +40,22 @@ CALENDAR_START = dt.date(2022, 1, 1)
 CALENDAR_END = dt.date(2024, 12, 31)
 
 
-def _models(spark: SparkSession, data_dir: str) -> Models:
-    return models_from_dir(spark, data_dir, DEFAULT_AS_OF, DEFAULT_RUN_TS)
+# Session setting with the date (as 2025-01-31) that stands in for today.
+AS_OF_CONF = "shopmart.asOf"
+
+
+def _as_of(spark: SparkSession) -> dt.date:
+    return dt.date.fromisoformat(spark.conf.get(AS_OF_CONF, DEFAULT_AS_OF.isoformat()))
+
+
+def _models(spark: SparkSession, data_dir: str, share_enriched: bool = False) -> Models:
+    as_of = _as_of(spark)
+    return models_from_dir(spark, data_dir, as_of, dt.datetime.combine(as_of, DEFAULT_RUN_TS.time()), share_enriched)
 
 
 def _fact_models(spark: SparkSession, data_dir: str) -> Models:
     """Models for jobs over the order fact, which reads the enriched orders twice."""
-    return models_from_dir(spark, data_dir, DEFAULT_AS_OF, DEFAULT_RUN_TS, share_enriched=True)
+    return _models(spark, data_dir, share_enriched=True)
 
 
 # Staging -------------------------------------------------------------------
@@ -109,7 +118,7 @@ def order_date_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     bounds = read_source(spark, data_dir, "raw_orders").agg(
         F.min("order_date").alias("start"), F.max("order_date").alias("end")
     )
-    return calendar.calendar_attributes(calendar.date_range_between(bounds), DEFAULT_AS_OF)
+    return calendar.calendar_attributes(calendar.date_range_between(bounds), _as_of(spark))
 
 
 INT_ORDERS_ENRICHED_SQL = orders.INT_ORDERS_ENRICHED_SQL
@@ -152,7 +161,8 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed orders, buyers and net revenue per order month and country."""
-    return reports.monthly_revenue_by_country(_fact_models(spark, data_dir).fct_orders)
+    m = _models(spark, data_dir)
+    return reports.monthly_revenue_by_country(m.int_orders_enriched, m.stg_customers)
 
 
 def daily_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,7 +234,10 @@ def check_positive_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_no_negative_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order fact rows with a negative net total."""
-    return quality.check_no_negative_order_totals(_fact_models(spark, data_dir).fct_orders)
+    m = _models(spark, data_dir)
+    # Filtered before customers join, so only the offending orders are stored.
+    negative = reliable_checkpoint(quality.check_no_negative_order_totals(m.int_orders_enriched))
+    return orders.fct_orders(negative, m.dim_customers, m.run_ts)
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,7 +310,7 @@ DEV_DAYS = 3
 def recent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders of the last few days on the development target."""
     return transforms.recent_rows(
-        read_source(spark, data_dir, "raw_orders"), "order_date", DEFAULT_AS_OF, DEV_DAYS, DEV_TARGET
+        read_source(spark, data_dir, "raw_orders"), "order_date", _as_of(spark), DEV_DAYS, DEV_TARGET
     )
 
 
@@ -373,9 +386,9 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 # Stored builds ---------------------------------------------------------------
 
-def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the five marts into a fresh folder under the shared work root."""
-    return marts.build_marts(_models(spark, data_dir), new_work_dir(spark, "marts"))
+def build_marts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Build the five marts, replacing those in the target folder (a new one by default)."""
+    return marts.build_marts(_models(spark, data_dir), target or new_work_dir(spark, "marts"))
 
 
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -463,10 +476,10 @@ RUN_DATA_TESTS_SQL = (
 HISTORY_AT = dt.datetime(2024, 11, 15, 0, 0, 0)
 
 
-def customers_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every extract through the type-2 history, writing it after each run."""
+def customers_snapshot(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Run every extract not yet in the target's type-2 history through it, writing after each run."""
     extracts = read_source(spark, data_dir, "customer_extracts")
-    return loads.snapshot_extract_runs(spark, extracts, new_work_dir(spark, "customers_snapshot"))
+    return loads.snapshot_extract_runs(spark, extracts, target or new_work_dir(spark, "customers_snapshot"))
 
 
 def customer_history_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -486,10 +499,10 @@ def orders_country_at_order_time(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def incremental_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the whole change feed into a fresh incremental target and return it."""
+def incremental_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load what the target (a new one by default) lacks of the change feed and return it."""
     feed = read_source(spark, data_dir, "order_feed")
-    return loads.load_orders_incrementally(spark, feed, new_work_dir(spark, "incremental_orders"))
+    return loads.load_orders_incrementally(spark, feed, target or new_work_dir(spark, "incremental_orders"))
 
 
 def incremental_skipped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -593,7 +606,7 @@ def customer_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers clustered by recency, frequency and spend, ranked by value."""
     m = _models(spark, data_dir)
     known = m.int_orders_enriched.join(m.stg_customers.select("customer_id"), "customer_id", "left_semi")
-    return learning.customer_value_clusters(known, DEFAULT_AS_OF)
+    return learning.customer_value_clusters(known, _as_of(spark))
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -767,13 +780,13 @@ def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
-def monthly_close(spark: SparkSession, data_dir: str, closed_root: str | None = None) -> DataFrame:
-    """Close finished months into a stored table (a new one by default) and report corrections."""
+def monthly_close(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Close finished months into the target table (a new one by default) and report corrections."""
     return closing.close_months(
         spark,
         read_source(spark, data_dir, "order_feed"),
         _models(spark, data_dir).stg_order_items,
-        closed_root or new_work_dir(spark, "monthly_close"),
+        target or new_work_dir(spark, "monthly_close"),
     )
 
 

@@ -98,3 +98,16 @@ def test_forecast_beats_flat_mean_on_held_out_weeks(spark, data_root):
         flat_err.append(abs(flat[r.category] - truth))
     assert len(model_err) == 12 * len(flat)
     assert np.mean(model_err) <= np.mean(flat_err)
+
+
+def test_churn_does_not_depend_on_shuffle_partitions(spark, data_root):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    found = []
+    try:
+        for partitions in ("4", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            rows = jobs.customer_churn_model(spark, f"{data_root}/sf0.01").collect()
+            found.append({r.customer_id: r.churn_probability for r in rows})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1]
