@@ -170,7 +170,9 @@ def _linked_in_variants(batches: Iterator[pa.RecordBatch], max_bits: int) -> Ite
 def _linked_by_midpoint(fps: DataFrame, max_bits: int) -> DataFrame:
     """Links among ``fps`` through the values at most one bit away from each."""
     bits = F.sequence(F.lit(0), F.lit(63))
-    around = F.concat(F.array("fp"), F.transform(bits, lambda i: F.col("fp").bitwiseXOR(F.expr("1L") * F.pow(F.lit(2), i).cast("long"))))
+    one = F.lit(1).cast("long")
+    flipped = F.transform(bits, lambda i: F.col("fp").bitwiseXOR(F.call_function("shiftleft", one, i)))
+    around = F.concat(F.array("fp"), flipped)
     near = (
         fps.select("fp", F.explode(around).alias("mid"))
         .groupBy("mid")

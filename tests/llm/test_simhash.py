@@ -88,6 +88,19 @@ def test_crowded_variants_lose_no_link(spark, max_bits):
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, expected.values()))
 
 
+@pytest.mark.parametrize("max_bits", [1, 2])
+def test_crowds_are_linked_across_the_top_bit(spark, max_bits):
+    rng = random.Random(63)
+    high, low, top = rng.getrandbits(31), rng.getrandbits(32), 1 << 63
+    # The pair shares each half with a crowd, so no variant compares it directly.
+    values = {high << 32 | low, high << 32 | low | top}
+    values |= {high << 32 | rng.getrandbits(32) for _ in range(100)}
+    values |= {rng.getrandbits(31) << 32 | low for _ in range(100)}
+    fps = spark.createDataFrame([(v - (1 << 64) if v & top else v,) for v in values], "fp long")
+    links = {frozenset((a, b)) for a, b in simhash.fingerprint_links(fps, max_bits).collect() if a != b}
+    assert links == {frozenset((high << 32 | low, (high << 32 | low) - top))}
+
+
 def test_one_document_of_each_group_stays(documents):
     rows = [(5, "one two three four"), (2, "one two three four"), (9, "something else entirely here"), (9, "something else entirely here"), (None, "x"), (4, "x")]
     docs = documents(rows).withColumn("fp", F.lit(1)).withColumn("node", F.lit("extra"))
