@@ -7,6 +7,10 @@ marked again and again, without overlap on either side, until none of
 ``min_match`` tokens is left.  The share of an item's tokens that is marked
 decides, so an item whose sentences come in another order is caught as well.
 
+In scripts written without spaces every character begins a token, which takes
+in the next few characters up to a punctuation mark or space: single characters
+recur too often to tell a copy.
+
 Documents are never shuffled whole: a bitmap of fixed size, which holds the
 benchmark's hashes, lets through the few seeds that the join can match.
 """
@@ -22,35 +26,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.llm.packed import pieces
+from shopmart.llm.scripts import PARTS, STANDS_ALONE, character_kinds
 from shopmart.session import reliable_checkpoint
 
 MIN_MATCH = 5
 COVERAGE = 0.5
 # The bitmap of benchmark hashes has 2 to this power bits (2 MB).
 BITMAP_POWER = 24
+# Characters in a token of a script without spaces.
+SPACELESS_LENGTH = 4
 
 _BASE, _INVERSE = np.uint64(0x9E3779B97F4A7C15), np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _STEP = np.uint64(0xD6E8FEB86659FD93)
-# A number for each byte; ASCII letters count as lower case, other ASCII signs part tokens.
+# A number for each byte; ASCII letters count as lower case.
 _VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
 _VALUES[65:91] = _VALUES[97:123]
-_IN_TOKEN = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+
+
+def _kinds(data: np.ndarray) -> np.ndarray:
+    """The kind of the character that each byte of UTF-8 text belongs to."""
+    table = character_kinds()
+    kinds = table[:128][data & 0x7F]
+    wide = np.flatnonzero(data >= 0x80)
+    if not len(wide):
+        return kinds
+    signs = data[wide]
+    leads = np.flatnonzero(signs >= 0xC0)
+    lead = signs[leads].astype(np.int32)
+    second, third, fourth = (np.r_[signs, 0, 0, 0][leads + k].astype(np.int32) & 0x3F for k in (1, 2, 3))
+    two, three = (lead & 0x1F) << 6 | second, (lead & 0xF) << 12 | second << 6 | third
+    four = (lead & 7) << 18 | second << 12 | third << 6 | fourth
+    point = np.where(lead < 0xE0, two, np.where(lead < 0xF0, three, four))
+    of_lead = np.r_[table[-1], table[np.minimum(point, len(table) - 1)]]
+    kinds[wide] = of_lead[np.cumsum(signs >= 0xC0)]
+    return kinds
 
 
 def token_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(row, hash) of each token of the texts; tokens are runs of letters, digits and non-ASCII characters."""
-    where = np.flatnonzero(_IN_TOKEN[data])
+    """(row, hash) of each token of the texts.
+
+    Tokens are what punctuation and spaces leave between them; in scripts
+    without spaces, SPACELESS_LENGTH characters from each one on.
+    """
+    kinds = _kinds(data)
+    where = np.flatnonzero(kinds != PARTS)
     if not len(where):
         return np.empty(0, np.int64), np.empty(0, np.uint64)
     signs = data[where]
+    alone = kinds[where] == STANDS_ALONE
+    row = np.searchsorted(offsets, where, side="right") - 1
+    begins = np.r_[True, (np.diff(where) > 1) | (np.diff(row) > 0) | (alone[1:] != alone[:-1])]
+    first = np.flatnonzero(begins)
+    end = np.r_[first[1:], len(where)]
+    if alone.any():
+        run = np.cumsum(begins)
+        first = np.flatnonzero(begins | (alone & (signs >= 0xC0)))
+        end = np.r_[first[1:], len(where)]
+        last_of_run = np.searchsorted(run[first], run[first], side="right") - 1
+        last = np.minimum(np.arange(SPACELESS_LENGTH - 1, len(first) + SPACELESS_LENGTH - 1), last_of_run)
+        end = np.where(alone[first], end[last], end)
     # Capitals from À to Þ are the second byte's 0x80-0x9E after 0xC3.
     accented = np.r_[False, (signs[:-1] == 0xC3) & (signs[1:] >= 0x80) & (signs[1:] <= 0x9E)]
     signs = np.where(accented, signs | 0x20, signs)
-    row = np.searchsorted(offsets, where, side="right") - 1
-    first = np.flatnonzero(np.r_[True, (np.diff(where) > 1) | (np.diff(row) > 0)])
-    powers = np.cumprod(np.full(len(signs), _BASE))
-    sums = np.add.reduceat(_VALUES[signs] * powers, first)
-    hashes = sums * np.cumprod(np.full(len(signs), _INVERSE))[first]
+    sums = np.r_[np.uint64(0), np.cumsum(_VALUES[signs] * np.cumprod(np.full(len(signs), _BASE)))]
+    hashes = (sums[end] - sums[first]) * np.cumprod(np.full(len(signs), _INVERSE))[first]
     return row[first], hashes ^ (hashes >> np.uint64(29))
 
 

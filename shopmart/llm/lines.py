@@ -8,7 +8,8 @@ least that many lines, that is, the places of one repeated run.  The first
 place keeps its lines and later ones lose them.
 
 A run must hold ``min_words`` words to count, so an ordinary short line that
-happens to recur stays, while short lines that recur together go.  A maximal
+happens to recur stays, while short lines that recur together go.  In scripts
+written without spaces each character counts as a word.  A maximal
 repeated run is the union of its shortest stretches that hold enough words, so
 only stretches of ``min_words`` lines or fewer are ranked, however long the run.
 """
@@ -26,6 +27,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopmart.llm.scripts import count_words
 from shopmart.session import reliable_checkpoint
 
 MIN_WORDS = 5
@@ -45,7 +47,7 @@ def _line_rows(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa
             if not lines:
                 continue
             n = len(lines)
-            words = np.r_[0, np.cumsum([len(x.split()) or 1 for x in lines])]
+            words = np.r_[0, np.cumsum([count_words(x) or 1 for x in lines])]
             reach = np.searchsorted(words, words[:-1] + min_words)
             back = np.searchsorted(words, words[1:] - min_words, side="right") - 1
             row += [k] * n

@@ -62,3 +62,30 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark, documents):
     assert sorted(r.doc_id for r in clean.collect()) == [3, 5, 6, 7, 8]
     assert leaks.find_leaks(docs.limit(0), benchmark).count() == 0
     assert leaks.without_leaks(docs, benchmark.limit(0)).count() == len(rows)
+
+
+def test_items_in_scripts_without_spaces_are_found(spark, documents):
+    items = [
+        "水的沸点是多少？在海平面上，水在一百摄氏度沸腾。",
+        "日本で一番高い山は何ですか。富士山です。",
+        "เมืองหลวงของประเทศไทยคือเมืองใด",
+        "“Quel est le plus long fleuve” — «de France»…",
+    ]
+    around = ["今天我们来看一道题目：{}这道题目并不难，请大家自己想一想", "次の問題を読んでください。{}答えは後で説明します", "คำถามต่อไปนี้ง่ายมาก{}ขอให้ทุกคนลองตอบ", "{}"]
+    copies = [text.format(item) for text, item in zip(around, items)]
+    copies[3] = "quel est le plus long fleuve de france"
+    rows = [*enumerate(copies), *((10 + k, text.format("") * 20) for k, text in enumerate(around[:3]))]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = leaks.find_leaks(documents(rows), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(k, k) for k in range(4)]
+    assert all(r.coverage > 0.8 for r in got)
+
+
+def test_tokens_of_mixed_scripts():
+    def tokens(text):
+        data = np.frombuffer(text.encode(), dtype=np.uint8)
+        return leaks.token_hashes(data, np.array([0, len(data)]))[1].tolist()
+
+    assert len(tokens("用Python编程，很好 été")) == 1 + 1 + 2 + 2 + 1
+    assert tokens("a，b\u3000c") == tokens("A b c")
+    assert tokens("一二三四五")[:1] == tokens("一二三四六")[:1] != tokens("一二三五")[:1]

@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from shopmart.llm import lines
+from shopmart.llm.scripts import count_words
 
 
 def _expected(rows, min_words):
@@ -59,3 +60,14 @@ def test_odd_rows(documents):
     assert got.columns == ["doc_id", "text", "lang", "source", "n_chars", "size", "n_removed"]
     assert sorted((r.doc_id or 0, r.text) for r in got.collect()) == [(0, line), (3, ""), (3, ""), (3, "another text")]
     assert lines.remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_repeated_lines_without_spaces_go(documents):
+    rows = [(1, "版权所有，未经许可不得转载\n甲"), (2, "版权所有，未经许可不得转载\n甲\n乙"), (3, "乙"), (4, "สงวนลิขสิทธิ์"), (5, "สงวนลิขสิทธิ์\nx")]
+    got = {r.doc_id: r.text for r in lines.remove_repeated_lines(documents(rows)).collect()}
+    assert got == {1: rows[0][1], 2: "乙", 3: "乙", 4: rows[3][1], 5: "x"}
+
+
+def test_words_of_a_line():
+    counts = {"a - b": 3, "don't stop": 2, "é\u00a0è": 2, "你好，世界": 4, "“使用Python编程”": 5, "see 東京, now": 4}
+    assert {text: count_words(text.encode()) for text in counts} == counts
