@@ -16,15 +16,14 @@ from pyspark.sql import functions as F
 from shopmart.llm import languages, leaks, lines, mixing, simhash
 from shopmart.session import new_work_dir
 
-# Share of its letters that a document's language must have.
-LEAST_SHARE = 0.5
-
 
 def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters or without a main language; label those that had no label."""
+    """Drop documents without letters; label those that had no label, if there are labels to learn from."""
     model = languages.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = languages.identify_languages(docs, model, docs.columns)
-    kept = judged.where((F.col("lang_pred") != languages.UNKNOWN) & (F.col("score") >= LEAST_SHARE))
+    kept = judged.where(F.col("lang_pred") != languages.UNKNOWN)
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
