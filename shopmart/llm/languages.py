@@ -22,7 +22,7 @@ from shopmart.llm.packed import pieces, slices
 UNKNOWN = "und"
 # Hashed trigrams that a model tells apart.
 GRAMS = 1 << 16
-# About how many labelled documents of each language a model is fitted on.
+# About how many different labelled texts of each language a model is fitted on.
 DOCS_PER_LANGUAGE = 1000
 # Log-odds that a change of language must outweigh.
 SWITCH_PENALTY = 12.0
@@ -126,17 +126,17 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_languages(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel:
     """Learn from (text, lang) rows; rows without lang or text are left out.
 
-    About ``docs_per_language`` documents of each language are used, chosen by
-    a hash of the text.  Only counts per trigram and language reach the driver:
+    About ``docs_per_language`` different texts of each language are used,
+    chosen by a hash of the text; copies count once.  Only counts per trigram and language reach the driver:
     at most GRAMS of them for each language.
     """
-    labelled = labelled.select("text", "lang").where("lang is not null and text is not null")
-    rows = labelled.groupBy("lang").count()
+    labelled = labelled.where("lang is not null and text is not null").select("text", "lang", F.xxhash64("text").alias("key"))
+    rows = labelled.select("lang", "key").distinct().groupBy("lang").count()
     share = rows.select(F.col("lang").alias("of"), (F.lit(docs_per_language) / F.col("count")).alias("share"))
-    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
+    chance = F.pmod("key", F.lit(1 << 20)) / (1 << 20)
     sample = labelled.join(F.broadcast(share), F.col("lang") == F.col("of")).where(chance < F.col("share"))
     counts = (
-        sample.select("text", "lang").mapInArrow(_count, "lang string, kind int, item int, n long")
+        sample.groupBy("lang", "key").agg(F.first("text").alias("text")).select("text", "lang").mapInArrow(_count, "lang string, kind int, item int, n long")
         .groupBy("lang", "kind", "item").agg(F.sum("n").alias("n")).toPandas()
     )
     languages = sorted(counts["lang"].unique())

@@ -63,3 +63,12 @@ def test_model_without_labels_knows_no_language(spark, documents):
     empty = languages.fit_languages(spark.createDataFrame([], "text string, lang string"))
     got = languages.identify_languages(documents([(1, "words"), (2, None)]), empty).collect()
     assert [r.lang_pred for r in got] == ["und", "und"]
+
+
+def test_copies_of_a_text_count_once(documents):
+    texts = {f"l{k}": f"{chr(97 + k) * 3} some words of language {k}" for k in range(8)}
+    copies = documents([(i, text, None, lang) for lang, text in texts.items() for i in range(40)])
+    model = languages.fit_languages(copies, docs_per_language=1)
+    once = languages.fit_languages(documents([(0, text, None, lang) for lang, text in texts.items()]))
+    assert model.languages == sorted(texts)
+    assert (model.scores == once.scores).all()
