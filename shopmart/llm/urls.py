@@ -9,6 +9,8 @@ their own, unless another of them is explicitly allowed.
 
 from __future__ import annotations
 
+from urllib.parse import urljoin
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,14 +45,25 @@ def usual_form(url: Column) -> Column:
     )
 
 
+def _resolved(page, target):
+    """``target`` as seen from the address ``page``; null if they make no address."""
+    try:
+        return urljoin(page, target) if page else None
+    except ValueError:
+        return None
+
+
 def declared_links(pages: DataFrame) -> DataFrame:
-    """(url, target): canonical links and immediate refreshes named in the pages' ``html``."""
+    """(url, target): canonical links and immediate refreshes named in the pages' ``html``, relative ones resolved."""
     tag = F.regexp_extract("html", r"""(?i)<link\b[^>]*\brel=["']?canonical\b[^>]*>""", 0)
     canonical = F.regexp_extract(tag, r"""(?i)\bhref=["']?([^"'\s>]+)""", 1)
     refresh = F.regexp_extract(
         "html", r"""(?i)<meta\b[^>]*\bhttp-equiv=["']?refresh["']?[^>]*?\burl=["']?([^"'\s>]+)""", 1
     )
-    return pages.select("url", F.explode(F.array(canonical, refresh)).alias("target")).where("target like '%://%'")
+    named = pages.select("url", F.explode(F.array(canonical, refresh)).alias("target")).where("target != ''")
+    absolute = F.col("target").rlike(r"(?i)^[a-z][a-z0-9+.-]*://")
+    relative = named.where(~absolute).select("url", F.udf(_resolved, "string")("url", "target").alias("target"))
+    return named.where(absolute).union(relative.where("target like '%://%'"))
 
 
 def matching_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -43,3 +43,16 @@ def test_links_declared_in_pages(spark):
     ]
     pages = spark.createDataFrame([(f"u{k}", h) for k, h in enumerate(html)], "url string, html string")
     assert sorted(map(tuple, urls.declared_links(pages).collect())) == [("u0", "http://a.com/1"), ("u1", "http://a.com/2"), ("u3", "http://a.com/3")]
+
+
+def test_relative_links_are_resolved(spark):
+    rows = [
+        ("http://a.org/x/y", '<link rel="canonical" href="/a">'),
+        ("http://a.org/x/y", '<meta http-equiv="refresh" content="0; url=b?q=1">'),
+        ("http://a.org/x", '<link rel="canonical" href="//b.org/c">'),
+        ("http://a.org/x", '<link rel="canonical" href="https://c.org/d">'),
+        ("http://a.org/x", '<link rel="canonical" href="mailto:x">'),
+        (None, '<link rel="canonical" href="/a">'),
+    ]
+    links = urls.declared_links(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert sorted(r.target for r in links) == ["http://a.org/a", "http://a.org/x/b?q=1", "http://b.org/c", "https://c.org/d"]
