@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmart.llm import exact, languages, leaks, lines, mixing, personal, repeats, simhash, urls
+from shopmart.llm import (
+    clusters, divergence, exact, languages, leaks, lines, mixing, neighbours, personal, repeats, simhash, urls,
+)
 
 # Which pages a crawl may use: (host with its subdomains, path prefix, verdict).
 PAGE_RULES = [
@@ -73,3 +75,19 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without strings of 100 bytes that occur earlier, as a digest."""
     cut = repeats.without_repeats(_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each embedding after ten rounds of k-means from eight vectors."""
+    return clusters.cluster_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the words of each source differ from those of others in its language, and by which terms."""
+    return divergence.source_divergence(_table(spark, data_dir, "documents"))
