@@ -8,16 +8,14 @@ that number times the divergence of the two shares, summed over all pairs of
 counts, is the divergence of the sources.  Terms that a source lacks are the
 complement of its bitmaps.
 
-Terms are dealt to chunks.  Rare terms have few different counts and share
-large chunks; frequent ones, nearly each with a count of its own, go to small
-chunks, so that the bitmaps of a chunk stay few or short.  Sums over chunks add
+Terms of like frequency are dealt to chunks.  Rare terms have few different
+counts and share large chunks; frequent ones, nearly each with a count of its
+own, go to small chunks, so that the bitmaps of a chunk stay few or short.  Sums over chunks add
 up.  Languages with many sources are compared block by block.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,50 +25,57 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from shopmart.llm.packed import PIECE_BYTES, slices
+from shopmart.llm.packed import pieces
 from shopmart.session import reliable_checkpoint
 
-# Letters and all characters beyond ASCII.
-TERM = re.compile(rb"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
+# Each byte in lower case; 0 for ASCII characters other than letters, which part terms.
+_LOWER = np.array([ord(chr(b).lower()) if chr(b).isalpha() else 0 for b in range(128)] + list(range(128, 256)), dtype=np.uint8)
 PARTS = 1_000_000_000
-# Occurrences in the language up to which a term counts as rare, and terms per chunk.
-RARE, RARE_CHUNK, CHUNK = 32, 4096, 64
+# Terms per chunk: the most, the fewest, and the occurrences of all terms that it may hold in between.
+LARGEST_CHUNK, SMALLEST_CHUNK, OCCURRENCES = 4096, 64, 1 << 17
 # Sources of one language that a task compares with as many others.
 SOURCES = 32
-# Different terms counted before a task passes its counts on.
-TERMS_HELD = 200_000
+# Bytes of text whose terms are counted at a time; a longer text is counted as a whole.
+TEXT_AT_ONCE = 16 << 20
+
+
+def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Every term of some texts in turn, and the text each is from."""
+    low = _LOWER[data]
+    inside = low > 0
+    starts = inside.copy()
+    starts[1:] &= ~inside[:-1]
+    first = offsets[:-1][np.diff(offsets) > 0]
+    starts[first] = inside[first]  # a term never goes on into the next text
+    begins = np.flatnonzero(starts)
+    letters = np.cumsum(inside)
+    ends = np.r_[letters[begins] - 1, letters[-1:]] if len(begins) else np.zeros(1)
+    packed = pa.py_buffer(low[inside]), pa.py_buffer(ends.astype(np.int32))
+    terms = pa.Array.from_buffers(pa.binary(), len(begins), [None, packed[1], packed[0]])
+    return terms.dictionary_encode(), np.searchsorted(offsets, begins, side="right") - 1
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences and documents per language, source and term, added up within a task as far as memory allows."""
-    counts, documents, held = defaultdict(Counter), defaultdict(Counter), 0
-
-    def told() -> Iterator[pa.RecordBatch]:
-        for (lang, source), terms in counts.items():
-            n = len(terms)
+    """Occurrences and documents per language, source and term of each batch."""
+    for batch in batches:
+        for row, data, offsets in pieces(batch.column(2), TEXT_AT_ONCE):
+            terms, text = _terms(data, offsets)
+            if not len(terms):
+                continue
+            groups = pa.StructArray.from_arrays([batch.column(k).slice(row, len(offsets) - 1) for k in (0, 1)], ["lang", "source"])
+            known: dict[tuple, int] = {}
+            group = np.array([known.setdefault(tuple(g.values()), k) for k, g in enumerate(groups.to_pylist())])
+            size, code = len(terms.dictionary), terms.indices.to_numpy().astype(np.int64)
+            found, n = np.unique(group[text] * size + code, return_counts=True)
+            once = np.sort(text * size + code)
+            once = once[np.r_[True, once[1:] != once[:-1]]]
+            documents = np.unique(group[once // size] * size + once % size, return_counts=True)[1]
+            origin = groups.take(pa.array(found // size))
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([lang] * n, pa.string()), pa.array([source] * n, pa.string()),
-                    pa.array(terms.keys(), pa.binary()).cast(pa.string()), pa.array(terms.values(), pa.int64()),
-                    pa.array([documents[lang, source][t] for t in terms], pa.int64()),
-                ],
+                [*origin.flatten(), terms.dictionary.take(pa.array(found % size)).cast(pa.string()), pa.array(n), pa.array(documents)],
                 ["lang", "source", "term", "n", "documents"],
             )
 
-    for batch in slices(batches, 2, 4 * PIECE_BYTES):
-        for lang, source, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).cast(pa.binary()).to_pylist()):
-            found = Counter(TERM.findall(text.lower()))
-            group = counts[lang, source]
-            held -= len(group)
-            group.update(found)
-            held += len(group)
-            documents[lang, source].update(found.keys())
-        if held > TERMS_HELD:
-            yield from told()
-            counts.clear(), documents.clear()
-            held = 0
-    yield from told()
-
 
 def share(count: Column, all_counts: Column, terms: Column) -> Column:
     """1 + floor(10^9 * (count + 1) / (all_counts + terms)), exactly."""
@@ -129,13 +134,19 @@ def chunk_divergences(chunk: pa.Table) -> pa.Table:
     return pa.table([lang, names.dictionary.take(pa.array(x)), names.dictionary.take(pa.array(y)), pa.array(value)], ["lang", "source", "item", "value"])
 
 
+def _chunked(kept: DataFrame) -> DataFrame:
+    """``kept`` (lang, term, total) with the chunk of each term."""
+    kept = kept.withColumn("band", F.expr("cast(floor(log2(total)) as int)"))
+    size = F.greatest(F.lit(SMALLEST_CHUNK), F.least(F.lit(LARGEST_CHUNK), F.lit(OCCURRENCES) / F.pow(F.lit(2), F.col("band") + 1)))
+    bands = kept.groupBy("lang", "band").agg(F.count(F.lit(1)).alias("n")).select("lang", "band", F.ceil(F.col("n") / size).alias("chunks"))
+    chunk = F.struct("band", F.pmod(F.xxhash64("term"), F.col("chunks")).alias("number"))
+    return kept.join(bands, ["lang", "band"]).select("lang", "term", "total", chunk.alias("chunk"))
+
+
 def _pairs(counts: DataFrame, groups: DataFrame) -> DataFrame:
     """(lang, source, item, value) for each two sources of a language, from the shares of the terms they have."""
-    chunk = F.when(F.col("total") <= RARE, -1 - F.pmod(F.xxhash64("term"), F.greatest(F.lit(1), F.expr(f"terms div {RARE_CHUNK}")))).otherwise(
-        F.pmod(F.xxhash64("term"), F.greatest(F.lit(1), F.expr(f"terms div {CHUNK}")))
-    )
     none = F.lit(None).cast("long")
-    terms = counts.select("lang", "source", "zero", "blocks", "block", "term", "p", chunk.alias("chunk"), none.alias("size"))
+    terms = counts.select("lang", "source", "zero", "blocks", "block", "term", "p", "chunk", none.alias("size"))
     chunks = terms.select("lang", "chunk", "term").distinct().groupBy("lang", "chunk").agg(F.count(F.lit(1)).alias("size"))
     sources = groups.join(chunks, "lang").select(
         "lang", "source", "zero", "blocks", "block", F.lit(None).cast("string").alias("term"), F.lit(0).cast("long").alias("p"), "chunk", "size"
@@ -170,7 +181,7 @@ def source_divergence(docs: DataFrame, min_documents: int = 3, top_terms: int =
     found = texts.mapInArrow(_term_counts, "lang string, source string, term string, n long, documents long")
     counts = reliable_checkpoint(found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")))
     kept = counts.groupBy("lang", "term").agg(F.sum("n").alias("total"), F.sum("documents").alias("documents"))
-    kept = reliable_checkpoint(kept.where(F.col("documents") >= min_documents).drop("documents"))
+    kept = reliable_checkpoint(_chunked(reliable_checkpoint(kept.where(F.col("documents") >= min_documents).drop("documents"))))
     counts = reliable_checkpoint(counts.drop("documents").join(kept, ["lang", "term"]))
 
     languages = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("total").alias("lang_total"))

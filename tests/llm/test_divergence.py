@@ -43,8 +43,8 @@ def _expected(rows, top):
 
 @pytest.mark.parametrize("small", [False, True])
 def test_equals_count_of_every_term(documents, monkeypatch, small):
-    if small:  # many chunks and blocks, and counts passed on often
-        for name, value in {"RARE": 3, "RARE_CHUNK": 40, "CHUNK": 5, "SOURCES": 2, "TERMS_HELD": 50}.items():
+    if small:  # many chunks and blocks
+        for name, value in {"LARGEST_CHUNK": 40, "SMALLEST_CHUNK": 5, "OCCURRENCES": 200, "SOURCES": 2}.items():
             monkeypatch.setattr(divergence, name, value)
     rng = random.Random(9)
     words = ["the", "The", "été", "ÉTÉ", "漢字", "a1b", "x-y"] + [f"w{chr(97 + i)}{chr(97 + j)}" for i in range(9) for j in range(20)]
