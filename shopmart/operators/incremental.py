@@ -43,8 +43,8 @@ def stage_feed(order_feed: DataFrame) -> DataFrame:
 def latest_per_key(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
     """The row with the greatest ``order_col`` for each key.
 
-    One hash aggregate keeping the maximum (order, row) pair per key, so a
-    key's rows are combined map-side before the shuffle.
+    One aggregate keeps the maximum (order, row) pair per key, so a key's rows
+    are combined before the shuffle.
     """
     others = [c for c in df.columns if c not in keys]
     packed = F.struct(F.col(order_col).alias("__order"), *[F.col(c) for c in others])

@@ -216,14 +216,14 @@ def classify_order_lines(raw_order_items: DataFrame, raw_orders: DataFrame, raw_
     """Every raw line with ``reason``: its first failing rule, or 'valid'.
 
     Parent existence is a left join against each parent's distinct keys
-    flagged with a marker column; a product (or order) holding a large share
-    of lines is split across tasks by
+    flagged with a marker column; a product holding a large share of lines is
+    split across tasks by
     :func:`~shopmart.operators.joins.skew_split_join`.
     """
     c = F.col
     orders = raw_orders.select("order_id").distinct().withColumn("__order_found", F.lit(True))
     products = raw_products.select("product_id").distinct().withColumn("__product_found", F.lit(True))
-    lines = skew_split_join(raw_order_items, orders, "order_id", "left")
+    lines = raw_order_items.join(orders, "order_id", "left")
     lines = skew_split_join(lines, products, "product_id", "left")
     reason = (
         F.when(c("__order_found").isNull(), "unknown_order")

@@ -28,8 +28,9 @@ from shopmart.operators import (
     reports,
     staging,
     transforms,
+    visits,
 )
-from shopmart.plans import closing, loads, marts
+from shopmart.plans import closing, loads, marts, views
 from shopmart.plans.models import DEFAULT_AS_OF, DEFAULT_RUN_TS, Models, models_from_dir
 from shopmart.session import new_work_dir, reliable_checkpoint
 from shopmart.sources.schemas import RAW_SCHEMAS
@@ -794,3 +795,26 @@ ACTIVITY_MIGRATION_SQL = insights.ACTIVITY_MIGRATION_SQL
 PRODUCTS_BOUGHT_TOGETHER_SQL = insights.PRODUCTS_BOUGHT_TOGETHER_SQL
 CUSTOMER_IDENTITIES_SQL = insights.CUSTOMER_IDENTITIES_SQL
 MONTHLY_CLOSE_SQL = closing.MONTHLY_CLOSE_SQL_TEMPLATE.format(stg_order_items=STG_ORDER_ITEMS_SQL)
+
+
+# Customers' next steps -----------------------------------------------------------
+
+def publish_staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging models as named views that always show the current raw data, with their row counts."""
+    return views.publish_staging_views(spark, data_dir)
+
+
+def last_visit_before_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The site visit that each order is credited to, with the page or campaign link where it began."""
+    return visits.last_visit_before_order(read_source(spark, data_dir, "order_feed"), read_source(spark, data_dir, "web_events"))
+
+
+def time_to_next_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon customers order again after each order, counting those who haven't yet."""
+    customers, orders = (read_source(spark, data_dir, name) for name in ("raw_customers", "raw_orders"))
+    return visits.time_to_next_order(customers, orders, CALENDAR_END)
+
+
+PUBLISH_STAGING_VIEWS_SQL = views.PUBLISHED_VIEWS_SQL
+LAST_VISIT_BEFORE_ORDER_SQL = visits.LAST_VISIT_BEFORE_ORDER_SQL
+TIME_TO_NEXT_ORDER_SQL = visits.TIME_TO_NEXT_ORDER_SQL_TEMPLATE.format(as_of=CALENDAR_END)

@@ -3,7 +3,6 @@
 from shopmart.sources.schemas import RAW_SCHEMAS, SEED_TABLES
 from shopmart.sources.tables import (
     load_csv,
-    publish_view,
     read_source,
     table_path,
     write_csv,
@@ -14,7 +13,6 @@ __all__ = [
     "RAW_SCHEMAS",
     "SEED_TABLES",
     "load_csv",
-    "publish_view",
     "read_source",
     "table_path",
     "write_csv",

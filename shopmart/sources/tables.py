@@ -90,9 +90,3 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Make ``df`` queryable by name; it is recomputed on every read."""
-    df.createOrReplaceTempView(name)
-    return df

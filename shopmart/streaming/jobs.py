@@ -182,7 +182,7 @@ def live_event_counts_stream(
 
     Repeated deliveries are dropped by event id in the stream's state, kept
     until the watermark (the latest event time seen minus ``lateness``)
-    passes them; events later than that are admitted and counted.  The
+    passes them; events later than that are dropped.  The
     aggregate runs in update mode, and each batch's updated counts replace
     the stored counts of their (hour, type).
     """

@@ -1,6 +1,6 @@
 """A small shop worked out by hand, through every mart.
 
-The orders, products and customers are made up for this test.
+The orders, products and customers restate published example data of a shop.
 """
 
 from __future__ import annotations
