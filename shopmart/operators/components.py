@@ -3,9 +3,11 @@
 Alternating large-star and small-star steps: each step points the neighbours
 of every node at the smallest one, so the edge table itself converges to one
 star per component.  A step is a minimum per node (combined before the
-shuffle, so a hub costs one row per task) and a join back, whose uneven
-partitions adaptive execution splits.  The edge table is checkpointed after
-each round; only two numbers per round reach the driver.
+shuffle, so a hub costs one row per task) and a join back.  The minimums are
+stored before that join: adaptive execution splits the edges of a hub over
+several tasks only where both sides of a join come straight from a shuffle.
+The edge table is checkpointed after each round; only two numbers per round
+reach the driver.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(
         edges.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
     )
-    least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    least = reliable_checkpoint(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")))
     return both.where(F.col("v") > F.col("u")).join(least, "u").select(
         F.col("v").alias("a"), F.col("m").alias("b")
     )
@@ -36,7 +38,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """A node and its neighbours below it are tied to the smallest of them."""
-    least = edges.groupBy("hi").agg(F.min("lo").alias("m"))
+    least = reliable_checkpoint(edges.groupBy("hi").agg(F.min("lo").alias("m")))
     return edges.join(least, "hi").select(F.col("lo").alias("a"), F.col("m").alias("b")).union(
         least.select(F.col("hi").alias("a"), F.col("m").alias("b"))
     )
