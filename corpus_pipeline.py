@@ -1,7 +1,8 @@
 """Prepare a training corpus from a folder of tables, stage by stage.
 
 Each stage takes the documents that the one before it left, and its result is
-written as Parquet and read again, so a failed stage starts from stored rows.
+written as Parquet and read again.  A run that is given the folder of an earlier
+one goes on after the last stage that was completed there.
 All stages but the last return the columns of ``documents``; the last returns
 the mix.
 """
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shopmart.llm import languages, leaks, lines, mixing, simhash
 from shopmart.session import new_work_dir
+from shopmart.sources import versions
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -22,9 +24,13 @@ def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     model = languages.fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = languages.identify_languages(docs, model, docs.columns)
-    kept = judged.where(F.col("lang_pred") != languages.UNKNOWN)
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    # Numbered names keep the columns apart from those that identification adds.
+    numbered = {name: f"column_{k}" for k, name in enumerate(docs.columns)}
+    own = docs.select("text", *[F.col(f"`{name}`").alias(number) for name, number in numbered.items()])
+    judged = languages.identify_languages(own, model, list(numbered.values())).where(F.col("lang_pred") != languages.UNKNOWN)
+    values = {name: F.col(number) for name, number in numbered.items()}
+    values["lang"] = F.coalesce(numbered["lang"], "lang_pred")
+    return judged.select(*[value.alias(name) for name, value in values.items()])
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -57,11 +63,12 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table of ``data_dir``."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    folder = new_work_dir(spark, "corpus")
-    for name, stage in STAGES:
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+def run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """All stages over the ``documents`` table of ``data_dir``, each stored as a version in ``folder``."""
+    folder = folder or new_work_dir(spark, "corpus")
+    done = versions.latest_version(spark, folder) or 0
+    docs = versions.read_version(spark, folder, done) if done else spark.read.parquet(f"{data_dir}/documents.parquet")
+    for number, (_, stage) in enumerate(STAGES[done:], done + 1):
+        versions.write_version(stage(spark, docs, data_dir), folder, number)
+        docs = versions.read_version(spark, folder, number)
     return docs

@@ -60,12 +60,12 @@ def _characters() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass
 class Words:
-    """The words (runs of letters) of a run of texts."""
+    """The words (runs of letters of one script) of a run of texts."""
 
     doc: np.ndarray  # row of each word
     start: np.ndarray  # first character within its text
     letters: np.ndarray  # length
-    script: np.ndarray  # script of the first letter
+    script: np.ndarray  # script of its letters
     grams: np.ndarray  # hashed trigram of each letter of all words
     first: np.ndarray  # position in grams of each word's first letter
 
@@ -79,7 +79,8 @@ def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     where = np.flatnonzero(letter[points])
     doc = np.searchsorted(texts, where, side="right") - 1
     begins = np.ones(len(where), dtype=bool)
-    begins[1:] = (np.diff(where) > 1) | (np.diff(doc) > 0)
+    own = script[points[where]]
+    begins[1:] = (np.diff(where) > 1) | (np.diff(doc) > 0) | (own[1:] != own[:-1])
     ends = np.r_[begins[1:], True][: len(where)]
     low = lower[points[where]]
     left = np.where(begins, 0, np.r_[0, low[:-1]][: len(low)]).astype(np.uint32)
@@ -89,7 +90,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     first = np.flatnonzero(begins)
     return Words(
         doc=doc[first], start=where[first] - texts[doc[first]], letters=np.diff(np.r_[first, len(where)]),
-        script=script[points[where[first]]], grams=grams, first=first,
+        script=own[first], grams=grams, first=first,
     )
 
 

@@ -118,7 +118,8 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         )
     )
     ranks = suffix_ranks(lines, min_words)
-    shared = lines.join(_repeated(lines, ["line"]), "line", "left_semi")
+    # Joined by place, since a very common line would gather in one task.
+    shared = lines.join(ranks.where("size = 1").select("doc_id", "text_key", "place"), ["doc_id", "text_key", "place"], "left_semi")
     stretches = (
         shared.where("ahead > 0").select("doc_id", "text_key", "place", F.col("ahead").alias("lines"))
         .union(shared.where("behind > 0").select("doc_id", "text_key", F.expr("place - behind + 1"), "behind"))
@@ -134,7 +135,8 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .select("lines", "head", "tail", "doc_id", "text_key", "place")
     )
     place = F.struct("doc_id", "text_key", "place")
-    first = runs.groupBy("lines", "head", "tail").agg(F.min(place).alias("first"))
+    # Stored first, so that adaptive execution can split the copies of a very common run.
+    first = reliable_checkpoint(runs.groupBy("lines", "head", "tail").agg(F.min(place).alias("first")))
     return (
         runs.join(first, ["lines", "head", "tail"])
         .where(place != F.col("first"))

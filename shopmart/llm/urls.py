@@ -110,7 +110,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame, links: DataFrame | None = No
     if links is not None:
         edges = edges.union(links)
     members = connected_components(edges)
-    blocked = (
+    blocked = reliable_checkpoint(
         members.join(ruled, F.col("node") == F.col("url"))
         .groupBy("root")
         .agg(F.bool_or(F.col("verdict") == ALLOW).alias("allowed"))

@@ -72,3 +72,12 @@ def test_copies_of_a_text_count_once(documents):
     once = languages.fit_languages(documents([(0, text, None, lang) for lang, text in texts.items()]))
     assert model.languages == sorted(texts)
     assert (model.scores == once.scores).all()
+
+
+def test_words_end_where_the_script_changes(documents):
+    chinese, english = "股市场今天上涨", "the market rose today"
+    model = languages.fit_languages(documents([(1, chinese, None, "zh"), (2, english, None, "en")]))
+    rows = [(1, "A股市场今天上涨"), (2, "today" + chinese), (3, "市场 the market rose")]
+    got = {r.doc_id: r for r in languages.identify_languages(documents(rows), model).collect()}
+    assert {i: r.lang_pred for i, r in got.items()} == {1: "zh", 2: "zh", 3: "en"}
+    assert [(s.start, s.end, s.lang) for s in got[2].spans] == [(0, 5, "en"), (5, 12, "zh")]
