@@ -4,15 +4,20 @@ Strict patterns give spans that always count.  Wider patterns propose more:
 spelled-out addresses, numbers without a country code, cards with a wrong check
 digit.  Three labelers vote on every candidate: its form, a gazetteer of known
 endings and prefixes, and cue words before it.  Expectation-maximisation
-estimates how reliable each labeler is from the votes alone; the resulting
-probabilities train a classifier that decides on the proposed spans.
-
-Only counts per combination of votes, a few dozen rows, are worked on in the
-estimation.  Everything is DataFrame operations.
+estimates how reliable each labeler is from the votes alone.  The resulting
+probabilities train a classifier on what a span looks like: its kind, length
+and separators, what stands right before it, and the labelers' votes.  The form
+labeler only votes on what a strict pattern matched, so a malformed address
+or card counts as such, and a number in another notation is not held against
+itself.
+
+Only counts per combination of votes and features, a few thousand rows at most,
+are worked on in the estimation.  Everything is DataFrame operations.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import log
 
@@ -33,12 +38,12 @@ STRICT = {
 }
 WIDE = {
     "email": r"(?i)\b[a-z0-9._%+-]{1,64} ?[\[(]at[\])] ?[a-z0-9-]{1,63}(?:(?:\.| ?[\[(]dot[\])] ?)[a-z0-9-]{1,63}){1,8}",
-    "phone": r"(?<![0-9+()-])\(?[0-9]{2,4}\)?[\x20.-][0-9]{3,4}[\x20.-][0-9]{3,4}(?![0-9-])",
+    "phone": r"(?<![0-9+()-])(?<![0-9]\.)\(?[0-9]{2,4}\)?[\x20.-][0-9]{3,4}[\x20.-][0-9]{3,4}(?![0-9-]|\.[0-9])",
 }
 # Common endings of addresses, first digits of cards, public networks and area codes.
 GAZETTEER = {
     "email": r"(?i)(?:com|org|net|edu|gov|info|io|eu|uk|de|fr|es|it|nl|ch|at)$",
-    "ip": r"^(?!0|10\.|127\.|169\.254\.|192\.168\.|22[4-9]\.|2[345])",
+    "ip": r"^(?!0|10\.|127\.|169\.254\.|192\.168\.|22[4-9]\.|2[345]|[3-9][0-9]{2})",
     "card": r"^(?:4|5[1-5]|2[2-7]|3[4-8]|6011|65)",
     "phone": r"^(?:\+(?:1|7|20|27|3[0-9]|4[0-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])|\(?0|\(?[2-9][0-9]{2}\)?)",
 }
@@ -49,6 +54,13 @@ CUES = {
     "phone": r"(?i)\b(?:tel|phone|call|mobile|fax|telefon|téléphone|teléfono)\b",
 }
 LABELERS = ["form", "known", "cue"]
+# What the classifier sees of a span, with the number of values of each.
+FEATURES = {"kind": len(KINDS), "known": 2, "cue": 2, "size": 5, "marks": 4, "before": 3}
+# How often a labeler is right until the votes tell, and how many spans of average kind back up every rate.
+FIRST_GUESS = 0.8
+BACKING = 10.0
+# The form labeler's vote on a span that only a wide pattern proposes.
+NO_VOTE = 2
 CUE_REACH = 30
 ROUNDS = 12
 
@@ -109,20 +121,32 @@ def _vote(span: Column, patterns: dict[str, str], of: str) -> Column:
     return _by_kind(span["kind"], {kind: span[of].rlike(pattern) for kind, pattern in patterns.items()})
 
 
+def _looks(span: Column) -> list[Column]:
+    """Length in steps of five characters, separators, and what stands right before the span."""
+    found, lead = span["found"], span["lead"]
+    marks = F.when(F.contains(found, F.lit("(")), 1).when(F.contains(found, F.lit(" ")), 2).when(found.rlike("[.-]"), 3).otherwise(0)
+    before = F.when(lead.rlike(r"[:=#]\s*$"), 1).when(lead.rlike(r"\p{L}[\x20,]*$"), 2).otherwise(0)
+    size = F.least(F.char_length(found), F.lit(24)) / 5
+    return [size.cast("int").alias("size"), marks.alias("marks"), before.alias("before")]
+
+
 def candidates(docs: DataFrame) -> DataFrame:
-    """(doc_id, spans): every candidate with its kind, place and votes; ``form`` marks those that always count."""
+    """(doc_id, spans): every candidate with its kind, place, votes and looks; ``form`` marks those that always count."""
     text = F.coalesce("text", F.lit(""))
-    found = [_spans(text, pattern, KINDS.index(kind)) for kind, pattern in (*STRICT.items(), *WIDE.items())]
-    return docs.select("doc_id", F.concat(*found).alias("spans")).select(
-        "doc_id",
-        F.transform(
-            "spans",
+    strict, wide = (F.concat(*[_spans(text, p, KINDS.index(kind)) for kind, p in patterns.items()]) for patterns in (STRICT, WIDE))
+
+    def judged(spans: str, form: Callable[[Column], Column]) -> Column:
+        return F.transform(
+            spans,
             lambda s: F.struct(
-                s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"),
-                _well_formed(s).cast("int").alias("form"), _vote(s, GAZETTEER, "found").cast("int").alias("known"),
-                _vote(s, CUES, "lead").cast("int").alias("cue"),
+                s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), form(s).alias("form"),
+                _vote(s, GAZETTEER, "found").cast("int").alias("known"), _vote(s, CUES, "lead").cast("int").alias("cue"), *_looks(s),
             ),
-        ).alias("spans"),
+        )
+
+    return docs.select("doc_id", strict.alias("strict"), wide.alias("wide")).select(
+        "doc_id",
+        F.concat(judged("strict", lambda s: _well_formed(s).cast("int")), judged("wide", lambda s: F.lit(NO_VOTE))).alias("spans"),
     )
 
 
@@ -144,42 +168,42 @@ def fit_classifier(found: DataFrame, rounds: int = ROUNDS) -> SpanClassifier:
     """Estimate labeler reliabilities from the votes of ``found``, and train on what they imply.
 
     No span needs a label.  The first guess is that each labeler is right in
-    four of five cases.  Without candidates the classifier knows nothing and
+    ``FIRST_GUESS`` of all cases.  What was hardly ever seen counts for nothing,
+    be it a labeler that never spoke or a rare length.  Without candidates the classifier knows nothing and
     gives log-odds of 0.
     """
     votes = reliable_checkpoint(
-        found.select(F.explode("spans").alias("s")).groupBy("s.kind", *[f"s.{x}" for x in LABELERS])
+        found.select(F.explode("spans").alias("s")).groupBy("s.form", *[f"s.{x}" for x in FEATURES])
         .agg(F.count(F.lit(1)).alias("n")).coalesce(1)
     )
-    share, right = 0.5, {x: (0.8, 0.8) for x in LABELERS}  # right on personal data, and on the rest
+    share, rates = 0.5, {x: (FIRST_GUESS, 1 - FIRST_GUESS) for x in LABELERS}  # spoken for: personal data, and the rest
     for _ in range(rounds):
         yes, no = F.lit(share), F.lit(1 - share)
-        for x, (on_yes, on_no) in right.items():
-            yes = yes * F.when(F.col(x) == 1, on_yes).otherwise(1 - on_yes)
-            no = no * F.when(F.col(x) == 1, 1 - on_no).otherwise(on_no)
-        chance = yes / (yes + no)
-        sums = [F.sum(F.col("n") * chance).alias("yes"), F.sum(F.col("n") * (1 - chance)).alias("no")]
-        for x in LABELERS:
-            sums += [F.sum(F.col("n") * chance * F.col(x)).alias(f"yes_{x}"), F.sum(F.col("n") * (1 - chance) * (1 - F.col(x))).alias(f"no_{x}")]
-        now = votes.agg(*sums).first()
-        if now["yes"] is None:
-            break
-        share = (now["yes"] + 1) / (now["yes"] + now["no"] + 2)
-        right = {x: ((now[f"yes_{x}"] + 1) / (now["yes"] + 2), (now[f"no_{x}"] + 1) / (now["no"] + 2)) for x in LABELERS}
-    else:
-        features = {"kind": len(KINDS)} | dict.fromkeys(LABELERS, 2)
-        sums = [
+        for x, (on_yes, on_no) in rates.items():
+            yes = yes * F.when(F.col(x) == 1, on_yes).when(F.col(x) == 0, 1 - on_yes).otherwise(1.0)
+            no = no * F.when(F.col(x) == 1, on_no).when(F.col(x) == 0, 1 - on_no).otherwise(1.0)
+        sides = {"yes": yes / (yes + no), "no": no / (yes + no)}
+        values = {"form": 2} | FEATURES
+        row = votes.agg(*[
             F.sum(F.when(F.col(x) == v, F.col("n") * p).otherwise(0.0)).alias(f"{x}_{v}_{side}")
-            for x, n in features.items() for v in range(n) for side, p in (("yes", chance), ("no", 1 - chance))
-        ]
-        row = votes.agg(*sums).first()
-        weights = {}
-        for x, n in features.items():
-            yes = [row[f"{x}_{v}_yes"] + 1 for v in range(n)]
-            no = [row[f"{x}_{v}_no"] + 1 for v in range(n)]
-            weights[x] = [log(a / sum(yes)) - log(b / sum(no)) for a, b in zip(yes, no)]
-        return SpanClassifier(log(share / (1 - share)), weights)
-    return SpanClassifier(0.0, {"kind": [0.0] * len(KINDS)})
+            for x, n in values.items() for v in range(n) for side, p in sides.items()
+        ]).first()
+        if row["kind_0_yes"] is None:
+            return SpanClassifier(0.0, {"kind": [0.0] * len(KINDS)})
+
+        def rate(x: str, v: int, side: str) -> float:
+            """Share of value ``v`` on one side, backed by its share on both."""
+            own = sum(row[f"{x}_{k}_{side}"] for k in range(values[x]))
+            both = sum(row[f"{x}_{k}_{s}"] for k in range(values[x]) for s in sides)
+            overall = (sum(row[f"{x}_{v}_{s}"] for s in sides) + 1) / (both + values[x])
+            return (row[f"{x}_{v}_{side}"] + BACKING * overall) / (own + BACKING)
+
+        total = {side: sum(row[f"kind_{k}_{side}"] for k in range(len(KINDS))) for side in sides}
+        share = (total["yes"] + 1) / (total["yes"] + total["no"] + 2)
+        rates = {x: (rate(x, 1, "yes"), rate(x, 1, "no")) for x in LABELERS}
+    weights = {x: [log(rate(x, v, "yes") / rate(x, v, "no")) for v in range(n)] for x, n in FEATURES.items()}
+    weights["form"] = [log(rate("form", v, "yes") / rate("form", v, "no")) for v in range(2)] + [0.0]
+    return SpanClassifier(log(share / (1 - share)), weights)
 
 
 def _listed(spans: Column) -> Column:
@@ -205,17 +229,23 @@ def personal_data(docs: DataFrame) -> DataFrame:
     model = fit_classifier(found)
     strict = F.filter("spans", lambda s: s["form"] == 1)
     split = found.select("doc_id", "spans", strict.alias("strict"))
-    added = F.filter(
-        "spans",
-        lambda s: (s["form"] == 0)
-        & (model.log_odds(s) > 0)
-        & ~F.exists("strict", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])),
-    )
+
+    def accepted(form: int, apart_from: str) -> Column:
+        """Spans of ``form`` that the classifier accepts and that touch none of those in a column."""
+        return F.filter(
+            "spans",
+            lambda s: (s["form"] == form) & (model.log_odds(s) > 0)
+            & ~F.exists(apart_from, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])),
+        )
+
+    # A malformed match may be a good number run into others; the number itself is the better span.
+    split = split.withColumn("certain", F.concat("strict", accepted(NO_VOTE, "strict")))
+    every = F.concat("certain", accepted(0, "certain"))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("strict", lambda s: s["kind"] == KINDS.index(kind))).cast("long")
 
     return split.select(
         "doc_id", *[count(kind).alias(f"n_{kind}") for kind in KINDS],
-        F.sha2(_listed(F.col("strict")), 256).alias("base_sha256"), _listed(F.concat("strict", added)).alias("spans"),
+        F.sha2(_listed(F.col("strict")), 256).alias("base_sha256"), _listed(every).alias("spans"),
     )

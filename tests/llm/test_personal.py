@@ -71,3 +71,31 @@ def test_classifier_adds_what_labelers_agree_on(documents):
     assert all(got[100 + i].spans == "" for i in range(60) if not got[100 + i].n_card)
     assert personal.personal_data(documents([])).count() == 0
     assert personal.personal_data(documents([(1, "plain")])).first().spans == ""
+
+
+def test_recall_on_spans_that_strict_patterns_miss(documents):
+    # Made-up text around made-up contacts; most have the strict form, some don't.
+    rng = random.Random(6)
+    words = "the river ran under old stone bridges while people walked home in 1999 or room 12".split()
+    rows, planted = [], {}
+    for i in range(600):
+        number = f"({rng.randrange(201, 989)}) 555-{rng.randrange(1000, 9999)}"
+        user = f"user{i}@mail.example.com"
+        span, kind = rng.choice([(f"+1 {number}", None), (user, None), ("40.161.181.40", None), (number, "phone"), (user.replace("@", " [at] "), "email")])
+        before, after = (" ".join(rng.choices(words, k=rng.randrange(3, 30))) for _ in range(2))
+        rows.append((i, f"{before} {span} {after}"))
+        if kind:
+            planted[i] = f"{kind}:{len(before) + 1}:{len(before) + 1 + len(span)}"
+    rows += [(1000 + i, f"{' '.join(rng.choices(words, k=20))} 10.0.{i}.1 {i} and 999.1.{i}.300") for i in range(100)]
+    got = {r.doc_id: r for r in personal.personal_data(documents(rows)).collect()}
+    assert sum(planted[i] == got[i].spans for i in planted) >= 0.9 * len(planted) > 200
+    assert [r for r in got.values() if "," in r.spans] == []
+
+
+def test_silent_cues_do_not_count_against_a_span(documents):
+    # Made-up numbers; no cue word ever stands before one, but in the last text.
+    rows = [(i, f"oren hely +1 (988) 555-{i:04d} nd 42.144.35.{i} anth a{i}@mail.example.com") for i in range(200)]
+    rows += [(900, "please phone (202) 555-0199 today")]
+    got = {r.doc_id: r.spans for r in personal.personal_data(documents(rows)).collect()}
+    assert got[900] == "phone:13:27"
+    assert all("phone:10:27" in got[i] and got[i].count("phone") == 1 for i in range(200))
