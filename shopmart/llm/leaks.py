@@ -11,6 +11,11 @@ In scripts written without spaces every character begins a token, which takes
 in the next few characters up to a punctuation mark or space: single characters
 recur too often to tell a copy.
 
+A phrase that very many documents and items have would join them all.  So each
+item first leaves out its commonest seeds, as many as can't cover enough of the
+item by themselves: a document that holds the item shares one of the others.
+Only such pairs are joined on all seeds.
+
 Documents are never shuffled whole: a bitmap of fixed size, which holds the
 benchmark's hashes, lets through the few seeds that the join can match.
 """
@@ -213,6 +218,19 @@ def _tile_pairs(rows: pa.Table, min_match: int) -> Iterator[pa.RecordBatch]:
     )
 
 
+def _telling(items: pa.Table, min_match: int, coverage: float) -> pa.Table:
+    """The seeds of one item without the commonest, which together cover too little of it."""
+    place = items["item_place"].to_numpy()
+    order = np.argsort(-items["n"].to_numpy(), kind="stable")
+    rank = np.empty(len(place), dtype=np.int64)
+    rank[order] = np.arange(len(place))
+    first = np.full(place.max() + min_match, len(place))  # for each token, the commonest seed that covers it
+    for k in range(min_match):
+        np.minimum.at(first, place + k, rank)
+    covered = np.cumsum(np.bincount(first, minlength=len(place)))[rank]
+    return items.filter(pa.array(covered / items["tokens"].to_numpy().min() >= coverage)).select(["item_id", "seed"])
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH, coverage: float = COVERAGE
 ) -> DataFrame:
@@ -227,9 +245,17 @@ def find_leaks(
     theirs = reliable_checkpoint(_seeds_of(benchmark, "item_id", min_match))
     ours = _seeds_of(docs, "doc_id", min_match, _bitmap(theirs)).select(F.col("id").alias("doc_id"), "place", "seed")
     items = theirs.select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "tokens", "seed").distinct()
+    ours, items = reliable_checkpoint(ours.distinct()), reliable_checkpoint(items)
+    common = items.join(ours.groupBy("seed").agg(F.count(F.lit(1)).alias("n")), "seed", "left").fillna(0, ["n"])
+    telling = reliable_checkpoint(
+        common.groupBy("item_id").applyInArrow(
+            lambda rows: _telling(rows, min_match, coverage), f"item_id {benchmark.schema['item_id'].dataType.simpleString()}, seed long"
+        ).distinct()
+    )
+    pairs = ours.join(telling, "seed").select(F.col("doc_id").alias("with_doc"), F.col("item_id").alias("with_item")).distinct()
+    wanted = items.join(pairs, F.col("item_id").eqNullSafe(F.col("with_item"))).withColumnRenamed("seed", "item_seed")
     return (
-        reliable_checkpoint(ours.distinct())
-        .join(items, "seed")
+        ours.join(wanted, F.col("doc_id").eqNullSafe(F.col("with_doc")) & (F.col("seed") == F.col("item_seed")))
         .select("doc_id", "item_id", "place", "item_place", "tokens")
         .repartition("doc_id", "item_id")
         .sortWithinPartitions("doc_id", "item_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shopmart.llm import leaks
@@ -89,3 +90,27 @@ def test_tokens_of_mixed_scripts():
     assert len(tokens("用Python编程，很好 été")) == 1 + 1 + 2 + 2 + 1
     assert tokens("a，b\u3000c") == tokens("A b c")
     assert tokens("一二三四五")[:1] == tokens("一二三四六")[:1] != tokens("一二三五")[:1]
+
+
+def test_common_phrases_join_nothing(documents, spark):
+    phrase = "in the year of our lord then"
+    items = [(i, f"{phrase} " + " ".join(f"item{i}word{k}" for k in range(20))) for i in range(30)]
+    rows = [(i, f"{phrase} " + " ".join(f"doc{i}word{k}" for k in range(50))) for i in range(40)] + [(99, "so " + items[7][1])]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in leaks.find_leaks(documents(rows), benchmark).collect()] == [(99, 7)]
+    # The phrase covers 7 of 27 tokens, and with the next seeds still under half.
+    place = np.arange(23)
+    item = pa.table({"item_id": [1] * 23, "item_place": place, "tokens": [27] * 23, "seed": place, "n": np.where(place < 3, 41, 1)})
+    told = leaks._telling(item, 5, 0.5)["seed"].to_pylist()
+    assert told == list(range(9, 23))
+
+
+def test_telling_seeds_lose_no_leak():
+    rng = np.random.default_rng(5)
+    for _ in range(300):
+        tokens = int(rng.integers(5, 40))
+        place = np.arange(tokens - 4)
+        item = pa.table({"item_id": place * 0, "item_place": place, "tokens": place * 0 + tokens, "seed": place, "n": rng.integers(0, 4, len(place))})
+        told = set(leaks._telling(item, 5, 0.5)["seed"].to_pylist())
+        left_out = [p for p in place if p not in told]
+        assert len({p + k for p in left_out for k in range(5)}) < 0.5 * tokens
