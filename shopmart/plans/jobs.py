@@ -25,6 +25,7 @@ from shopmart.operators import (
     orders,
     products,
     quality,
+    recommending,
     reports,
     staging,
     transforms,
@@ -815,6 +816,19 @@ def time_to_next_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.time_to_next_order(customers, orders, CALENDAR_END)
 
 
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products that each customer is likeliest to buy next, learned from purchases before the cutoff."""
+    orders, items, customers, products = (
+        read_source(spark, data_dir, name) for name in ("raw_orders", "raw_order_items", "raw_customers", "raw_products")
+    )
+    purchases = (
+        items.select("order_id", "product_id").join(orders.select("order_id", "customer_id", "order_date"), "order_id")
+        .join(customers.select("customer_id"), "customer_id", "left_semi")
+        .join(products.select("product_id"), "product_id", "left_semi")
+    )
+    return recommending.product_recommendations(purchases, CHURN_CUTOFF)
+
+
 PUBLISH_STAGING_VIEWS_SQL = views.PUBLISHED_VIEWS_SQL
 LAST_VISIT_BEFORE_ORDER_SQL = visits.LAST_VISIT_BEFORE_ORDER_SQL
 TIME_TO_NEXT_ORDER_SQL = visits.TIME_TO_NEXT_ORDER_SQL_TEMPLATE.format(as_of=CALENDAR_END)
