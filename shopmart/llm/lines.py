@@ -1,17 +1,12 @@
-"""Repeated runs of lines, found by a suffix array over line sequences.
+"""Repeated runs of lines, cut from later copies by a suffix array over line sequences.
 
-A document is the sequence of its non-blank lines.  Prefix doubling ranks the
-suffixes of all documents by their first 1, 2, 4, ... lines: the rank of a
-pair of neighbouring ranks orders runs of twice the length.  Suffixes of equal
-rank are an interval of the suffix array whose longest common prefix has at
-least that many lines, that is, the places of one repeated run.  The first
-place keeps its lines and later ones lose them.
+A document is the sequence of its non-blank lines.  A run that another place
+holds as well is found by ``runs``; the first place keeps its lines and later
+ones lose them.
 
 A run must hold ``min_words`` words to count, so an ordinary short line that
 happens to recur stays, while short lines that recur together go.  In scripts
-written without spaces each character counts as a word.  A maximal
-repeated run is the union of its shortest stretches that hold enough words, so
-only stretches of ``min_words`` lines or fewer are ranked, however long the run.
+written without spaces each character counts as a word.
 """
 
 from __future__ import annotations
@@ -22,13 +17,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopmart.llm import runs
 from shopmart.llm.scripts import count_words
-from shopmart.session import reliable_checkpoint
 
 MIN_WORDS = 5
 
@@ -38,125 +33,123 @@ def _number(doc_id: str) -> Column:
     return F.coalesce(F.col(doc_id).cast("long"), F.lit(-(1 << 63)))
 
 
-def _line_rows(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """One row per non-blank line: its hash, and the shortest stretches of enough words from it and up to it."""
+def _line_hashes(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """One row per text with lines: their hashes, and how many lines from each one on hold enough words."""
     for batch in batches:
-        row, place, line, ahead, behind = [], [], [], [], []
+        row, hashes, enough = [], [], []
         for k, text in enumerate(batch.column(2).cast(pa.binary()).to_pylist()):
             lines = [x for x in (text or b"").split(b"\n") if x and not x.isspace()]
             if not lines:
                 continue
-            n = len(lines)
             words = np.r_[0, np.cumsum([count_words(x) or 1 for x in lines])]
             reach = np.searchsorted(words, words[:-1] + min_words)
-            back = np.searchsorted(words, words[1:] - min_words, side="right") - 1
-            row += [k] * n
-            place.append(np.arange(n))
-            line += [xxhash.xxh3_128_digest(x) for x in lines]
-            ahead.append(np.where(reach <= n, reach - np.arange(n), 0))
-            behind.append(np.where(back >= 0, np.arange(1, n + 1) - back, 0))
+            row.append(k)
+            hashes.append(b"".join(map(xxhash.xxh3_128_digest, lines)))
+            enough.append(np.where(reach <= len(lines), reach - np.arange(len(lines)), 0).astype(np.int32).tobytes())
+        at = pa.array(row, pa.int32())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0).take(at), batch.column(1).take(at), pa.array(hashes, pa.binary()), pa.array(enough, pa.binary())],
+            ["doc_id", "text_key", "hashes", "enough"],
+        )
+
+
+def _numbered_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per line of sorted texts; ``pos`` counts on through a partition, with a gap after each text."""
+    free, last = TaskContext.get().partitionId() << 40, None
+    for batch in batches:
+        row, pos, place, hashes, enough = [], [], [], [], []
+        keys = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+        for k, key in enumerate(keys):
+            if key == last:  # a repeated row is one document
+                continue
+            last = key
+            hashes.append(batch.column(2)[k].as_py())
+            enough.append(batch.column(3)[k].as_py())
+            n = len(enough[-1]) // 4
+            row.append(np.full(n, k))
+            place.append(np.arange(n, dtype=np.int32))
+            pos.append(np.arange(free, free + n))
+            free += n + 1
         if row:
-            at = pa.array(row)
+            at = pa.array(np.concatenate(row))
+            hashed = pa.Array.from_buffers(pa.binary(16), len(at), [None, pa.py_buffer(b"".join(hashes))])
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0).take(at), batch.column(1).take(at), pa.array(line, pa.binary()),
-                    *(pa.array(np.concatenate(x).astype(np.int32)) for x in (place, ahead, behind)),
+                    pa.array(np.concatenate(pos)), hashed.cast(pa.binary()), batch.column(0).take(at), batch.column(1).take(at),
+                    pa.array(np.concatenate(place)), pa.array(np.frombuffer(b"".join(enough), np.int32)),
                 ],
-                ["doc_id", "text_key", "line", "place", "ahead", "behind"],
+                ["pos", "line", "doc_id", "text_key", "place", "enough"],
             )
 
 
-def _ranked(keys: DataFrame, columns: list[str]) -> DataFrame:
-    """``keys`` with numbers that order them by ``columns``."""
-    return reliable_checkpoint(
-        keys.repartitionByRange(*columns).sortWithinPartitions(*columns).withColumn("rank", F.monotonically_increasing_id())
-    )
-
+def line_sequence(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """(pos, line, doc_id, text_key, place, enough): the non-blank lines of all documents in one sequence.
 
-def _repeated(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Values of ``columns`` that several rows share."""
-    return rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    Documents follow each other by (doc_id, text_key), a null doc_id first,
+    and ``pos`` leaves a gap between them.  ``text_key`` is a hash of the text,
+    so that rows which share a doc_id are judged apart; rows equal in both are
+    one document.  ``place`` counts a text's lines from 0; a run that starts
+    there has ``min_words`` words from ``enough`` lines on (0: never).
+    """
+    texts = runs.stored(
+        docs.select(_number("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+            lambda batches: _line_hashes(batches, min_words), "doc_id long, text_key long, hashes binary, enough binary"
+        )
+    )
+    return runs.stored(
+        texts.repartitionByRange("doc_id", "text_key")
+        .sortWithinPartitions("doc_id", "text_key")
+        .mapInArrow(_numbered_lines, "pos long, line binary, doc_id long, text_key long, place int, enough int")
+    )
 
 
-def suffix_ranks(lines: DataFrame, most: int) -> DataFrame:
-    """(doc_id, text_key, place, size, rank) for sizes 1, 2, 4, ... up to ``most`` lines.
+def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """(doc_id, place, lines, copies): each maximal repeated run of lines, at its first place.
 
-    Only runs that occur more than once have a rank; equal runs have equal
-    ranks, and ranks order runs of one size.
+    Maximal means that longer by a line at either end, it would occur less
+    often.  Copies may overlap.  A null doc_id is given as the smallest number.
     """
-    document = W.partitionBy("doc_id", "text_key").orderBy("place")
-    ranks = _ranked(_repeated(lines, ["line"]), ["line"])
-    level = reliable_checkpoint(lines.join(ranks, "line").select("doc_id", "text_key", "place", "rank"))
-    levels, size = [level.withColumn("size", F.lit(1))], 1
-    while 2 * size <= most:
-        pairs = level.withColumnRenamed("rank", "left").withColumn(
-            "right", F.max("left").over(document.rangeBetween(size, size))
-        ).where("right is not null")
-        pairs = reliable_checkpoint(pairs)
-        ranks = _ranked(_repeated(pairs, ["left", "right"]), ["left", "right"])
-        level = reliable_checkpoint(pairs.join(ranks, ["left", "right"]).select("doc_id", "text_key", "place", "rank"))
-        size *= 2
-        levels.append(level.withColumn("size", F.lit(size)))
-    ranked = levels[0]
-    for level in levels[1:]:
-        ranked = ranked.union(level)
-    return ranked
+    lines = line_sequence(docs, min_words)
+    found = runs.maximal(runs.prefix_intervals(runs.prefix_tree(runs.suffix_ranks(lines.select("pos", "line")))))
+    return (
+        found.join(lines, found.start == lines.pos)
+        .where("enough > 0 and lines >= enough")
+        .select("doc_id", "place", "lines", "copies")
+    )
 
 
 def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(doc_id, text_key, places): non-blank lines, counted from 0, that a later copy of a run covers.
+    """(doc_id, text_key, runs): runs of lines (place, lines) of each document that also start earlier.
 
     Of equal runs the one with the smallest (doc_id, text_key, place) is the
-    first.  A null doc_id counts as the smallest number.  ``text_key`` is a
-    hash of the text, so that rows which share a doc_id are judged apart; rows
-    equal in both are one document.
+    first.
     """
-    lines = reliable_checkpoint(
-        docs.select(_number("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-            lambda batches: _line_rows(batches, min_words),
-            "doc_id long, text_key long, line binary, place int, ahead int, behind int",
-        )
-    )
-    ranks = suffix_ranks(lines, min_words)
-    # Joined by place, since a very common line would gather in one task.
-    shared = lines.join(ranks.where("size = 1").select("doc_id", "text_key", "place"), ["doc_id", "text_key", "place"], "left_semi")
-    stretches = (
-        shared.where("ahead > 0").select("doc_id", "text_key", "place", F.col("ahead").alias("lines"))
-        .union(shared.where("behind > 0").select("doc_id", "text_key", F.expr("place - behind + 1"), "behind"))
-        .distinct()
-        .withColumn("size", F.expr("cast(shiftleft(1, cast(floor(log2(lines)) as int)) as int)"))
-    )
-    # A stretch is known by the ranks of two runs that overlap to cover it.
-    heads = stretches.join(ranks.withColumnRenamed("rank", "head"), ["doc_id", "text_key", "place", "size"])
-    tails = ranks.withColumnsRenamed({"rank": "tail", "place": "tail_place"})
-    runs = reliable_checkpoint(
-        heads.withColumn("tail_place", F.expr("place + lines - size"))
-        .join(tails, ["doc_id", "text_key", "tail_place", "size"])
-        .select("lines", "head", "tail", "doc_id", "text_key", "place")
-    )
-    place = F.struct("doc_id", "text_key", "place")
-    # Stored first, so that adaptive execution can split the copies of a very common run.
-    first = reliable_checkpoint(runs.groupBy("lines", "head", "tail").agg(F.min(place).alias("first")))
+    lines = line_sequence(docs, min_words)
+    tree = runs.prefix_tree(runs.suffix_ranks(lines.select("pos", "line")))
     return (
-        runs.join(first, ["lines", "head", "tail"])
-        .where(place != F.col("first"))
-        .select("doc_id", "text_key", F.explode(F.sequence("place", F.expr("place + lines - 1"))).alias("place"))
+        runs.longest_earlier(tree, runs.prefix_intervals(tree))
+        .join(lines.where("enough > 0").drop("line"), "pos")
+        .where("lines >= enough")
         .groupBy("doc_id", "text_key")
-        .agg(F.collect_set("place").alias("places"))
+        .agg(F.collect_list(F.struct("place", "lines")).alias("runs"))
     )
 
 
 def _cut(batches: Iterator[pa.RecordBatch], text_at: int) -> Iterator[pa.RecordBatch]:
-    """Take the lines named in the last column out of the text column."""
+    """Take the runs of lines named in the last column out of the text column."""
     for batch in batches:
-        places = batch.column(batch.num_columns - 1)
+        copies = batch.column(batch.num_columns - 1)
         texts, removed = batch.column(text_at), np.zeros(len(batch), dtype=np.int32)
-        changed = np.flatnonzero(places.is_valid().to_numpy(zero_copy_only=False))
+        changed = np.flatnonzero(copies.is_valid().to_numpy(zero_copy_only=False))
         if len(changed):
             at = pa.array(changed)
             shorter = []
-            for row, text, gone in zip(changed, texts.take(at).cast(pa.binary()).to_pylist(), places.take(at).to_pylist()):
-                gone, left, k = set(gone), [], -1
+            for row, text in zip(changed, texts.take(at).cast(pa.binary()).to_pylist()):
+                starts, sizes = (x.to_numpy() for x in copies[int(row)].values.flatten())
+                step = np.zeros(int((starts + sizes).max()) + 1, dtype=np.int64)
+                np.add.at(step, starts, 1)
+                np.add.at(step, starts + sizes, -1)
+                gone, left, k = set(np.flatnonzero(np.cumsum(step)).tolist()), [], -1
                 for line in text.split(b"\n"):
                     solid = bool(line) and not line.isspace()
                     k += solid
@@ -182,11 +175,11 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     """
     columns = [c for c in docs.columns if c.lower() != "n_removed"]
     copies = later_copies(docs, min_words).select(
-        F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), F.col("places").alias("__places")
+        F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), F.col("runs").alias("__runs")
     )
     joined = docs.select(*columns).join(
         copies, (_number("doc_id") == F.col("__id")) & (F.xxhash64("text") == F.col("__key")), "left"
-    ).select(*columns, "__places")
+    ).select(*columns, "__runs")
     text_at = columns.index("text")
     schema = T.StructType([*joined.schema.fields[:-1], T.StructField("n_removed", T.IntegerType())])
     cut = joined.mapInArrow(lambda batches: _cut(batches, text_at), schema)

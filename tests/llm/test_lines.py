@@ -71,3 +71,36 @@ def test_repeated_lines_without_spaces_go(documents):
 def test_words_of_a_line():
     counts = {"a - b": 3, "don't stop": 2, "é\u00a0è": 2, "你好，世界": 4, "“使用Python编程”": 5, "see 東京, now": 4}
     assert {text: count_words(text.encode()) for text in counts} == counts
+
+
+def _maximal_runs(rows):
+    """(doc, place, lines, copies) of every run that recurs, and recurs less often if a line longer."""
+    sequences = {i: [x for x in t.split("\n") if x.strip()] for i, t in rows}
+    places = {}
+    for i, s in sorted(sequences.items()):
+        for a in range(len(s)):
+            for b in range(a + 1, len(s) + 1):
+                places.setdefault(tuple(s[a:b]), []).append((i, a))
+    lines = {x for s in sequences.values() for x in s}
+    found = set()
+    for run, at in places.items():
+        longer = [(x, *run) for x in lines] + [(*run, x) for x in lines]
+        if len(at) > 1 and all(len(places.get(r, ())) < len(at) for r in longer):
+            found.add((*at[0], len(run), len(at)))
+    return found
+
+
+def test_maximal_runs_against_brute_force(documents):
+    rng = random.Random(5)
+    long = [f"line {i % 23} of {i % 7}" for i in range(45)]
+    rows = [(i, "\n".join(rng.choice("aabcd") for _ in range(rng.randrange(1, 12)))) for i in range(25)]
+    rows += [(30, "\n".join(long)), (31, "\n".join(["x", *long[3:40], "y"])), (32, "\n".join(long[:21])), (33, "z\n" * 19)]
+    got = [tuple(r) for r in lines.repeated_runs(documents(rows + rows[:2]), min_words=1).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == _maximal_runs(rows)
+
+
+def test_no_repeats_and_no_rows(documents):
+    docs = documents([(1, "a b c d e"), (2, None), (3, "f")])
+    assert lines.repeated_runs(docs).count() == 0
+    assert lines.repeated_runs(docs.limit(0)).count() == 0
