@@ -36,10 +36,11 @@ def order_totals(stg_order_items: DataFrame) -> DataFrame:
     )
 
 
-def int_orders_enriched(stg_orders: DataFrame, stg_order_items: DataFrame) -> DataFrame:
+def int_orders_enriched(stg_orders: DataFrame, stg_order_items: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every order with its line totals (0 when it has none) and a value tier.
 
-    Lines whose order does not exist are dropped by the left join.
+    Lines whose order does not exist are dropped by the left join.  ``keep``
+    names extra order columns carried through unchanged at the end.
     """
     totals = order_totals(stg_order_items)
     joined = stg_orders.join(totals, "order_id", "left")
@@ -53,6 +54,7 @@ def int_orders_enriched(stg_orders: DataFrame, stg_order_items: DataFrame) -> Da
         F.coalesce(c("total_discount"), zero).cast("decimal(20,2)").alias("total_discount"),
         F.coalesce(c("net_total"), zero).cast("decimal(20,2)").alias("net_total"),
         order_value_tier(c("net_total")).alias("order_value_tier"),
+        *[c(name) for name in keep],
     )
 
 
