@@ -17,7 +17,8 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -25,9 +26,16 @@ from pyspark.sql.window import Window
 from shopmart.session import reliable_checkpoint
 
 SEED = 42
-# Training reads the customers in this many parts, whatever the session's
-# shuffle partitions, so that the same customers give the same model.
-TRAINING_PARTS = 16
+# Training reads the customers in parts of about this many, at least in the
+# smallest number of parts.  Neither depends on the session's shuffle
+# partitions, so the same customers give the same model.
+CUSTOMERS_PER_PART = 250_000
+FEWEST_PARTS = 16
+
+
+def training_parts(stg_customers: DataFrame) -> int:
+    return max(FEWEST_PARTS, -(-stg_customers.count() // CUSTOMERS_PER_PART))
+
 
 # Customer features --------------------------------------------------------------
 
@@ -115,7 +123,6 @@ def customer_churn_model(
     cutoff: dt.date,
     horizon_days: int = 180,
     holdout_modulus: int = 5,
-    training_parts: int = TRAINING_PARTS,
 ) -> DataFrame:
     """Chance that each eligible customer places no order in the horizon after ``cutoff``.
 
@@ -134,7 +141,7 @@ def customer_churn_model(
         .withColumn("label", F.when(c("__bought"), F.lit(0)).otherwise(F.lit(1)).cast("int"))
         .withColumn("in_holdout", (c("customer_id") % holdout_modulus) == 0)
         .drop("__bought")
-        .repartition(training_parts, "customer_id")
+        .repartition(training_parts(stg_customers), "customer_id")
         .sortWithinPartitions("customer_id")
     )
     assembler = VectorAssembler(inputCols=CHURN_FEATURES, outputCol="features", handleInvalid="keep")
@@ -178,6 +185,81 @@ def area_under_roc(scored: DataFrame, score: str = "churn_probability", label: s
     )
 
 
+# Spend forecast -----------------------------------------------------------------
+
+SPEND_WINDOWS = (90, 180, 360, 720)
+SPEND_FEATURES = [
+    *[f"spent_{days}" for days in SPEND_WINDOWS], "spent_ever", "avg_order", "rate", "usual_180", "usual_360", "recent_rate", "recent_order",
+]
+
+
+def spend_features(stg_customers: DataFrame, enriched: DataFrame, at: dt.date, horizon_days: int) -> DataFrame:
+    """Per known customer with an order before ``at``: spend and pace up to then, and ``spent_after`` in the horizon.
+
+    ``usual`` is what the recent orders would bring at the customer's average
+    value, which a single large order moves less than it moves the spend.
+    """
+    c = F.col
+    days_before = F.datediff(F.lit(at), c("order_date"))
+    past = days_before > 0
+    spent = F.when(c("is_completed"), c("net_total")).otherwise(F.lit(0))
+
+    def total(when: Column) -> Column:
+        return F.sum(F.when(when, spent).otherwise(F.lit(0)))
+
+    sums = enriched.where(c("customer_id").isNotNull() & (days_before > -horizon_days)).groupBy("customer_id").agg(
+        total(~past).cast("decimal(30,2)").alias("spent_after"),
+        *[total(past & (days_before <= days)).cast("double").alias(f"spent_{days}") for days in SPEND_WINDOWS],
+        total(past).cast("double").alias("spent_ever"),
+        *[F.count_if(past & (days_before <= days)).alias(f"orders_{days}") for days in (180, 360)],
+        F.count_if(past).alias("orders"),
+        F.min(F.when(past, days_before)).alias("since_last"),
+        F.max(F.when(past, days_before)).alias("since_first"),
+    )
+    return (
+        sums.where("orders > 0")
+        .join(stg_customers.select("customer_id"), "customer_id", "left_semi")
+        .withColumn("avg_order", c("spent_ever") / c("orders"))
+        .withColumn("rate", c("spent_ever") / F.greatest("since_first", F.lit(horizon_days)) * horizon_days)
+        .withColumn("usual_180", c("orders_180") * c("avg_order"))
+        .withColumn("usual_360", c("orders_360") * c("avg_order"))
+        .withColumn("recent_rate", F.exp(-c("since_last") / 90) * c("rate"))
+        .withColumn("recent_order", F.exp(-c("since_last") / 180) * c("avg_order"))
+        .select("customer_id", "spent_after", *SPEND_FEATURES)
+    )
+
+
+def customer_spend_forecast(
+    stg_customers: DataFrame, enriched: DataFrame, cutoff: dt.date, horizon_days: int = 180
+) -> DataFrame:
+    """What each customer with an order before ``cutoff`` will spend in the horizon after it, and did spend.
+
+    A ridge regression learns from one horizon earlier: behaviour up to then
+    against the spend from then to the cutoff.  Orders dated from the cutoff
+    on only fill ``actual_spend``.  If no customer had ordered one horizon
+    earlier, the forecast is the spend since then.
+    """
+    c = F.col
+    parts = training_parts(stg_customers)
+
+    def observed(at: dt.date) -> DataFrame:
+        found = spend_features(stg_customers, enriched, at, horizon_days)
+        return reliable_checkpoint(found.repartition(parts, "customer_id").sortWithinPartitions("customer_id"))
+
+    past, present = observed(cutoff - dt.timedelta(days=horizon_days)), observed(cutoff)
+    if past.isEmpty():
+        forecast = present.withColumn("prediction", c("spent_ever"))
+    else:
+        assembler = VectorAssembler(inputCols=SPEND_FEATURES, outputCol="features")
+        ridge = LinearRegression(labelCol="spent_after", regParam=10.0, solver="normal")
+        forecast = Pipeline(stages=[assembler, ridge]).fit(past).transform(present)
+    return forecast.select(
+        "customer_id",
+        F.greatest(c("prediction"), F.lit(0.0)).alias("forecast_spend"),
+        c("spent_after").alias("actual_spend"),
+    )
+
+
 # Value clusters ---------------------------------------------------------------
 
 def rfm(enriched: DataFrame, as_of: dt.date) -> DataFrame:

@@ -31,7 +31,7 @@ from shopmart.operators import (
     transforms,
     visits,
 )
-from shopmart.plans import closing, loads, marts, views
+from shopmart.plans import closing, erasing, loads, marts, refreshing, views
 from shopmart.plans.models import DEFAULT_AS_OF, DEFAULT_RUN_TS, Models, models_from_dir
 from shopmart.session import new_work_dir, reliable_checkpoint
 from shopmart.sources.schemas import RAW_SCHEMAS
@@ -604,6 +604,12 @@ def customer_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each customer is likely to spend in the half year after the cutoff, beside what they did spend."""
+    m = _models(spark, data_dir, share_enriched=True)
+    return learning.customer_spend_forecast(m.stg_customers, m.int_orders_enriched, CHURN_CUTOFF, CHURN_HORIZON_DAYS)
+
+
 def customer_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers clustered by recency, frequency and spend, ranked by value."""
     m = _models(spark, data_dir)
@@ -829,6 +835,30 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommending.product_recommendations(purchases, CHURN_CUTOFF)
 
 
+def order_fact_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The order fact after each month's order changes, with the months that added and last changed each row."""
+    m = _models(spark, data_dir)
+    feed = read_source(spark, data_dir, "order_feed")
+    return refreshing.refresh_order_fact(
+        spark, feed, m.stg_order_items, m.stg_customers, target or new_work_dir(spark, "order_fact_refresh")
+    )
+
+
+# Customers last active before this day are erased.
+ERASED_BEFORE = dt.date(2023, 1, 1)
+
+
+def erase_inactive_customers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write copies of the customer tables without the personal data of long inactive customers."""
+    names = ("raw_customers", "raw_orders", "customer_extracts", "web_events")
+    raw = {name: read_source(spark, data_dir, name) for name in names}
+    return erasing.erase_inactive_customers(raw, ERASED_BEFORE, target or new_work_dir(spark, "erased"))
+
+
 PUBLISH_STAGING_VIEWS_SQL = views.PUBLISHED_VIEWS_SQL
 LAST_VISIT_BEFORE_ORDER_SQL = visits.LAST_VISIT_BEFORE_ORDER_SQL
 TIME_TO_NEXT_ORDER_SQL = visits.TIME_TO_NEXT_ORDER_SQL_TEMPLATE.format(as_of=CALENDAR_END)
+ORDER_FACT_REFRESH_SQL = refreshing.ORDER_FACT_REFRESH_SQL_TEMPLATE.format(stg_order_items=STG_ORDER_ITEMS_SQL)
+ERASE_INACTIVE_CUSTOMERS_SQL = erasing.ERASE_INACTIVE_CUSTOMERS_SQL_TEMPLATE.format(
+    history=CUSTOMERS_SNAPSHOT_SQL, before=ERASED_BEFORE
+)

@@ -111,3 +111,42 @@ def test_churn_does_not_depend_on_shuffle_partitions(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert found[0] == found[1]
+
+
+def _forecasts(spark, data_dir):
+    return {r.customer_id: r for r in jobs.customer_spend_forecast(spark, data_dir).collect()}
+
+
+def test_spend_forecast_finds_the_best_customers(spark, data_root):
+    data_dir = f"{data_root}/sf0.1"
+    got = _forecasts(spark, data_dir)
+    _, rows = duck_rows(
+        f"""
+        with o as (select * from ({jobs.INT_ORDERS_ENRICHED_SQL}) where customer_id in (select customer_id from raw_customers)),
+        s as (select *, case when is_completed then net_total else 0 end as spent from o)
+        select customer_id,
+               coalesce(sum(spent) filter (where order_date >= date '2024-07-01' and order_date < date '2024-07-01' + 180), 0),
+               coalesce(sum(spent) filter (where order_date < date '2024-07-01' and order_date >= date '2024-07-01' - 180), 0)
+        from s group by 1 having min(order_date) < date '2024-07-01'
+        """,
+        data_dir,
+    )
+    actual = {i: after for i, after, _ in rows}
+    before = {i: spent for i, _, spent in rows}
+    assert {i: r.actual_spend for i, r in got.items()} == actual
+    assert all(r.forecast_spend >= 0 for r in got.values())
+    total = float(sum(actual.values()))
+    assert total / 2 <= sum(r.forecast_spend for r in got.values()) <= 2 * total
+
+    def top(score):
+        return sum(actual[i] for i in sorted(actual, key=lambda i: (-score(i), i))[: len(actual) // 10])
+
+    assert float(top(lambda i: got[i].forecast_spend)) >= 1.02 * float(top(before.get))
+
+
+def test_spend_forecast_is_repeatable_and_needs_no_history(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    assert _forecasts(spark, data_dir) == _forecasts(spark, data_dir)
+    orders = jobs.int_orders_enriched(spark, data_dir).where("order_date >= date'2024-02-01'")
+    recent = learning.customer_spend_forecast(jobs.stg_customers(spark, data_dir), orders, jobs.CHURN_CUTOFF).collect()
+    assert recent and all(r.forecast_spend >= 0 for r in recent)
