@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from shopmart.operators import recommending
 from shopmart.operators.recommending import product_recommendations
 from shopmart.plans import jobs
 from tests.helpers import duck_rows
@@ -51,3 +52,22 @@ def test_tastes_are_learned_where_they_matter(spark):
     assert len(got) == 1500
     assert sum(r.product_id % 2 == r.customer_id % 2 for r in got) > 0.95 * len(got)
     assert product_recommendations(table, day).count() == 0
+
+
+def test_long_ids_and_many_blocks_lose_no_recommendation(spark, monkeypatch):
+    # Made-up shop with ids beyond 32 bits, where one customer has bought all but three products.
+    rng, day, far = random.Random(5), dt.date(2024, 1, 1), 10**10
+    rows = [(far + c, far + 2 * min(rng.randrange(20), rng.randrange(20)) + c % 2, day + dt.timedelta(rng.randrange(180))) for c in range(200) for _ in range(9)]
+    rows += [(far, far + p, day) for p in range(40)] + [(far + 500, far + p, day) for p in range(37)]
+    table = spark.createDataFrame(rows, "customer_id long, product_id long, order_date date")
+
+    def offers():
+        return {(r.customer_id, r.position): (r.product_id, r.score) for r in product_recommendations(table, day + dt.timedelta(180), 5).collect()}
+
+    whole = offers()
+    assert len(whole) == 199 * 5 + 3 and {whole[far + 500, i][0] for i in (1, 2, 3)} == {far + 37, far + 38, far + 39}
+    monkeypatch.setattr(recommending, "BLOCK", 4)
+    monkeypatch.setattr(recommending, "PART", 64)
+    split = offers()
+    assert split.keys() == whole.keys()
+    assert all(split[k][0] == whole[k][0] and abs(split[k][1] - whole[k][1]) < 1e-6 for k in whole)
